@@ -107,16 +107,24 @@ def air_quality_latest_all_measures(measurements: DataFrame, periods: DataFrame,
 
 
 def air_quality_checks(report: DataFrame) -> DataFrame:
-    """Per pollutant: every value within [0, 100]; one check row per pollutant present."""
+    """Per pollutant: every value within [0, 100], NULL failing.
+
+    Every published pollutant gets a row; one with no rows at all (no
+    yearly period for community districts) fails by itself.
+    """
     ok = quality.within("Value", 0, 100)
     agg = report.groupBy("pollutant").agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_if(~ok).alias("n_failed")
     )
-    return agg.select(
+    names = report.sparkSession.createDataFrame([(p,) for p, _, _ in POLLUTANTS], "pollutant string")
+    joined = names.join(F.broadcast(agg), "pollutant", "left")
+    n_rows = F.coalesce(F.col("n_rows"), F.lit(0)).cast("long")
+    n_failed = F.coalesce(F.col("n_failed"), F.lit(0)).cast("long")
+    return joined.select(
         F.concat(F.col("pollutant"), F.lit("_values_within_0_100")).alias("check"),
-        F.col("n_rows").cast("long"),
-        F.col("n_failed").cast("long"),
-        (F.col("n_failed") == 0).alias("passed"),
+        n_rows.alias("n_rows"),
+        n_failed.alias("n_failed"),
+        ((n_rows > 0) & (n_failed == 0)).alias("passed"),
         "pollutant",
     )
 
