@@ -23,11 +23,12 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from civicstat.sinks.files import write_csv, write_geojson
+from civicstat.sinks.paths import move_path, path_exists, remove_empty_dir
 
 
 @dataclass(frozen=True)
 class Sink:
-    """How an output is written: ``csv`` (sorted by ``sort_by``) or ``geojson``."""
+    """How an output is written: ``csv`` (sorted by ``sort_by``), ``geojson`` or ``parquet``."""
 
     kind: str = "csv"
     sort_by: tuple[str, ...] = ()
@@ -45,30 +46,13 @@ def materialize(outputs: dict[str, DataFrame]) -> dict[str, DataFrame]:
     return {name: df.checkpoint(eager=True) for name, df in outputs.items()}
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
-def _move(spark: SparkSession, src: str, dst: str) -> None:
-    fs, s = _fs(spark, src)
-    _, d = _fs(spark, dst)
-    fs.mkdirs(d.getParent())
-    if not fs.rename(s, d):
-        raise OSError(f"could not move {src} to {dst}")
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
-
-
 def write_output(df: DataFrame, path: str, sink: Sink) -> None:
     if sink.kind == "csv":
         write_csv(df, path, sink.sort_by)
     elif sink.kind == "geojson":
         write_geojson(df, path)
+    elif sink.kind == "parquet":
+        df.write.mode("errorifexists").parquet(path)
     else:
         raise ValueError(f"unknown sink kind {sink.kind!r}")
 
@@ -82,14 +66,11 @@ def swap_in(spark: SparkSession, staged: dict[str, str], out_dir: str, run_id: s
     written = []
     for name, path in staged.items():
         target = f"{out_dir}/{name}"
-        if _exists(spark, target):
-            _move(spark, target, f"{out_dir}/_history/{name}/{run_id}")
-        _move(spark, path, target)
+        if path_exists(spark, target):
+            move_path(spark, target, f"{out_dir}/_history/{name}/{run_id}")
+        move_path(spark, path, target)
         written.append(target)
-    staging = f"{out_dir}/_staging/{run_id}"
-    if _exists(spark, staging):
-        fs, p = _fs(spark, staging)
-        fs.delete(p, False)
+    remove_empty_dir(spark, f"{out_dir}/_staging/{run_id}")
     return written
 
 
@@ -110,6 +91,15 @@ def publish_if_valid(spark: SparkSession, outputs: dict[str, DataFrame], sinks:
     return PublishResult(True, results, swap_in(spark, staged, out_dir, run_id))
 
 
+def replace_snapshot(spark: SparkSession, df: DataFrame, out_dir: str, name: str,
+                     sink: Sink = Sink("parquet")) -> str:
+    """Write ``df`` as the new version of ``out_dir/name`` without exposing a partial write."""
+    run_id = uuid.uuid4().hex[:12]
+    path = f"{out_dir}/_staging/{run_id}/{name}"
+    write_output(df, path, sink)
+    return swap_in(spark, {name: path}, out_dir, run_id)[0]
+
+
 def publish_valid_groups(spark: SparkSession, table: DataFrame, group: str,
                          checks: Callable[[DataFrame], DataFrame], name_of: Callable[[str], str],
                          sink: Sink, out_dir: str) -> PublishResult:
