@@ -79,16 +79,24 @@ def non_empty_check(df: DataFrame, name: str) -> DataFrame:
 
 
 def grouped_range_check(df: DataFrame, name: str, period: str, group: str, value: str,
-                        bounds: DataFrame) -> DataFrame:
+                        bounds: Sequence[tuple[str, float, float]]) -> DataFrame:
     """Per-group bounds for every period of ``df``; a missing or NULL group fails.
 
-    ``bounds`` has columns ``(group, low, high)`` with one row per required
-    group; it is a short fixed list, so it is broadcast.
+    ``bounds`` lists ``(group, low, high)`` for each required group. The
+    expected (period, group) rows are the distinct periods repeated once per
+    listed group, so a group absent from a period shows up as a failure.
     """
     periods = df.select(period).distinct()
-    expected = periods.crossJoin(F.broadcast(bounds))
+    expected = reduce(
+        DataFrame.unionByName,
+        [
+            periods.select(period, F.lit(g).alias(group), F.lit(lo).alias("_low"),
+                           F.lit(hi).alias("_high"))
+            for g, lo, hi in bounds
+        ],
+    )
     joined = expected.join(df.select(period, group, value), [period, group], "left")
-    ok = within(F.col(value), F.col("low"), F.col("high"))
+    ok = within(F.col(value), F.col("_low"), F.col("_high"))
     agg = joined.agg(F.count(F.lit(1)).alias("n"), F.count_if(~ok).alias("bad"))
     return agg.select(*_result(name, F.col("n"), F.col("bad")))
 

@@ -9,7 +9,7 @@ period ids run opposite to label order.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civicstat.operators import quality
@@ -37,7 +37,14 @@ def flatten_measure_catalog(catalog: DataFrame) -> DataFrame:
 
 
 def yearly_periods(periods: DataFrame) -> DataFrame:
-    return periods.where(F.col("TimeType") == YEARLY).select("TimePeriodID", "TimePeriod")
+    """Yearly periods with ``period_rank``: 1 for the smallest label text, rising with it.
+
+    Ranking the small fixed period table once lets "newest period" be an
+    integer ``max`` (a hash aggregate) over the facts instead of a max over
+    label text, which Spark can only aggregate by sorting.
+    """
+    yearly = periods.where(F.col("TimeType") == YEARLY).select("TimePeriodID", "TimePeriod")
+    return yearly.withColumn("period_rank", F.dense_rank().over(Window.orderBy("TimePeriod")))
 
 
 def pollutant_name() -> Column:
@@ -69,8 +76,8 @@ def air_quality_latest(measurements: DataFrame, periods: DataFrame, catalog: Dat
     """Every community-district row of each pollutant's newest yearly period."""
     rows = pollutant_rows(measurements, periods)
     # One row per pollutant: bounded by the five published pollutants.
-    latest = rows.groupBy("pollutant").agg(F.max("TimePeriod").alias("TimePeriod"))
-    newest = rows.join(F.broadcast(latest), ["pollutant", "TimePeriod"])
+    latest = rows.groupBy("pollutant").agg(F.max("period_rank").alias("period_rank"))
+    newest = rows.join(F.broadcast(latest), ["pollutant", "period_rank"])
     out = with_catalog(newest, catalog)
     return out.select(
         "pollutant", "GeoID", F.col("TimePeriod").alias("Year"), "Value", "Unit", "MeasureName"
@@ -96,9 +103,9 @@ def air_quality_latest_all_measures(measurements: DataFrame, periods: DataFrame,
     shuffled, and no window has to hold a whole geography type in one task.
     """
     rows = measurements.join(bounded_broadcast(yearly_periods(periods)), "TimePeriodID")
-    latest = rows.groupBy("MeasureID", "GeoType").agg(F.max("TimePeriod").alias("TimePeriod"))
+    latest = rows.groupBy("MeasureID", "GeoType").agg(F.max("period_rank").alias("period_rank"))
     newest = rows.join(bounded_broadcast(latest, materialize=True),
-                       ["MeasureID", "GeoType", "TimePeriod"])
+                       ["MeasureID", "GeoType", "period_rank"])
     out = with_catalog(newest, catalog)
     return out.select(
         F.col("MeasureID").cast("int"), "GeoType", "GeoID", F.col("TimePeriod").alias("Year"),

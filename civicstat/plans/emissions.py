@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from civicstat.functions.columns import recode
 from civicstat.operators import quality
-from civicstat.operators.measures import change_ratio
+from civicstat.operators.measures import change_ratio, share_of_total
 from civicstat.operators.reshape import latest_year_column, sum_columns_to_rows, year_columns
 from civicstat.sources.tables import SourceTables
 
@@ -135,25 +135,19 @@ def latest_sector_shares(inventory: DataFrame) -> DataFrame:
     sums = rows.groupBy(F.col("sectors_sector").alias("sector")).agg(
         F.sum(F.col(latest).cast("double")).alias("total")
     )
-    grand = sums.agg(F.sum("total").alias("_grand"))
-    return sums.crossJoin(F.broadcast(grand)).select(
-        "sector", "total", F.try_divide(F.col("total"), F.col("_grand")).cast("double").alias("share")
-    )
+    # One row per sector, so the share's total is a window over a few rows.
+    return share_of_total(sums, "total", "share")
 
 
 # -- checks -----------------------------------------------------------------------
 
-def sector_bounds(spark) -> DataFrame:
-    return spark.createDataFrame(list(SECTOR_BOUNDS), "sector string, low double, high double")
-
-
 def emissions_checks(by_sector: DataFrame, by_fuel: DataFrame, buildings: DataFrame,
                      transport: DataFrame) -> DataFrame:
     """All checks of the four emissions reports, which publish together."""
     return quality.combine(
         [
             quality.grouped_range_check(by_sector, "sector_totals_within_bounds", "year", "sector",
-                                        "total", sector_bounds(by_sector.sparkSession)),
+                                        "total", SECTOR_BOUNDS),
             quality.range_check(by_fuel, "fuel_totals_at_least_10000", "total", low=10_000),
             quality.range_check(buildings, "buildings_change_within_3", "pct_change", -3, 3),
             quality.range_check(transport, "transportation_change_within_3", "pct_change", -3, 3),

@@ -33,7 +33,7 @@ def test_latest_row_check_ignores_older_nulls(spark):
 
 
 def test_grouped_range_check_missing_group_fails(spark):
-    bounds = spark.createDataFrame([("a", 0.0, 10.0), ("b", 0.0, 10.0)], "g string, low double, high double")
+    bounds = [("a", 0.0, 10.0), ("b", 0.0, 10.0)]
     df = spark.createDataFrame([(2020, "a", 5.0), (2020, "b", 5.0), (2021, "a", 5.0)],
                                "y int, g string, v double")
     r = _row(quality.grouped_range_check(df, "c", "y", "g", "v", bounds))
