@@ -46,6 +46,7 @@ class ReportJob:
     build: Callable[[SourceTables], dict[str, DataFrame]]
     checks: Callable[[dict[str, DataFrame]], DataFrame]
     sinks: dict[str, Sink] = field(default_factory=dict)
+    violations: Callable[[dict[str, DataFrame]], DataFrame] | None = None
 
 
 def _diversion(t: SourceTables) -> dict[str, DataFrame]:
@@ -57,6 +58,11 @@ def _diversion_checks(o: dict[str, DataFrame]) -> DataFrame:
                                0, 1, low_strict=True, high_strict=True)
 
 
+def _diversion_violations(o: dict[str, DataFrame]) -> DataFrame:
+    rate_ok = quality.within("diversion_rate", 0, 1, low_strict=True, high_strict=True)
+    return o["diversion_rate"].where(~rate_ok)
+
+
 def _energy_star(t: SourceTables) -> dict[str, DataFrame]:
     points = buildings.building_score_points(t.building_benchmarks)
     return {"energy_star_scores__building_points": points}
@@ -96,12 +102,13 @@ def _solar(t: SourceTables) -> dict[str, DataFrame]:
 
 REPORT_JOBS: tuple[ReportJob, ...] = (
     ReportJob("diversion_rate", _diversion, _diversion_checks,
-              {"diversion_rate": Sink("csv", ("fy", "borough"))}),
+              {"diversion_rate": Sink("csv", ("fy", "borough"))}, _diversion_violations),
     ReportJob(
         "bicycle_lane_miles",
         lambda t: {"bicycle_lane_miles": indicators.bicycle_lane_miles(t.mmr_indicators, t.dataset_metadata)},
         lambda o: indicators.bicycle_lane_miles_checks(o["bicycle_lane_miles"]),
         {"bicycle_lane_miles": Sink("csv", ("fiscalyear", "indicator"))},
+        lambda o: o["bicycle_lane_miles"].where(~quality.within("miles", 0, 300)),
     ),
     ReportJob(
         "bike_parking_spaces",
@@ -121,6 +128,8 @@ REPORT_JOBS: tuple[ReportJob, ...] = (
                    vehicles.electric_vehicles_registered(t.vehicle_registrations)},
         lambda o: vehicles.electric_vehicles_registered_checks(o["electric_vehicles_registered"]),
         {"electric_vehicles_registered": Sink("csv", ("fuel_group",))},
+        lambda o: o["electric_vehicles_registered"].where(
+            ~quality.within("vehicle_count", 0, 5_000_000)),
     ),
     ReportJob(
         "energy_star_scores",
@@ -154,6 +163,7 @@ REPORT_JOBS: tuple[ReportJob, ...] = (
         lambda t: {"organics_collection": organics.organics_collection(t.organics_participation)},
         lambda o: organics.organics_checks(o["organics_collection"]),
         {"organics_collection": Sink("csv", ("fiscal_year", "measure"))},
+        lambda o: o["organics_collection"].where(~quality.within("count", low=0)),
     ),
 )
 
@@ -168,7 +178,7 @@ def _air_table(t: SourceTables) -> DataFrame:
 def run_report_job(spark: SparkSession, job: ReportJob, base_dir: str, out_dir: str) -> str:
     t = SourceTables(spark, base_dir)
     outputs = job.build(t)
-    result = publish_if_valid(spark, outputs, job.sinks, job.checks, out_dir)
+    result = publish_if_valid(spark, outputs, job.sinks, job.checks, out_dir, job.violations)
     return PUBLISHED if result.published else REJECTED
 
 

@@ -16,6 +16,7 @@ exposes a partial output under the published name.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
@@ -25,6 +26,11 @@ from pyspark.sql import DataFrame, SparkSession
 from civicstat.sinks.files import write_csv, write_geojson
 from civicstat.sinks.paths import move_path, path_exists, remove_empty_dir
 
+log = logging.getLogger(__name__)
+
+# Rows of a failed report shown in its failure report.
+FAILED_ROWS_SHOWN = 20
+
 
 @dataclass(frozen=True)
 class Sink:
@@ -39,6 +45,7 @@ class PublishResult:
     published: bool
     checks: list = field(default_factory=list)
     written: list[str] = field(default_factory=list)
+    failing_rows: list = field(default_factory=list)
 
 
 def materialize(outputs: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -76,12 +83,22 @@ def swap_in(spark: SparkSession, staged: dict[str, str], out_dir: str, run_id: s
 
 def publish_if_valid(spark: SparkSession, outputs: dict[str, DataFrame], sinks: dict[str, Sink],
                      checks: Callable[[dict[str, DataFrame]], DataFrame], out_dir: str,
+                     violations: Callable[[dict[str, DataFrame]], DataFrame] | None = None,
                      ) -> PublishResult:
-    """Materialize, check, and publish all outputs together, or none of them."""
+    """Materialize, check, and publish all outputs together, or none of them.
+
+    On failure nothing is written; the failed checks and a sample of the
+    rows that violate them (``violations``, at most ``FAILED_ROWS_SHOWN``)
+    are logged and returned.
+    """
     ready = materialize(outputs)
     results = checks(ready).collect()
     if not all(r["passed"] for r in results):
-        return PublishResult(False, results)
+        failing = violations(ready).limit(FAILED_ROWS_SHOWN).collect() if violations else []
+        log.error("checks failed, nothing published: %s; failing rows: %s",
+                  [r.asDict() for r in results if not r["passed"]],
+                  [r.asDict() for r in failing])
+        return PublishResult(False, results, failing_rows=failing)
     run_id = uuid.uuid4().hex[:12]
     staged = {}
     for name, df in ready.items():

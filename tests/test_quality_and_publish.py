@@ -63,8 +63,13 @@ def test_publish_replaces_whole_output_or_nothing(spark, scratch):
     assert _csv_rows(spark, f"{out}/t") == [("1", "0.5"), ("2", "0.25")]
 
     bad = spark.createDataFrame([(1, 0.5), (3, 7.0)], "k int, v double")
-    result = publish_if_valid(spark, {"t": bad}, sinks, checks, out)
+
+    def violations(outputs):
+        return outputs["t"].where(~quality.within("v", 0, 1))
+
+    result = publish_if_valid(spark, {"t": bad}, sinks, checks, out, violations)
     assert not result.published and result.checks[0]["n_failed"] == 1
+    assert [tuple(r) for r in result.failing_rows] == [(3, 7.0)]
     assert _csv_rows(spark, f"{out}/t") == [("1", "0.5"), ("2", "0.25")]
 
     newer = spark.createDataFrame([(9, 0.75)], "k int, v double")
