@@ -22,6 +22,7 @@ from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from civicstat.sinks.files import write_csv, write_geojson
 from civicstat.sinks.paths import move_path, path_exists, remove_empty_dir
@@ -94,7 +95,11 @@ def publish_if_valid(spark: SparkSession, outputs: dict[str, DataFrame], sinks:
     ready = materialize(outputs)
     results = checks(ready).collect()
     if not all(r["passed"] for r in results):
-        failing = violations(ready).limit(FAILED_ROWS_SHOWN).collect() if violations else []
+        failing = []
+        if violations is not None:
+            bad = violations(ready)
+            failing = bad.orderBy(*[F.col(c).asc_nulls_last() for c in bad.columns]).limit(
+                FAILED_ROWS_SHOWN).collect()
         log.error("checks failed, nothing published: %s; failing rows: %s",
                   [r.asDict() for r in results if not r["passed"]],
                   [r.asDict() for r in failing])

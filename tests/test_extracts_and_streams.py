@@ -3,6 +3,8 @@
 import datetime as dt
 import os
 
+from pyspark.sql import types as T
+
 from civicstat.plans import waste
 from civicstat.sources import json_extracts
 from civicstat.streaming import reports as streams
@@ -51,6 +53,26 @@ def test_junk_values_become_null_and_empty_extract_keeps_schema(spark, scratch):
     assert df.count() == 0 and df.columns == list(FIELDS)
 
 
+def test_json_documents_in_both_layouts(spark, scratch):
+    schema = T.StructType([T.StructField("MeasureID", T.IntegerType()),
+                           T.StructField("Value", T.DoubleType())])
+    rows_dir, cols_dir = os.path.join(scratch, "rows"), os.path.join(scratch, "cols")
+    os.makedirs(rows_dir)
+    os.makedirs(cols_dir)
+    # Made-up documents, one per indicator file.
+    with open(os.path.join(rows_dir, "a.json"), "w") as f:
+        f.write('[{"MeasureID": 1, "Value": 2.5},\n {"MeasureID": 2}]')
+    with open(os.path.join(rows_dir, "b.json"), "w") as f:
+        f.write("[]")
+    with open(os.path.join(cols_dir, "a.json"), "w") as f:
+        f.write('{"MeasureID": [1, 2], "Value": [2.5, null]}')
+    by_rows = json_extracts.read_json_documents(spark, rows_dir, schema)
+    by_cols = json_extracts.read_json_documents(spark, cols_dir, schema, column_arrays=True)
+    want = [(1, 2.5), (2, None)]
+    assert sorted(tuple(r) for r in by_rows.collect()) == want
+    assert sorted(tuple(r) for r in by_cols.collect()) == want
+
+
 def _walk(root):
     for d, _, files in os.walk(root):
         for f in files:
