@@ -105,6 +105,43 @@ def building_score_order_differences(benchmarks: DataFrame) -> DataFrame:
     return out.where(differs).drop("_n_num", "_n_text")
 
 
+def latest_submissions(benchmarks: DataFrame) -> DataFrame:
+    """Newest report year, one row per property: its most recent submission.
+
+    Ties on submission time go to the larger emissions, then floor area,
+    then use type, so the choice is repeatable.
+    """
+    rows = newest_year(benchmarks).withColumn("_ghg", plain_number("total_ghg_emissions"))
+    return best_row_per_key(
+        rows,
+        ["property_id"],
+        [
+            F.col("generation_date").desc_nulls_last(),
+            F.col("_ghg").desc_nulls_last(),
+            F.col("property_gfa").desc_nulls_last(),
+            F.col("largest_property_use_type").desc_nulls_last(),
+        ],
+    )
+
+
+def building_ghg_intensity_by_use_type(benchmarks: DataFrame) -> DataFrame:
+    """Reported emissions per square foot by property use type, newest report year.
+
+    Intensity is a ratio of sums over the properties that report a numeric
+    emissions total and a positive floor area (kg CO2e per square foot).
+    """
+    latest = latest_submissions(benchmarks)
+    reporting = F.col("_ghg").isNotNull() & (F.col("property_gfa") > 0)
+    sums = latest.groupBy(F.col("largest_property_use_type").alias("Largest_Property_Use_Type")).agg(
+        F.count(F.lit(1)).alias("n_properties"),
+        F.count_if(reporting).alias("n_reporting"),
+        F.sum(F.when(reporting, F.col("_ghg"))).alias("total_ghg_tco2e"),
+        F.sum(F.when(reporting, F.col("property_gfa"))).alias("total_gfa_sqft"),
+    )
+    intensity = F.try_divide(F.col("total_ghg_tco2e") * 1000.0, F.col("total_gfa_sqft"))
+    return sums.withColumn("kg_co2e_per_sqft", intensity.cast("double"))
+
+
 def grade_share_checks(shares: DataFrame) -> DataFrame:
     return quality.combine(
         [
@@ -133,6 +170,10 @@ def building_grade_shares_by_year_query(spark: SparkSession, base_dir: str) -> D
     return building_grade_shares_by_year(SourceTables(spark, base_dir).building_benchmarks)
 
 
+def building_ghg_intensity_by_use_type_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    return building_ghg_intensity_by_use_type(SourceTables(spark, base_dir).building_benchmarks)
+
+
 def building_score_order_differences_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return building_score_order_differences(SourceTables(spark, base_dir).building_benchmarks)
 
@@ -192,3 +233,28 @@ SELECT property_id, best_by_number, best_by_text,
        {_grade_sql('n_num')} AS grade_by_number, {_grade_sql('n_text')} AS grade_by_text
 FROM numbered
 WHERE n_num IS DISTINCT FROM n_text OR {_grade_sql('n_num')} <> {_grade_sql('n_text')}"""
+
+BUILDING_GHG_INTENSITY_BY_USE_TYPE_SQL = f"""WITH newest AS (
+    SELECT *, {plain_number_sql('total_ghg_emissions')} AS ghg
+    FROM building_benchmarks WHERE {_NEWEST_SQL}
+),
+latest AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY property_id
+            ORDER BY generation_date DESC NULLS LAST, ghg DESC NULLS LAST,
+                     property_gfa DESC NULLS LAST, largest_property_use_type DESC NULLS LAST) AS rn
+        FROM newest)
+    WHERE rn = 1
+),
+sums AS (
+    SELECT largest_property_use_type AS Largest_Property_Use_Type,
+           count(*) AS n_properties,
+           count(*) FILTER (WHERE ghg IS NOT NULL AND property_gfa > 0) AS n_reporting,
+           sum(CASE WHEN ghg IS NOT NULL AND property_gfa > 0 THEN ghg END) AS total_ghg_tco2e,
+           sum(CASE WHEN ghg IS NOT NULL AND property_gfa > 0 THEN property_gfa END) AS total_gfa_sqft
+    FROM latest GROUP BY 1
+)
+SELECT *, CASE WHEN total_gfa_sqft = 0 THEN NULL ELSE total_ghg_tco2e * 1000.0 / total_gfa_sqft END
+          AS kg_co2e_per_sqft
+FROM sums"""

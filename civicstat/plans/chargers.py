@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from civicstat.functions.geo import CITY_BOX, Box, point, within_box
 from civicstat.operators import quality
+from civicstat.operators.measures import share_of_total
 from civicstat.sources.tables import SourceTables
 
 CHARGER_ATTRIBUTES = (
@@ -49,6 +50,16 @@ def charger_counts_by_borough(stations: DataFrame) -> DataFrame:
     )
 
 
+def charger_plugs_by_district(stations: DataFrame) -> DataFrame:
+    """Distinct stations and plugs per community district, with each district's share of plugs."""
+    counts = stations.distinct().groupBy("community_district").agg(
+        F.count_distinct("station_id").alias("stations"),
+        F.sum("number_of_plugs").cast("long").alias("plugs"),
+    )
+    # One row per district: the city total is a window over a few hundred rows.
+    return share_of_total(counts, "plugs", "plug_share")
+
+
 def coordinate_audit(layer: str, rows: DataFrame, box: Box = CITY_BOX) -> DataFrame:
     """Rows missing a coordinate, outside the box, and inside it, for one point layer."""
     missing = F.col("latitude").isNull() | F.col("longitude").isNull()
@@ -84,6 +95,10 @@ def charger_counts_by_borough_query(spark: SparkSession, base_dir: str) -> DataF
     return charger_counts_by_borough(SourceTables(spark, base_dir).charging_stations)
 
 
+def charger_plugs_by_district_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    return charger_plugs_by_district(SourceTables(spark, base_dir).charging_stations)
+
+
 def point_coordinate_audit_query(spark: SparkSession, base_dir: str) -> DataFrame:
     t = SourceTables(spark, base_dir)
     return point_coordinate_audit(
@@ -122,3 +137,11 @@ SELECT layer, count(*) AS n_rows,
        count(*) FILTER (WHERE latitude BETWEEN 40.49 AND 40.92 AND longitude BETWEEN -74.26 AND -73.69) AS n_inside
 FROM layers
 GROUP BY layer"""
+
+CHARGER_PLUGS_BY_DISTRICT_SQL = """WITH counts AS (
+    SELECT community_district, count(DISTINCT station_id) AS stations,
+           CAST(sum(number_of_plugs) AS BIGINT) AS plugs
+    FROM (SELECT DISTINCT * FROM charging_stations)
+    GROUP BY community_district
+)
+SELECT community_district, stations, plugs, plugs / sum(plugs) OVER () AS plug_share FROM counts"""
