@@ -6,14 +6,21 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every report job expects. Time zone matters for timestamp text
-# parsing; AQE lets Spark coalesce tiny shuffles and turn joins against small
-# runtime results into broadcast joins only after measuring them.
+# Settings the report jobs expect. The time zone fixes how zone-less
+# timestamps print; the computations themselves do not depend on it.
+# Adaptive execution sizes every shuffle from measured map output: start
+# with many shuffle partitions (set spark.sql.shuffle.partitions from the
+# cluster, e.g. a few times the total cores) and let AQE merge them into
+# ~128 MB partitions, split skewed join partitions, and turn a join against
+# a small measured side into a broadcast join.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "128m",
 }
 
 
