@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civicstat.operators import quality
+from civicstat.operators.frames import literal_frame
 from civicstat.operators.joins import bounded_broadcast
 from civicstat.sources.tables import SourceTables
 
@@ -123,7 +124,7 @@ def air_quality_checks(report: DataFrame) -> DataFrame:
     agg = report.groupBy("pollutant").agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_if(~ok).alias("n_failed")
     )
-    names = report.sparkSession.createDataFrame([(p,) for p, _, _ in POLLUTANTS], "pollutant string")
+    names = literal_frame(report.sparkSession, [(p,) for p, _, _ in POLLUTANTS], "pollutant string")
     joined = names.join(F.broadcast(agg), "pollutant", "left")
     n_rows = F.coalesce(F.col("n_rows"), F.lit(0)).cast("long")
     n_failed = F.coalesce(F.col("n_failed"), F.lit(0)).cast("long")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from civicstat.functions.columns import recode
 from civicstat.operators import quality
+from civicstat.operators.frames import literal_frame
 from civicstat.operators.measures import change_ratio, share_of_total
 from civicstat.operators.reshape import latest_year_column, sum_columns_to_rows, year_columns
 from civicstat.sources.tables import SourceTables
@@ -40,8 +41,8 @@ def year_column_list(inventory: DataFrame) -> DataFrame:
     """One row per year column: year, column name, and whether it is the newest."""
     cols = year_columns(inventory.schema)
     latest = max(cols) if cols else None
-    spark = inventory.sparkSession
-    return spark.createDataFrame(
+    return literal_frame(
+        inventory.sparkSession,
         [(year, name, year == latest) for year, name in cols.items()],
         "year int, column_name string, is_latest boolean",
     )

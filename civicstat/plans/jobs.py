@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicstat.operators import quality
+from civicstat.operators.frames import literal_frame
 from civicstat.operators.measures import counts_and_proportions
 from civicstat.plans import (
     air_quality,
@@ -211,7 +212,7 @@ def run_all_reports(spark: SparkSession, base_dir: str, out_dir: str,
     """
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         outcomes = list(pool.map(lambda n: _run_one(spark, n, base_dir, out_dir), jobs))
-    return spark.createDataFrame(outcomes, "job string, status string")
+    return literal_frame(spark, outcomes, "job string, status string")
 
 
 def report_check_results(spark: SparkSession, base_dir: str) -> DataFrame:

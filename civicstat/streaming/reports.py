@@ -24,6 +24,7 @@ from civicstat.plans import waste
 from civicstat.plans.audits import truncation_status
 from civicstat.plans.vehicles import fuel_group_rows
 from civicstat.operators import quality
+from civicstat.operators.frames import literal_frame
 from civicstat.operators.measures import share_of_total
 from civicstat.sinks.paths import zero_length_files
 from civicstat.sinks.publish import Sink, publish_if_valid, replace_snapshot
@@ -224,8 +225,8 @@ def start_extract_row_audit_stream(spark: SparkSession, landing_dir: str, schema
                 truncation_status(n).alias("status"),
             )
             result.write.mode("overwrite").parquet(f"{out_dir}/{EXTRACT_AUDIT}/batch={epoch_id}")
-        empty = spark.createDataFrame(
-            [(p,) for p in zero_length_files(spark, landing_dir, glob)], "path string"
+        empty = literal_frame(
+            spark, [(p,) for p in zero_length_files(spark, landing_dir, glob)], "path string"
         )
         replace_snapshot(spark, empty.select(_base_name("path").alias("file_name")), out_dir,
                          EMPTY_EXTRACTS)

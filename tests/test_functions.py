@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from civicstat.functions import columns, geo, periods
+from civicstat.operators.frames import literal_frame
 
 
 def _one(spark, expr, value, ddl="v string"):
@@ -100,3 +101,10 @@ def test_caseless_in_keeps_spaces(spark):
     df = spark.createDataFrame([("KINGS",), ("kings ",), ("Queens",), (None,)], "c string")
     got = [r.c for r in df.where(columns.caseless_in("c", ["Kings", "Queens"])).collect()]
     assert got == ["KINGS", "Queens"]
+
+
+def test_literal_frame(spark):
+    df = literal_frame(spark, [(1, "a", None), (2, None, True)], "n int, s string, b boolean")
+    assert [tuple(r) for r in df.collect()] == [(1, "a", None), (2, None, True)]
+    empty = literal_frame(spark, [], "n int, s string")
+    assert empty.count() == 0 and empty.columns == ["n", "s"]
