@@ -44,38 +44,70 @@ def _result(name: str, n_rows: Column, n_failed: Column) -> list[Column]:
     ]
 
 
-def range_check(df: DataFrame, name: str, value: Column | str, low=None, high=None,
-                low_strict=False, high_strict=False) -> DataFrame:
+# A check over one table: (name, rows-checked aggregate, failures aggregate).
+CheckSpec = tuple[str, Column, Column]
+
+
+def range_spec(name: str, value: Column | str, low=None, high=None,
+               low_strict=False, high_strict=False) -> CheckSpec:
     """Every value lies within the bounds."""
     ok = within(value, low, high, low_strict, high_strict)
-    agg = df.agg(F.count(F.lit(1)).alias("n"), F.count_if(~ok).alias("bad"))
-    return agg.select(*_result(name, F.col("n"), F.col("bad")))
+    return name, F.count(F.lit(1)), F.count_if(~ok)
+
+
+def latest_row_spec(name: str, period: Column | str, value: Column | str,
+                    low=None, high=None) -> CheckSpec:
+    """The value of the newest period lies within the bounds; older rows are ignored."""
+    n = F.count(F.lit(1))
+    ok = within(F.max_by(_col(value), _col(period)), low, high)
+    return name, F.least(n, F.lit(1)), F.when((n > 0) & ~ok, F.lit(1)).otherwise(F.lit(0))
+
+
+def max_below_spec(name: str, value: Column | str, cap, where: Column | None = None) -> CheckSpec:
+    """The largest value (optionally among selected rows) is strictly below ``cap``; none fails."""
+    v = _col(value) if where is None else F.when(where, _col(value))
+    ok = within(F.max(v), high=cap, high_strict=True)
+    return name, F.lit(1), F.when(ok, F.lit(0)).otherwise(F.lit(1))
+
+
+def non_empty_spec(name: str) -> CheckSpec:
+    """The table has at least one row."""
+    n = F.count(F.lit(1))
+    return name, n, F.when(n > 0, F.lit(0)).otherwise(F.lit(1))
+
+
+def run_checks(df: DataFrame, specs: Sequence[CheckSpec]) -> DataFrame:
+    """Evaluate several checks of one table in a single aggregation pass."""
+    aggs = []
+    for i, (_, n_rows, n_failed) in enumerate(specs):
+        aggs += [n_rows.alias(f"_n{i}"), n_failed.alias(f"_f{i}")]
+    row = df.agg(*aggs)
+    results = [
+        F.struct(F.lit(name).alias("check"), F.col(f"_n{i}").cast("long").alias("n_rows"),
+                 F.col(f"_f{i}").cast("long").alias("n_failed"))
+        for i, (name, _, _) in enumerate(specs)
+    ]
+    out = row.select(F.inline(F.array(*results)))
+    return out.withColumn("passed", F.col("n_failed") == 0)
+
+
+def range_check(df: DataFrame, name: str, value: Column | str, low=None, high=None,
+                low_strict=False, high_strict=False) -> DataFrame:
+    return run_checks(df, [range_spec(name, value, low, high, low_strict, high_strict)])
 
 
 def latest_row_check(df: DataFrame, name: str, period: Column | str, value: Column | str,
                      low=None, high=None) -> DataFrame:
-    """The value of the newest period lies within the bounds; older rows are ignored."""
-    agg = df.agg(F.count(F.lit(1)).alias("n"), F.max_by(_col(value), _col(period)).alias("v"))
-    ok = within(F.col("v"), low, high)
-    n = F.least(F.col("n"), F.lit(1))
-    bad = F.when((F.col("n") > 0) & ~ok, F.lit(1)).otherwise(F.lit(0))
-    return agg.select(*_result(name, n, bad))
+    return run_checks(df, [latest_row_spec(name, period, value, low, high)])
 
 
 def max_below_check(df: DataFrame, name: str, value: Column | str, cap,
                     where: Column | None = None) -> DataFrame:
-    """The largest value (optionally among selected rows) is strictly below ``cap``."""
-    v = _col(value) if where is None else F.when(where, _col(value))
-    agg = df.agg(F.count(F.lit(1)).alias("n"), F.max(v).alias("m"))
-    bad = F.when(within(F.col("m"), high=cap, high_strict=True), F.lit(0)).otherwise(F.lit(1))
-    return agg.select(*_result(name, F.lit(1), bad))
+    return run_checks(df, [max_below_spec(name, value, cap, where)])
 
 
 def non_empty_check(df: DataFrame, name: str) -> DataFrame:
-    """The table has at least one row."""
-    agg = df.agg(F.count(F.lit(1)).alias("n"))
-    bad = F.when(F.col("n") > 0, F.lit(0)).otherwise(F.lit(1))
-    return agg.select(*_result(name, F.col("n"), bad))
+    return run_checks(df, [non_empty_spec(name)])
 
 
 def grouped_range_check(df: DataFrame, name: str, period: str, group: str, value: str,

@@ -143,13 +143,10 @@ def building_ghg_intensity_by_use_type(benchmarks: DataFrame) -> DataFrame:
 
 
 def grade_share_checks(shares: DataFrame) -> DataFrame:
-    return quality.combine(
-        [
-            quality.range_check(shares, "grade_count_at_least_0", "count", low=0),
-            quality.max_below_check(shares, "largest_grade_count_below_50000", "count",
-                                    LARGEST_GRADE_COUNT),
-        ]
-    )
+    return quality.run_checks(shares, [
+        quality.range_spec("grade_count_at_least_0", "count", low=0),
+        quality.max_below_spec("largest_grade_count_below_50000", "count", LARGEST_GRADE_COUNT),
+    ])
 
 
 # -- entry points over a folder of landed tables ---------------------------------

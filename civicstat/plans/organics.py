@@ -25,15 +25,13 @@ def organics_collection(participation: DataFrame) -> DataFrame:
 
 def organics_checks(report: DataFrame) -> DataFrame:
     measure = F.col("measure")
-    return quality.combine(
-        [
-            quality.range_check(report, "counts_at_least_0", "count", low=0),
-            quality.max_below_check(report, "schools_below_10000", "count", 10_000,
-                                    where=measure == MEASURES["schools_enrolled"]),
-            quality.max_below_check(report, "small_buildings_below_5000000", "count", 5_000_000,
-                                    where=measure == MEASURES["buildings_1_to_9_units"]),
-        ]
-    )
+    return quality.run_checks(report, [
+        quality.range_spec("counts_at_least_0", "count", low=0),
+        quality.max_below_spec("schools_below_10000", "count", 10_000,
+                               where=measure == MEASURES["schools_enrolled"]),
+        quality.max_below_spec("small_buildings_below_5000000", "count", 5_000_000,
+                               where=measure == MEASURES["buildings_1_to_9_units"]),
+    ])
 
 
 def organics_collection_query(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -141,8 +141,10 @@ def solar_checks(by_year: DataFrame, progress: DataFrame) -> DataFrame:
     return quality.combine(
         [
             quality.range_check(by_year, "yearly_mw_within_0_500", "total_installed_mw", 0, 500),
-            quality.range_check(progress, "installed_within_0_1000", "installed", 0, 1000),
-            quality.range_check(progress, "remaining_within_0_1000", "remaining", 0, 1000),
+            quality.run_checks(progress, [
+                quality.range_spec("installed_within_0_1000", "installed", 0, 1000),
+                quality.range_spec("remaining_within_0_1000", "remaining", 0, 1000),
+            ]),
         ]
     )
 

@@ -92,3 +92,20 @@ def test_publish_valid_groups_keeps_failing_group_file(spark, scratch):
     assert result.published is False
     assert _csv_rows(spark, f"{out}/a_file") == [("a", "3.0")]
     assert _csv_rows(spark, f"{out}/b_file") == [("b", "2.0")]
+
+
+def test_several_checks_in_one_pass(spark):
+    df = spark.createDataFrame([(1, 5.0), (2, None), (3, 50.0)], "k int, v double")
+    rows = quality.run_checks(df, [
+        quality.range_spec("v_within_0_10", "v", 0, 10),
+        quality.max_below_spec("v_below_100", "v", 100),
+        quality.non_empty_spec("has_rows"),
+        quality.latest_row_spec("newest_within_0_100", "k", "v", 0, 100),
+    ]).collect()
+    got = {r.check: (r.n_rows, r.n_failed, r.passed) for r in rows}
+    assert got == {
+        "v_within_0_10": (3, 2, False),
+        "v_below_100": (1, 0, True),
+        "has_rows": (3, 0, True),
+        "newest_within_0_100": (1, 0, True),
+    }
