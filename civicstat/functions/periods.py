@@ -23,39 +23,37 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Midnight of 1970-01-01 as a zone-less timestamp, to turn epoch seconds into a UTC wall clock.
+_EPOCH_NTZ = "1970-01-01 00:00:00"
+
+
 def local_date(text: Column | str, tz: str = NEW_YORK) -> Column:
     """Date of an ISO time text in ``tz``.
 
     Text with an offset or ``Z`` names an instant and is shifted to ``tz``;
     text without a zone is a wall clock and keeps its own date. Text that
-    does not parse gives NULL.
+    does not parse gives NULL. The result does not depend on the session
+    time zone: the instant is turned into a UTC wall clock from its epoch
+    seconds before the zone conversion.
     """
     text = _col(text)
-    zone = F.regexp_extract(text, ZONE_SUFFIX, 1)
-    wall = F.regexp_replace(text, ZONE_SUFFIX, "").try_cast("timestamp_ntz")
-    sign = F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    digits = F.regexp_replace(zone, r"[^0-9]", "")
-    offset_min = F.when(zone == "Z", F.lit(0)).otherwise(
-        sign
-        * (
-            F.substring(digits, 1, 2).try_cast("int") * 60
-            + F.substring(digits, 3, 2).try_cast("int")
-        )
-    )
-    utc_wall = F.timestamp_add("MINUTE", -offset_min, wall)
+    instant = text.try_cast("timestamp")
+    utc_wall = F.timestamp_add("SECOND", F.unix_seconds(instant),
+                               F.lit(_EPOCH_NTZ).cast("timestamp_ntz"))
     shifted = F.convert_timezone(F.lit("UTC"), F.lit(tz), utc_wall)
-    return F.to_date(F.when(zone == "", wall).otherwise(shifted))
+    return F.to_date(
+        F.when(text.rlike(ZONE_SUFFIX), shifted).otherwise(text.try_cast("timestamp_ntz"))
+    )
 
 
 def last_year_end(d: Column | str, end_month: int = 12) -> Column:
     """Year of the latest period end (last day of ``end_month``) strictly before ``d``.
 
     A period is complete only after its last day, so on the last day itself
-    the previous period is the latest complete one.
+    the previous period is the latest complete one: the year before the one
+    that contains ``d``.
     """
-    d = _col(d)
-    end_this_year = F.last_day(F.make_date(F.year(d), F.lit(end_month), F.lit(1)))
-    return F.when(d > end_this_year, F.year(d)).otherwise(F.year(d) - 1)
+    return fiscal_year(d, end_month) - 1
 
 
 def last_fiscal_year(d: Column | str, end_month: int = 6) -> Column:
@@ -106,9 +104,12 @@ def fiscal_year_of_label(label: Column | str, end_month: int = 6) -> Column:
 
 
 def fiscal_year(d: Column | str, end_month: int = 6) -> Column:
-    """Fiscal year of a date (the year in which its fiscal year ends)."""
-    d = _col(d)
-    return fiscal_year_of_month(F.year(d), F.month(d), end_month)
+    """Fiscal year of a date (named by the year in which it ends).
+
+    Shifting the date forward by the months after ``end_month`` lands every
+    date of a fiscal year in its closing calendar year.
+    """
+    return F.year(F.add_months(_col(d), 12 - end_month))
 
 
 def year_span_label(first_year: Column, last_year: int) -> Column:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicstat.functions.periods import fiscal_year_of_label, month_start
+from civicstat.functions.periods import fiscal_year_of_month, month_label_month, month_label_year
 from civicstat.plans.asof_sql import MONTH_NUMBER_SQL, MONTH_YEAR_SQL, fiscal_cutoff_cte
 from civicstat.sources.tables import SourceTables, last_complete_fiscal_year
 
@@ -44,17 +44,26 @@ def organics_tons() -> Column:
 
 
 def with_streams(tonnage: DataFrame) -> DataFrame:
-    """Add fiscal year, month start and per-row stream tons (missing tons as 0)."""
-    return tonnage.withColumns(
+    """Add fiscal year, month start and per-row stream tons (missing tons as 0).
+
+    The month label is parsed once into year and month columns and the
+    period columns are derived from those, so each row runs the pattern
+    match once.
+    """
+    parts = tonnage.withColumns(
+        {"_y": month_label_year("month"), "_m": month_label_month("month")}
+    )
+    y, m = F.col("_y"), F.col("_m")
+    return parts.withColumns(
         {
-            "fy": fiscal_year_of_label("month"),
-            "month_start": month_start("month"),
+            "fy": F.when(m.isNotNull(), fiscal_year_of_month(y, m)),
+            "month_start": F.when(y.isNotNull() & m.isNotNull(), F.make_date(y, m, F.lit(1))),
             "organics": organics_tons(),
             "paper": _tons(PAPER),
             "mgp": _tons(MGP),
             "refuse": _tons(REFUSE),
         }
-    )
+    ).drop("_y", "_m")
 
 
 def complete_fiscal_years(tonnage: DataFrame, metadata: DataFrame, first_fy: int | None) -> DataFrame:

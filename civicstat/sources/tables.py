@@ -38,14 +38,21 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 class SourceTables:
-    """Lazy accessor: ``SourceTables(spark, base).tonnage_monthly`` reads that table."""
+    """Lazy accessor: ``SourceTables(spark, base).tonnage_monthly`` reads that table.
+
+    Each table is opened (files listed, schema read) once per accessor, so a
+    job that uses a table in several reports lists its files once.
+    """
 
     def __init__(self, spark: SparkSession, base_dir: str):
         self.spark = spark
         self.base_dir = base_dir
+        self._opened: dict[str, DataFrame] = {}
 
     def read(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.base_dir, name)
+        if name not in self._opened:
+            self._opened[name] = read_table(self.spark, self.base_dir, name)
+        return self._opened[name]
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):

@@ -108,3 +108,21 @@ def test_literal_frame(spark):
     assert [tuple(r) for r in df.collect()] == [(1, "a", None), (2, None, True)]
     empty = literal_frame(spark, [], "n int, s string")
     assert empty.count() == 0 and empty.columns == ["n", "s"]
+
+
+@pytest.mark.parametrize(
+    "day,fy", [(dt.date(2024, 7, 1), 2025), (dt.date(2025, 6, 30), 2025), (dt.date(2024, 8, 31), 2025),
+               (dt.date(2025, 1, 31), 2025), (dt.date(2024, 2, 29), 2024)],
+)
+def test_fiscal_year_of_date(spark, day, fy):
+    assert _one(spark, periods.fiscal_year(F.col("v")), day, "v date") == fy
+
+
+def test_local_date_ignores_session_time_zone(spark):
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        assert _one(spark, periods.local_date(F.col("v")), "2025-08-01T03:30:00+0000") == dt.date(2025, 7, 31)
+        assert _one(spark, periods.local_date(F.col("v")), "2025-08-01T23:30:00") == dt.date(2025, 8, 1)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
