@@ -24,6 +24,7 @@ from civicstat.operators.measures import counts_and_proportions
 from civicstat.plans import (
     air_quality,
     buildings,
+    chargers,
     emissions,
     indicators,
     organics,
@@ -168,6 +169,14 @@ REPORT_JOBS: tuple[ReportJob, ...] = (
     ),
 )
 
+# Published on demand, not in the scheduled run.
+CHARGER_POINTS_JOB = ReportJob(
+    "ev_fleet_station_network",
+    lambda t: {"ev_fleet_station_network": chargers.charger_points(t.charging_stations)},
+    lambda o: chargers.charger_points_checks(o["ev_fleet_station_network"]),
+    {"ev_fleet_station_network": Sink("geojson")},
+)
+
 AIR_QUALITY_JOB = "air_quality"
 SCHEDULED_JOBS = tuple(j.name for j in REPORT_JOBS) + (AIR_QUALITY_JOB,)
 
@@ -193,6 +202,11 @@ def run_air_quality_job(spark: SparkSession, base_dir: str, out_dir: str) -> str
     return PUBLISHED if result.published else REJECTED
 
 
+def publish_charger_points(spark: SparkSession, base_dir: str, out_dir: str) -> str:
+    """Publish the charging-station point layer if it has at least one station."""
+    return run_report_job(spark, CHARGER_POINTS_JOB, base_dir, out_dir)
+
+
 def _run_one(spark: SparkSession, name: str, base_dir: str, out_dir: str) -> tuple[str, str]:
     try:
         if name == AIR_QUALITY_JOB:

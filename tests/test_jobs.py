@@ -1,5 +1,6 @@
 """Scheduled report jobs run independently and publish whole outputs."""
 
+import json
 import os
 import shutil
 
@@ -47,3 +48,18 @@ def test_report_check_results_cover_every_job(spark, data_root):
     assert {r.report for r in rows} == set(jobs.SCHEDULED_JOBS)
     assert all(r.passed == (r.n_failed == 0) for r in rows if r.report != "air_quality")
     assert all(r.passed == (r.n_failed == 0 and r.n_rows > 0) for r in rows if r.report == "air_quality")
+
+
+def test_charger_points_layer_is_geojson(spark, data_root, scratch):
+    out = os.path.join(scratch, "published")
+    assert jobs.publish_charger_points(spark, f"{data_root}/sf0.01", out) == "published"
+    layer = f"{out}/ev_fleet_station_network"
+    lines = [line for p in sorted(os.listdir(layer)) if p.startswith("part-")
+             for line in open(os.path.join(layer, p))]
+    features = [json.loads(line) for line in lines]
+    n = spark.read.parquet(f"{data_root}/sf0.01/charging_stations.parquet").where("latitude IS NOT NULL").count()
+    assert len(features) == n
+    with_point = [f for f in features if f["geometry"] is not None]
+    assert all(f["type"] == "Feature" and f["geometry"]["type"] == "Point" for f in with_point)
+    assert all(set(f["properties"]) == {"agency", "street", "station_name", "borough",
+                                        "community_district", "type_of_charger"} for f in features)
