@@ -15,13 +15,15 @@ from pyspark.sql import functions as F
 from civicstat.functions.columns import recode
 from civicstat.operators import quality
 from civicstat.operators.measures import share_of_total
-from civicstat.sources.tables import SourceTables
+from civicstat.plans.asof_sql import LOCAL_AS_OF_DATE_SQL
+from civicstat.sources.tables import SourceTables, as_of_date
 
 # The five counties of the city, as written in the state table.
 CITY_COUNTIES = ("KINGS", "NEW YORK", "BRONX", "RICHMOND", "QUEENS")
 # Fuel groups of the city report and the fuel types they merge.
 FUEL_GROUPS = {"ELECTRIC": ("ELECTRIC",), "GAS_AND_DIESEL": ("GAS", "DIESEL")}
 VEHICLE_RECORD = "VEH"
+DATASET = "vehicle_registrations"
 # Relative standard deviation asked of the approximate distinct counts.
 APPROX_RSD = 0.01
 
@@ -90,6 +92,26 @@ def ev_share_by_model_year(registrations: DataFrame) -> DataFrame:
     )
 
 
+def ev_first_registrations_by_month(registrations: DataFrame, metadata: DataFrame) -> DataFrame:
+    """Electric vehicles first registered in the city, per month of their first registration.
+
+    A VIN's first registration is its earliest ``reg_valid_date`` among its
+    electric city records; dates after the extract's as-of date are left out.
+    The first aggregation is keyed by VIN, so no county or month gathers in
+    one task.
+    """
+    as_of = as_of_date(metadata, DATASET)
+    rows = city_vehicles(registrations).where(
+        (F.col("fuel_type") == "ELECTRIC")
+        & F.col("reg_valid_date").isNotNull()
+        & (F.to_date("reg_valid_date") <= as_of)
+    )
+    first = rows.groupBy("vin").agg(F.min("reg_valid_date").alias("first_valid"))
+    return first.groupBy(F.trunc(F.to_date("first_valid"), "month").alias("month_start")).agg(
+        F.count(F.lit(1)).alias("new_electric_vehicles")
+    )
+
+
 def electric_vehicles_registered_checks(report: DataFrame) -> DataFrame:
     return quality.range_check(report, "vehicle_count_within_0_5000000", "vehicle_count", 0, 5_000_000)
 
@@ -100,6 +122,11 @@ def electric_vehicles_registered_query(spark: SparkSession, base_dir: str) -> Da
     return electric_vehicles_registered(SourceTables(spark, base_dir).vehicle_registrations)
 
 
+def ev_first_registrations_by_month_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = SourceTables(spark, base_dir)
+    return ev_first_registrations_by_month(t.vehicle_registrations, t.dataset_metadata)
+
+
 def approx_electric_vehicles_registered_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return approx_electric_vehicles_registered(SourceTables(spark, base_dir).vehicle_registrations)
 
@@ -150,3 +177,16 @@ EV_SHARE_BY_MODEL_YEAR_SQL = f"""WITH counts AS (
 SELECT model_year, all_vehicles, electric_vehicles,
        electric_vehicles / all_vehicles AS ev_share
 FROM counts"""
+
+EV_FIRST_REGISTRATIONS_BY_MONTH_SQL = f"""WITH as_of_day AS (
+    SELECT {LOCAL_AS_OF_DATE_SQL} AS d FROM dataset_metadata WHERE dataset = 'vehicle_registrations'
+),
+firsts AS (
+    SELECT vin, min(reg_valid_date) AS first_valid
+    FROM vehicle_registrations, as_of_day
+    WHERE record_type = 'VEH' AND county IN {_CITY_COUNTIES_SQL} AND fuel_type = 'ELECTRIC'
+      AND reg_valid_date IS NOT NULL AND CAST(reg_valid_date AS DATE) <= as_of_day.d
+    GROUP BY vin
+)
+SELECT CAST(date_trunc('month', first_valid) AS DATE) AS month_start, count(*) AS new_electric_vehicles
+FROM firsts GROUP BY 1"""

@@ -134,6 +134,24 @@ def tonnage_stream_shares(tonnage: DataFrame, metadata: DataFrame,
     )
 
 
+def diversion_rate_trend_by_borough(tonnage: DataFrame, metadata: DataFrame,
+                                    first_fy: int = FIRST_FISCAL_YEAR) -> DataFrame:
+    """Each borough's diversion rate in its first and last reported complete fiscal year.
+
+    ``change`` is the difference in rate (a fraction, so 0.02 is two
+    percentage points). Built on the yearly borough rates, a few rows per
+    borough.
+    """
+    rates = diversion_rate_by_borough(tonnage, metadata, first_fy)
+    per_borough = rates.groupBy("borough").agg(
+        F.min("fy").alias("first_fy"),
+        F.max("fy").alias("last_fy"),
+        F.min_by("diversion_rate", "fy").alias("first_rate"),
+        F.max_by("diversion_rate", "fy").alias("last_rate"),
+    )
+    return per_borough.withColumn("change", (F.col("last_rate") - F.col("first_rate")).cast("double"))
+
+
 def tonnage_month_coverage(tonnage: DataFrame, metadata: DataFrame) -> DataFrame:
     """Months reported per fiscal year and district; both month spellings count once."""
     tons = complete_fiscal_years(tonnage, metadata, None)
@@ -171,6 +189,11 @@ def tonnage_stream_shares_query(spark: SparkSession, base_dir: str) -> DataFrame
     return tonnage_stream_shares(t.tonnage_monthly, t.dataset_metadata)
 
 
+def diversion_rate_trend_by_borough_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = SourceTables(spark, base_dir)
+    return diversion_rate_trend_by_borough(t.tonnage_monthly, t.dataset_metadata)
+
+
 def tonnage_month_coverage_query(spark: SparkSession, base_dir: str) -> DataFrame:
     t = SourceTables(spark, base_dir)
     return tonnage_month_coverage(t.tonnage_monthly, t.dataset_metadata)
@@ -251,3 +274,11 @@ SELECT CAST(tons.fy AS INTEGER) AS fy, district_key,
 FROM tons, cutoff
 WHERE tons.fy <= cutoff.fy
 GROUP BY tons.fy, district_key"""
+
+DIVERSION_RATE_TREND_BY_BOROUGH_SQL = f"""WITH rates AS ({DIVERSION_RATE_BY_BOROUGH_SQL}),
+per_borough AS (
+    SELECT borough, min(fy) AS first_fy, max(fy) AS last_fy,
+           arg_min(diversion_rate, fy) AS first_rate, arg_max(diversion_rate, fy) AS last_rate
+    FROM rates GROUP BY borough
+)
+SELECT *, last_rate - first_rate AS change FROM per_borough"""
