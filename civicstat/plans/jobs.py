@@ -49,6 +49,7 @@ class ReportJob:
     checks: Callable[[dict[str, DataFrame]], DataFrame]
     sinks: dict[str, Sink] = field(default_factory=dict)
     violations: Callable[[dict[str, DataFrame]], DataFrame] | None = None
+    derive: Callable[[dict[str, DataFrame]], dict[str, DataFrame]] | None = None
 
 
 def _diversion(t: SourceTables) -> dict[str, DataFrame]:
@@ -70,9 +71,9 @@ def _energy_star(t: SourceTables) -> dict[str, DataFrame]:
     return {"energy_star_scores__building_points": points}
 
 
-def _energy_star_with_shares(o: dict[str, DataFrame]) -> dict[str, DataFrame]:
+def _grade_shares(o: dict[str, DataFrame]) -> dict[str, DataFrame]:
     points = o["energy_star_scores__building_points"]
-    return {**o, "energy_star_scores__count_and_proportion_by_grade":
+    return {"energy_star_scores__count_and_proportion_by_grade":
             counts_and_proportions(points, ["Energy_Rating"])}
 
 
@@ -135,12 +136,13 @@ REPORT_JOBS: tuple[ReportJob, ...] = (
     ),
     ReportJob(
         "energy_star_scores",
-        lambda t: _energy_star_with_shares(_energy_star(t)),
+        _energy_star,
         lambda o: buildings.grade_share_checks(o["energy_star_scores__count_and_proportion_by_grade"]),
         {
             "energy_star_scores__building_points": Sink("geojson"),
             "energy_star_scores__count_and_proportion_by_grade": Sink("csv", ("Energy_Rating",)),
         },
+        derive=_grade_shares,
     ),
     ReportJob(
         "ghg_emissions", _ghg, _ghg_checks,
@@ -188,7 +190,8 @@ def _air_table(t: SourceTables) -> DataFrame:
 def run_report_job(spark: SparkSession, job: ReportJob, base_dir: str, out_dir: str) -> str:
     t = SourceTables(spark, base_dir)
     outputs = job.build(t)
-    result = publish_if_valid(spark, outputs, job.sinks, job.checks, out_dir, job.violations)
+    result = publish_if_valid(spark, outputs, job.sinks, job.checks, out_dir, job.violations,
+                              job.derive)
     return PUBLISHED if result.published else REJECTED
 
 
@@ -229,10 +232,15 @@ def run_all_reports(spark: SparkSession, base_dir: str, out_dir: str,
     return literal_frame(spark, outcomes, "job string, status string")
 
 
+def _with_derived(job: ReportJob, outputs: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    return outputs if job.derive is None else {**outputs, **job.derive(outputs)}
+
+
 def report_check_results(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every check of every scheduled job, computed without writing anything."""
     t = SourceTables(spark, base_dir)
-    parts = [quality.combine([job.checks(job.build(t))], job.name) for job in REPORT_JOBS]
+    parts = [quality.combine([job.checks(_with_derived(job, job.build(t)))], job.name)
+             for job in REPORT_JOBS]
     air = air_quality.air_quality_checks(_air_table(t)).select(
         F.lit(AIR_QUALITY_JOB).alias("report"), *quality.CHECK_COLUMNS
     )

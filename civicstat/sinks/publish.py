@@ -85,14 +85,19 @@ def swap_in(spark: SparkSession, staged: dict[str, str], out_dir: str, run_id: s
 def publish_if_valid(spark: SparkSession, outputs: dict[str, DataFrame], sinks: dict[str, Sink],
                      checks: Callable[[dict[str, DataFrame]], DataFrame], out_dir: str,
                      violations: Callable[[dict[str, DataFrame]], DataFrame] | None = None,
+                     derive: Callable[[dict[str, DataFrame]], dict[str, DataFrame]] | None = None,
                      ) -> PublishResult:
     """Materialize, check, and publish all outputs together, or none of them.
 
-    On failure nothing is written; the failed checks and a sample of the
-    rows that violate them (``violations``, at most ``FAILED_ROWS_SHOWN``)
-    are logged and returned.
+    ``derive`` adds outputs computed from the materialized ones (a summary
+    of a published layer), so both describe exactly the same rows. On
+    failure nothing is written; the failed checks and a sample of the rows
+    that violate them (``violations``, at most ``FAILED_ROWS_SHOWN``) are
+    logged and returned.
     """
     ready = materialize(outputs)
+    if derive is not None:
+        ready = {**ready, **materialize(derive(ready))}
     results = checks(ready).collect()
     if not all(r["passed"] for r in results):
         failing = []
