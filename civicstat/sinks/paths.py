@@ -52,3 +52,12 @@ def zero_length_files(spark: SparkSession, folder: str, glob: str = "*") -> list
     fs, p = _fs(spark, f"{folder.rstrip('/')}/{glob}")
     found = fs.globStatus(p) or []
     return sorted(s.getPath().toString() for s in found if s.isFile() and s.getLen() == 0)
+
+
+def scan_path(spark: SparkSession, path: str) -> str:
+    """The form in which file scans report ``path`` (``_metadata.file_path``): its URI string.
+
+    Listings give paths as written (``a b.json``); scans give them
+    URI-encoded (``a%20b.json``). Matching the two needs this conversion.
+    """
+    return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path).toUri().toString()

@@ -26,7 +26,7 @@ from civicstat.plans.vehicles import fuel_group_rows
 from civicstat.operators import quality
 from civicstat.operators.frames import literal_frame
 from civicstat.operators.measures import share_of_total
-from civicstat.sinks.paths import zero_length_files
+from civicstat.sinks.paths import scan_path, zero_length_files
 from civicstat.sinks.publish import Sink, publish_if_valid, replace_snapshot
 from civicstat.sources.tables import last_complete_fiscal_year
 
@@ -214,13 +214,15 @@ def start_extract_row_audit_stream(spark: SparkSession, landing_dir: str, schema
         # Only file names reach the driver, at most max_files_per_trigger of them.
         paths = [r["path"] for r in batch.collect()]
         if paths:
+            listed = literal_frame(spark, [(p, scan_path(spark, p)) for p in paths],
+                                   "path string, scanned_path string")
             counts = (
                 spark.read.schema(schema).json(paths)
-                .groupBy(F.col("_metadata.file_path").alias("path"))
+                .groupBy(F.col("_metadata.file_path").alias("scanned_path"))
                 .agg(F.count(F.lit(1)).alias("n_rows"))
             )
             n = F.coalesce(F.col("n_rows"), F.lit(0)).cast("long")
-            result = batch.join(counts, "path", "left").select(
+            result = listed.join(counts, "scanned_path", "left").select(
                 _base_name("path").alias("file_name"), n.alias("n_rows"),
                 truncation_status(n).alias("status"),
             )
