@@ -86,18 +86,20 @@ def publish_if_valid(spark: SparkSession, outputs: dict[str, DataFrame], sinks:
                      checks: Callable[[dict[str, DataFrame]], DataFrame], out_dir: str,
                      violations: Callable[[dict[str, DataFrame]], DataFrame] | None = None,
                      derive: Callable[[dict[str, DataFrame]], dict[str, DataFrame]] | None = None,
-                     ) -> PublishResult:
+                     stable: bool = False) -> PublishResult:
     """Materialize, check, and publish all outputs together, or none of them.
 
     ``derive`` adds outputs computed from the materialized ones (a summary
     of a published layer), so both describe exactly the same rows. On
     failure nothing is written; the failed checks and a sample of the rows
     that violate them (``violations``, at most ``FAILED_ROWS_SHOWN``) are
-    logged and returned.
+    logged and returned. ``stable`` outputs are read from files that no
+    longer change (a snapshot) and are not checkpointed again.
     """
-    ready = materialize(outputs)
+    keep = (lambda o: o) if stable else materialize
+    ready = keep(outputs)
     if derive is not None:
-        ready = {**ready, **materialize(derive(ready))}
+        ready = {**ready, **keep(derive(ready))}
     results = checks(ready).collect()
     if not all(r["passed"] for r in results):
         failing = []

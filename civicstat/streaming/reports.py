@@ -119,6 +119,11 @@ def _diversion_checks(outputs: dict[str, DataFrame]) -> DataFrame:
                                "diversion_rate", 0, 1, low_strict=True, high_strict=True)
 
 
+def _diversion_violations(outputs: dict[str, DataFrame]) -> DataFrame:
+    ok = quality.within("diversion_rate", 0, 1, low_strict=True, high_strict=True)
+    return outputs["diversion_rate"].where(~ok)
+
+
 def start_diversion_rate_stream(spark: SparkSession, source_dir: str, metadata: DataFrame,
                                 checkpoint_dir: str, out_dir: str,
                                 schema: T.StructType = TONNAGE_SCHEMA, file_format: str = "parquet",
@@ -138,7 +143,7 @@ def start_diversion_rate_stream(spark: SparkSession, source_dir: str, metadata:
         sums = spark.read.parquet(f"{out_dir}/{DIVERSION_SUMS}")
         publish_if_valid(spark, {"diversion_rate": rates_from_sums(sums, metadata)},
                          {"diversion_rate": Sink("csv", ("fy", "borough"))},
-                         _diversion_checks, out_dir)
+                         _diversion_checks, out_dir, _diversion_violations, stable=True)
 
     return _start(diversion_sums(stream), on_batch, checkpoint_dir, "complete", processing_time)
 
