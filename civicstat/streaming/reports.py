@@ -202,9 +202,10 @@ def start_extract_row_audit_stream(spark: SparkSession, landing_dir: str, schema
     Each micro-batch reads just its new files, counts rows per file and
     left-joins the counts to the listing, so a file whose lines hold no rows
     gets 0. Results are written per batch id, so a replayed batch rewrites
-    its own rows and a restart counts no file twice. File scans skip
-    zero-length files altogether, so each batch also refreshes a snapshot of
-    the zero-length files in the landing folder.
+    its own rows (an earlier copy moves under ``_history``) and a restart
+    counts no file twice. File scans skip zero-length files altogether, so
+    each batch also refreshes a snapshot of the zero-length files in the
+    landing folder.
     """
     files = (
         spark.readStream.format("binaryFile")
@@ -231,7 +232,7 @@ def start_extract_row_audit_stream(spark: SparkSession, landing_dir: str, schema
                 _base_name("path").alias("file_name"), n.alias("n_rows"),
                 truncation_status(n).alias("status"),
             )
-            result.write.mode("overwrite").parquet(f"{out_dir}/{EXTRACT_AUDIT}/batch={epoch_id}")
+            replace_snapshot(spark, result, f"{out_dir}/{EXTRACT_AUDIT}", f"batch={epoch_id}")
         empty = literal_frame(
             spark, [(p,) for p in zero_length_files(spark, landing_dir, glob)], "path string"
         )
