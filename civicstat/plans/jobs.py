@@ -240,7 +240,7 @@ def report_check_results(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every check of every scheduled job, computed without writing anything."""
     t = SourceTables(spark, base_dir)
     parts = [quality.combine([job.checks(_with_derived(job, job.build(t)))], job.name)
-             for job in REPORT_JOBS]
+             for job in (*REPORT_JOBS, CHARGER_POINTS_JOB)]
     air = air_quality.air_quality_checks(_air_table(t)).select(
         F.lit(AIR_QUALITY_JOB).alias("report"), *quality.CHECK_COLUMNS
     )

@@ -45,7 +45,7 @@ def test_rerun_rewrites_outputs_whole(spark, data_root, scratch):
 
 def test_report_check_results_cover_every_job(spark, data_root):
     rows = jobs.report_check_results(spark, f"{data_root}/sf0.01").collect()
-    assert {r.report for r in rows} == set(jobs.SCHEDULED_JOBS)
+    assert {r.report for r in rows} == set(jobs.SCHEDULED_JOBS) | {jobs.CHARGER_POINTS_JOB.name}
     assert all(r.passed == (r.n_failed == 0) for r in rows if r.report != "air_quality")
     assert all(r.passed == (r.n_failed == 0 and r.n_rows > 0) for r in rows if r.report == "air_quality")
 
