@@ -142,6 +142,27 @@ def building_ghg_intensity_by_use_type(benchmarks: DataFrame) -> DataFrame:
     return sums.withColumn("kg_co2e_per_sqft", intensity.cast("double"))
 
 
+def building_energy_use_intensity_by_use_type(benchmarks: DataFrame) -> DataFrame:
+    """Floor-area-weighted site energy use intensity by property use type, newest report year.
+
+    Uses each property's most recent submission; properties count when their
+    site EUI text is a number and their floor area is positive. The weighted
+    mean is sum(EUI x area) / sum(area), i.e. total site energy over total
+    floor area (kBtu per square foot).
+    """
+    latest = latest_submissions(benchmarks).withColumn("_eui", plain_number("site_eui"))
+    reporting = F.col("_eui").isNotNull() & (F.col("property_gfa") > 0)
+    sums = latest.groupBy(F.col("largest_property_use_type").alias("Largest_Property_Use_Type")).agg(
+        F.count(F.lit(1)).alias("n_properties"),
+        F.count_if(reporting).alias("n_reporting"),
+        F.sum(F.when(reporting, F.col("_eui") * F.col("property_gfa"))).alias("_energy"),
+        F.sum(F.when(reporting, F.col("property_gfa"))).alias("total_gfa_sqft"),
+    )
+    weighted = F.try_divide(F.col("_energy"), F.col("total_gfa_sqft")).cast("double")
+    return sums.select("Largest_Property_Use_Type", "n_properties", "n_reporting", "total_gfa_sqft",
+                       weighted.alias("weighted_site_eui"))
+
+
 def grade_share_checks(shares: DataFrame) -> DataFrame:
     return quality.run_checks(shares, [
         quality.range_spec("grade_count_at_least_0", "count", low=0),
@@ -171,6 +192,10 @@ def building_ghg_intensity_by_use_type_query(spark: SparkSession, base_dir: str)
     return building_ghg_intensity_by_use_type(SourceTables(spark, base_dir).building_benchmarks)
 
 
+def building_energy_use_intensity_by_use_type_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    return building_energy_use_intensity_by_use_type(SourceTables(spark, base_dir).building_benchmarks)
+
+
 def building_score_order_differences_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return building_score_order_differences(SourceTables(spark, base_dir).building_benchmarks)
 
@@ -255,3 +280,24 @@ sums AS (
 SELECT *, CASE WHEN total_gfa_sqft = 0 THEN NULL ELSE total_ghg_tco2e * 1000.0 / total_gfa_sqft END
           AS kg_co2e_per_sqft
 FROM sums"""
+
+BUILDING_ENERGY_USE_INTENSITY_BY_USE_TYPE_SQL = f"""WITH newest AS (
+    SELECT *, {plain_number_sql('total_ghg_emissions')} AS ghg, {plain_number_sql('site_eui')} AS eui
+    FROM building_benchmarks WHERE {_NEWEST_SQL}
+),
+latest AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY property_id
+            ORDER BY generation_date DESC NULLS LAST, ghg DESC NULLS LAST,
+                     property_gfa DESC NULLS LAST, largest_property_use_type DESC NULLS LAST) AS rn
+        FROM newest)
+    WHERE rn = 1
+)
+SELECT largest_property_use_type AS Largest_Property_Use_Type,
+       count(*) AS n_properties,
+       count(*) FILTER (WHERE eui IS NOT NULL AND property_gfa > 0) AS n_reporting,
+       sum(CASE WHEN eui IS NOT NULL AND property_gfa > 0 THEN property_gfa END) AS total_gfa_sqft,
+       sum(CASE WHEN eui IS NOT NULL AND property_gfa > 0 THEN eui * property_gfa END)
+         / sum(CASE WHEN eui IS NOT NULL AND property_gfa > 0 THEN property_gfa END) AS weighted_site_eui
+FROM latest GROUP BY 1"""
