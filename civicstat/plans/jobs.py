@@ -68,11 +68,11 @@ def _diversion_violations(o: dict[str, DataFrame]) -> DataFrame:
 
 def _energy_star(t: SourceTables) -> dict[str, DataFrame]:
     points = buildings.building_score_points(t.building_benchmarks)
-    return {"energy_star_scores__building_points": points}
+    return {"energy_star_scores__deduplicated_buildings_scores": points}
 
 
 def _grade_shares(o: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    points = o["energy_star_scores__building_points"]
+    points = o["energy_star_scores__deduplicated_buildings_scores"]
     return {"energy_star_scores__count_and_proportion_by_grade":
             counts_and_proportions(points, ["Energy_Rating"])}
 
@@ -81,7 +81,7 @@ def _ghg(t: SourceTables) -> dict[str, DataFrame]:
     inv = t.ghg_inventory
     return {
         "ghg_emissions__total_by_sector": emissions.total_by_sector(inv),
-        "ghg_emissions__buildings_by_fuel": emissions.buildings_by_fuel(inv),
+        "ghg_emissions__buildings_by_sector_by_fuel": emissions.buildings_by_fuel(inv),
         "ghg_emissions__buildings_change": emissions.buildings_change(inv),
         "ghg_emissions__transportation_change": emissions.transportation_change(inv),
     }
@@ -89,7 +89,7 @@ def _ghg(t: SourceTables) -> dict[str, DataFrame]:
 
 def _ghg_checks(o: dict[str, DataFrame]) -> DataFrame:
     return emissions.emissions_checks(
-        o["ghg_emissions__total_by_sector"], o["ghg_emissions__buildings_by_fuel"],
+        o["ghg_emissions__total_by_sector"], o["ghg_emissions__buildings_by_sector_by_fuel"],
         o["ghg_emissions__buildings_change"], o["ghg_emissions__transportation_change"],
     )
 
@@ -139,7 +139,7 @@ REPORT_JOBS: tuple[ReportJob, ...] = (
         _energy_star,
         lambda o: buildings.grade_share_checks(o["energy_star_scores__count_and_proportion_by_grade"]),
         {
-            "energy_star_scores__building_points": Sink("geojson"),
+            "energy_star_scores__deduplicated_buildings_scores": Sink("geojson"),
             "energy_star_scores__count_and_proportion_by_grade": Sink("csv", ("Energy_Rating",)),
         },
         derive=_grade_shares,
@@ -148,7 +148,7 @@ REPORT_JOBS: tuple[ReportJob, ...] = (
         "ghg_emissions", _ghg, _ghg_checks,
         {
             "ghg_emissions__total_by_sector": Sink("csv", ("year", "sector")),
-            "ghg_emissions__buildings_by_fuel": Sink("csv", ("category_label", "source_group")),
+            "ghg_emissions__buildings_by_sector_by_fuel": Sink("csv", ("category_label", "source_group")),
             "ghg_emissions__buildings_change": Sink("csv", ("category_label", "source_label")),
             "ghg_emissions__transportation_change": Sink("csv", ("category_label",)),
         },
