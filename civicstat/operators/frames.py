@@ -25,3 +25,20 @@ def literal_frame(spark: SparkSession, rows: Sequence[Sequence], ddl: str) -> Da
         for row in rows
     ]
     return spark.range(1).select(F.inline(F.array(*structs)))
+
+
+def union_all(frames: Sequence[DataFrame]) -> DataFrame:
+    """Union frames by column name, pairing them as a balanced tree.
+
+    Each union is analyzed when it is built; pairing keeps the analyzed
+    plans shallow instead of re-analyzing an ever longer chain.
+    """
+    frames = list(frames)
+    if not frames:
+        raise ValueError("nothing to union")
+    while len(frames) > 1:
+        paired = [a.unionByName(b) for a, b in zip(frames[::2], frames[1::2])]
+        if len(frames) % 2:
+            paired.append(frames[-1])
+        frames = paired
+    return frames[0]

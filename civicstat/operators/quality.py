@@ -12,11 +12,12 @@ only these few rows ever reach the driver. Rules:
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from civicstat.operators.frames import union_all
+
 CHECK_COLUMNS = ("check", "n_rows", "n_failed", "passed")
 
 
@@ -119,13 +120,12 @@ def grouped_range_check(df: DataFrame, name: str, period: str, group: str, value
     listed group, so a group absent from a period shows up as a failure.
     """
     periods = df.select(period).distinct()
-    expected = reduce(
-        DataFrame.unionByName,
+    expected = union_all(
         [
             periods.select(period, F.lit(g).alias(group), F.lit(lo).alias("_low"),
                            F.lit(hi).alias("_high"))
             for g, lo, hi in bounds
-        ],
+        ]
     )
     joined = expected.join(df.select(period, group, value), [period, group], "left")
     ok = within(F.col(value), F.col("_low"), F.col("_high"))
@@ -135,7 +135,7 @@ def grouped_range_check(df: DataFrame, name: str, period: str, group: str, value
 
 def combine(checks: Sequence[DataFrame], report: str | None = None) -> DataFrame:
     """Union check rows, optionally labelled with the report they belong to."""
-    out = reduce(DataFrame.unionByName, checks)
+    out = union_all(checks)
     if report is not None:
         out = out.select(F.lit(report).alias("report"), *CHECK_COLUMNS)
     return out

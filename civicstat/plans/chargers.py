@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicstat.functions.geo import CITY_BOX, Box, point, within_box
 from civicstat.operators import quality
+from civicstat.operators.frames import union_all
 from civicstat.operators.measures import share_of_total
 from civicstat.sources.tables import SourceTables
 
@@ -74,7 +73,7 @@ def coordinate_audit(layer: str, rows: DataFrame, box: Box = CITY_BOX) -> DataFr
 
 def point_coordinate_audit(layers: dict[str, DataFrame], box: Box = CITY_BOX) -> DataFrame:
     audits = [coordinate_audit(name, df, box) for name, df in layers.items()]
-    return reduce(DataFrame.unionByName, audits)
+    return union_all(audits)
 
 
 def charger_points_checks(points: DataFrame) -> DataFrame:

@@ -13,13 +13,12 @@ from __future__ import annotations
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicstat.operators import quality
-from civicstat.operators.frames import literal_frame
+from civicstat.operators.frames import literal_frame, union_all
 from civicstat.operators.measures import counts_and_proportions
 from civicstat.plans import (
     air_quality,
@@ -244,7 +243,7 @@ def report_check_results(spark: SparkSession, base_dir: str) -> DataFrame:
     air = air_quality.air_quality_checks(_air_table(t)).select(
         F.lit(AIR_QUALITY_JOB).alias("report"), *quality.CHECK_COLUMNS
     )
-    return reduce(DataFrame.unionByName, [*parts, air])
+    return union_all([*parts, air])
 
 
 def report_check_results_query(spark: SparkSession, base_dir: str) -> DataFrame:

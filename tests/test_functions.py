@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from civicstat.functions import columns, geo, periods
-from civicstat.operators.frames import literal_frame
+from civicstat.operators.frames import literal_frame, union_all
 
 
 def _one(spark, expr, value, ddl="v string"):
@@ -126,3 +126,8 @@ def test_local_date_ignores_session_time_zone(spark):
         assert _one(spark, periods.local_date(F.col("v")), "2025-08-01T23:30:00") == dt.date(2025, 8, 1)
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_union_all_keeps_every_row(spark):
+    frames = [literal_frame(spark, [(i,)], "n int") for i in range(7)]
+    assert sorted(r.n for r in union_all(frames).collect()) == list(range(7))
