@@ -10,6 +10,7 @@ job without publishing anything.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -34,6 +35,8 @@ from civicstat.plans import (
 from civicstat.sinks.publish import Sink, publish_if_valid, publish_valid_groups
 from civicstat.sources.tables import SourceTables
 
+log = logging.getLogger(__name__)
+
 PUBLISHED = "published"
 REJECTED = "rejected"
 ERROR = "error"
@@ -216,6 +219,7 @@ def _run_one(spark: SparkSession, name: str, base_dir: str, out_dir: str) -> tup
         job = next(j for j in REPORT_JOBS if j.name == name)
         return name, run_report_job(spark, job, base_dir, out_dir)
     except Exception:  # one job's failure must not stop the others
+        log.exception("report job %s failed", name)
         return name, ERROR
 
 
@@ -236,7 +240,7 @@ def _with_derived(job: ReportJob, outputs: dict[str, DataFrame]) -> dict[str, Da
 
 
 def report_check_results(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every check of every scheduled job, computed without writing anything."""
+    """Every check of every report job (the charger layer included), computed without writing."""
     t = SourceTables(spark, base_dir)
     parts = [quality.combine([job.checks(_with_derived(job, job.build(t)))], job.name)
              for job in (*REPORT_JOBS, CHARGER_POINTS_JOB)]
