@@ -37,6 +37,22 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def land_table(df: DataFrame, base_dir: str, name: str, partition_by: tuple[str, ...] = (),
+               max_records_per_file: int = 5_000_000) -> None:
+    """Land a table where the reports read it, optionally partitioned by period columns.
+
+    Partitioning by the column a report cuts on (``report_year``,
+    ``fiscalyear``) lets the as-of cutoffs, which are scalar subqueries,
+    prune whole partitions at run time. Rows are not shuffled by the
+    partition column, so a period holding most rows is written by many
+    tasks in parallel; ``max_records_per_file`` bounds each file.
+    """
+    writer = df.write.mode("errorifexists").option("maxRecordsPerFile", max_records_per_file)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(table_path(base_dir, name))
+
+
 class SourceTables:
     """Lazy accessor: ``SourceTables(spark, base).tonnage_monthly`` reads that table.
 
