@@ -122,17 +122,18 @@ def cumulative_progress(projects: DataFrame, metadata: DataFrame) -> DataFrame:
     )
 
 
-PIPELINE = "Pipeline"
+# Project status of projects not yet interconnected.
+PENDING_STATUS = "Pipeline"
 
 
-def pipeline_mw_by_county(projects: DataFrame) -> DataFrame:
-    """Projects not yet interconnected ('Pipeline') in the city counties: count and MW per county."""
+def pending_mw_by_county(projects: DataFrame) -> DataFrame:
+    """Projects awaiting interconnection in the city counties: count and MW per county."""
     rows = projects.where(
-        (F.col("project_status") == PIPELINE) & caseless_in("county", CITY_COUNTIES)
+        (F.col("project_status") == PENDING_STATUS) & caseless_in("county", CITY_COUNTIES)
     )
     return rows.groupBy(F.upper("county").alias("county")).agg(
         F.count(F.lit(1)).alias("n_projects"),
-        _mw(F.col("estimated_pv_system_size")).cast("double").alias("pipeline_mw"),
+        _mw(F.col("estimated_pv_system_size")).cast("double").alias("pending_mw"),
     )
 
 
@@ -171,8 +172,8 @@ def solar_annual_to_goal_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return annual_to_goal(t.solar_projects, t.dataset_metadata)
 
 
-def solar_pipeline_mw_by_county_query(spark: SparkSession, base_dir: str) -> DataFrame:
-    return pipeline_mw_by_county(SourceTables(spark, base_dir).solar_projects)
+def solar_pending_mw_by_county_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    return pending_mw_by_county(SourceTables(spark, base_dir).solar_projects)
 
 
 def solar_cumulative_progress_query(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -241,8 +242,8 @@ SELECT CAST(year AS INTEGER) AS year, installed_mw, cumulative_mw, 1000 - cumula
        CASE WHEN 2030 - year > 0 THEN (1000 - cumulative_mw) / (2030 - year) END AS annual_needed
 FROM cum"""
 
-SOLAR_PIPELINE_MW_BY_COUNTY_SQL = """SELECT upper(county) AS county, count(*) AS n_projects,
-       sum(estimated_pv_system_size) / 1000.0 AS pipeline_mw
+SOLAR_PENDING_MW_BY_COUNTY_SQL = """SELECT upper(county) AS county, count(*) AS n_projects,
+       sum(estimated_pv_system_size) / 1000.0 AS pending_mw
 FROM solar_projects
 WHERE project_status = 'Pipeline'
   AND lower(county) IN ('bronx', 'new york', 'kings', 'queens', 'richmond')
