@@ -26,7 +26,7 @@ from civicstat.plans.vehicles import fuel_group_rows
 from civicstat.operators import quality
 from civicstat.operators.frames import literal_frame
 from civicstat.operators.measures import share_of_total
-from civicstat.sinks.paths import scan_path, zero_length_files
+from civicstat.sinks.paths import path_exists, scan_path, zero_length_files
 from civicstat.sinks.publish import Sink, publish_if_valid, replace_snapshot
 from civicstat.sources.tables import last_complete_fiscal_year
 
@@ -245,7 +245,10 @@ def start_extract_row_audit_stream(spark: SparkSession, landing_dir: str, schema
 def extract_row_audit_result(spark: SparkSession, out_dir: str) -> DataFrame:
     """Rows per landed file so far, empty files included."""
     cols = ["file_name", "n_rows", "status"]
-    counted = spark.read.parquet(f"{out_dir}/{EXTRACT_AUDIT}").select(*cols)
+    if path_exists(spark, f"{out_dir}/{EXTRACT_AUDIT}"):
+        counted = spark.read.parquet(f"{out_dir}/{EXTRACT_AUDIT}").select(*cols)
+    else:  # only empty files have arrived so far
+        counted = literal_frame(spark, [], "file_name string, n_rows long, status string")
     empty = spark.read.parquet(f"{out_dir}/{EMPTY_EXTRACTS}").select(
         "file_name", F.lit(0).cast("long").alias("n_rows"), F.lit("empty").alias("status")
     )

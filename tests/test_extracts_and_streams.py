@@ -149,3 +149,13 @@ def test_extract_row_audit_stream_lists_empty_files(spark, scratch):
                    "c.json": (0, "empty"), "d.json": (1, "ok"), "with space.json": (2, "ok"),
                    "pct%41.json": (1, "ok")}
 
+
+
+def test_extract_row_audit_with_only_empty_files(spark, scratch):
+    landing, ckpt, out = (os.path.join(scratch, p) for p in ("land", "ckpt", "out"))
+    os.makedirs(landing)
+    open(os.path.join(landing, "nothing.json"), "w").close()
+    schema = json_extracts.text_schema(["vin"])
+    streams.start_extract_row_audit_stream(spark, landing, schema, ckpt, out).awaitTermination()
+    got = [tuple(r) for r in streams.extract_row_audit_result(spark, out).collect()]
+    assert got == [("nothing.json", 0, "empty")]
