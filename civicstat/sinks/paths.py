@@ -61,3 +61,9 @@ def scan_path(spark: SparkSession, path: str) -> str:
     URI-encoded (``a%20b.json``). Matching the two needs this conversion.
     """
     return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path).toUri().toString()
+
+
+def remove_tree(spark: SparkSession, path: str) -> None:
+    """Remove a folder and everything in it; callers pass only folders they wrote themselves."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)

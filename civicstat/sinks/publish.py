@@ -25,13 +25,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicstat.sinks.files import write_csv, write_geojson
-from civicstat.sinks.paths import move_path, path_exists, remove_empty_dir
+from civicstat.sinks.paths import move_path, path_exists, remove_empty_dir, remove_tree
 
 log = logging.getLogger(__name__)
 
 # Rows of a failed report shown in its failure report.
 FAILED_ROWS_SHOWN = 20
 
+# Published paths this process placed, so a superseded snapshot that this
+# same process wrote can be removed instead of kept.
+_PLACED_HERE: set[str] = set()
+
 
 @dataclass(frozen=True)
 class Sink:
@@ -65,18 +69,26 @@ def write_output(df: DataFrame, path: str, sink: Sink) -> None:
         raise ValueError(f"unknown sink kind {sink.kind!r}")
 
 
-def swap_in(spark: SparkSession, staged: dict[str, str], out_dir: str, run_id: str) -> list[str]:
-    """Move staged outputs to their published names, keeping replaced ones in history.
+def swap_in(spark: SparkSession, staged: dict[str, str], out_dir: str, run_id: str,
+            keep_history: bool = True) -> list[str]:
+    """Move staged outputs to their published names.
 
-    The run's staging folder, created by this run and empty once its outputs
-    have moved, is removed afterwards.
+    A replaced output is moved under ``_history/<name>/<run>``; without
+    ``keep_history`` one that this process itself placed earlier is removed
+    instead, so a stream replacing its snapshot every micro-batch does not
+    pile up copies. The run's staging folder, created by this run and empty
+    once its outputs have moved, is removed afterwards.
     """
     written = []
     for name, path in staged.items():
         target = f"{out_dir}/{name}"
         if path_exists(spark, target):
-            move_path(spark, target, f"{out_dir}/_history/{name}/{run_id}")
+            if not keep_history and target in _PLACED_HERE:
+                remove_tree(spark, target)
+            else:
+                move_path(spark, target, f"{out_dir}/_history/{name}/{run_id}")
         move_path(spark, path, target)
+        _PLACED_HERE.add(target)
         written.append(target)
     remove_empty_dir(spark, f"{out_dir}/_staging/{run_id}")
     return written
@@ -86,7 +98,7 @@ def publish_if_valid(spark: SparkSession, outputs: dict[str, DataFrame], sinks:
                      checks: Callable[[dict[str, DataFrame]], DataFrame], out_dir: str,
                      violations: Callable[[dict[str, DataFrame]], DataFrame] | None = None,
                      derive: Callable[[dict[str, DataFrame]], dict[str, DataFrame]] | None = None,
-                     stable: bool = False) -> PublishResult:
+                     stable: bool = False, keep_history: bool = True) -> PublishResult:
     """Materialize, check, and publish all outputs together, or none of them.
 
     ``derive`` adds outputs computed from the materialized ones (a summary
@@ -94,7 +106,9 @@ def publish_if_valid(spark: SparkSession, outputs: dict[str, DataFrame], sinks:
     failure nothing is written; the failed checks and a sample of the rows
     that violate them (``violations``, at most ``FAILED_ROWS_SHOWN``) are
     logged and returned. ``stable`` outputs are read from files that no
-    longer change (a snapshot) and are not checkpointed again.
+    longer change (a snapshot) and are not checkpointed again. Without
+    ``keep_history`` an output this process published earlier is replaced
+    outright (see :func:`swap_in`).
     """
     keep = (lambda o: o) if stable else materialize
     ready = keep(outputs)
@@ -117,16 +131,20 @@ def publish_if_valid(spark: SparkSession, outputs: dict[str, DataFrame], sinks:
         path = f"{out_dir}/_staging/{run_id}/{name}"
         write_output(df, path, sinks.get(name, Sink()))
         staged[name] = path
-    return PublishResult(True, results, swap_in(spark, staged, out_dir, run_id))
+    return PublishResult(True, results, swap_in(spark, staged, out_dir, run_id, keep_history))
 
 
 def replace_snapshot(spark: SparkSession, df: DataFrame, out_dir: str, name: str,
                      sink: Sink = Sink("parquet")) -> str:
-    """Write ``df`` as the new version of ``out_dir/name`` without exposing a partial write."""
+    """Write ``df`` as the new version of ``out_dir/name`` without exposing a partial write.
+
+    The version it supersedes is dropped if this process wrote it, and kept
+    under ``_history`` otherwise.
+    """
     run_id = uuid.uuid4().hex[:12]
     path = f"{out_dir}/_staging/{run_id}/{name}"
     write_output(df, path, sink)
-    return swap_in(spark, {name: path}, out_dir, run_id)[0]
+    return swap_in(spark, {name: path}, out_dir, run_id, keep_history=False)[0]
 
 
 def publish_valid_groups(spark: SparkSession, table: DataFrame, group: str,

@@ -143,7 +143,8 @@ def start_diversion_rate_stream(spark: SparkSession, source_dir: str, metadata:
         sums = spark.read.parquet(f"{out_dir}/{DIVERSION_SUMS}")
         publish_if_valid(spark, {"diversion_rate": rates_from_sums(sums, metadata)},
                          {"diversion_rate": Sink("csv", ("fy", "borough"))},
-                         _diversion_checks, out_dir, _diversion_violations, stable=True)
+                         _diversion_checks, out_dir, _diversion_violations, stable=True,
+                         keep_history=False)
 
     return _start(diversion_sums(stream), on_batch, checkpoint_dir, "complete", processing_time)
 

@@ -159,3 +159,19 @@ def test_extract_row_audit_with_only_empty_files(spark, scratch):
     streams.start_extract_row_audit_stream(spark, landing, schema, ckpt, out).awaitTermination()
     got = [tuple(r) for r in streams.extract_row_audit_result(spark, out).collect()]
     assert got == [("nothing.json", 0, "empty")]
+
+
+def test_stream_snapshots_do_not_pile_up(spark, scratch):
+    meta = spark.createDataFrame(
+        [("tonnage_monthly", "t", "city", "2025-08-01T12:00:00+0000", None)],
+        "dataset string, table_id string, collection string, data_updated_at string, "
+        "metadata_updated_at string",
+    )
+    source, ckpt, out = (os.path.join(scratch, p) for p in ("src", "ckpt", "out"))
+    for i, month in enumerate(["2024 / 07", "2024 / 08", "2024 / 09"]):
+        _tonnage_rows(spark, [_t(month, "Bronx", 60.0, 40.0)]).write.parquet(os.path.join(source, f"w{i}"))
+    streams.start_diversion_rate_stream(spark, source + "/*", meta, ckpt, out,
+                                        max_files_per_trigger=1).awaitTermination()
+    got = streams.diversion_rate_stream_result(spark, out, meta).collect()
+    assert [(r.fy, r.borough, r.diversion_rate) for r in got] == [(2025, "Bronx", 0.4)]
+    assert not os.path.exists(os.path.join(out, "_history", streams.DIVERSION_SUMS))
