@@ -54,6 +54,8 @@ class ReportJob:
     derive: Callable[[dict[str, DataFrame]], dict[str, DataFrame]] | None = None
 
 
+# -- what each job builds, checks and reports on failure ---------------------------
+
 def _diversion(t: SourceTables) -> dict[str, DataFrame]:
     return {"diversion_rate": waste.diversion_rate_by_borough(t.tonnage_monthly, t.dataset_metadata)}
 
@@ -68,6 +70,47 @@ def _diversion_violations(o: dict[str, DataFrame]) -> DataFrame:
     return o["diversion_rate"].where(~rate_ok)
 
 
+def _lane_miles(t: SourceTables) -> dict[str, DataFrame]:
+    return {"bicycle_lane_miles": indicators.bicycle_lane_miles(t.mmr_indicators, t.dataset_metadata)}
+
+
+def _lane_miles_checks(o: dict[str, DataFrame]) -> DataFrame:
+    return indicators.bicycle_lane_miles_checks(o["bicycle_lane_miles"])
+
+
+def _lane_miles_violations(o: dict[str, DataFrame]) -> DataFrame:
+    return o["bicycle_lane_miles"].where(~quality.within("miles", 0, 300))
+
+
+def _parking(t: SourceTables) -> dict[str, DataFrame]:
+    return {"bike_parking_spaces": indicators.bike_parking_spaces(t.mmr_indicators, t.dataset_metadata)}
+
+
+def _parking_checks(o: dict[str, DataFrame]) -> DataFrame:
+    return indicators.bike_parking_spaces_checks(o["bike_parking_spaces"])
+
+
+def _fleet(t: SourceTables) -> dict[str, DataFrame]:
+    return {"ev_fleet_count": indicators.ev_fleet_count(t.mmr_indicators, t.dataset_metadata)}
+
+
+def _fleet_checks(o: dict[str, DataFrame]) -> DataFrame:
+    return indicators.ev_fleet_count_checks(o["ev_fleet_count"])
+
+
+def _registered(t: SourceTables) -> dict[str, DataFrame]:
+    return {"electric_vehicles_registered":
+            vehicles.electric_vehicles_registered(t.vehicle_registrations)}
+
+
+def _registered_checks(o: dict[str, DataFrame]) -> DataFrame:
+    return vehicles.electric_vehicles_registered_checks(o["electric_vehicles_registered"])
+
+
+def _registered_violations(o: dict[str, DataFrame]) -> DataFrame:
+    return o["electric_vehicles_registered"].where(~quality.within("vehicle_count", 0, 5_000_000))
+
+
 def _energy_star(t: SourceTables) -> dict[str, DataFrame]:
     points = buildings.building_score_points(t.building_benchmarks)
     return {"energy_star_scores__deduplicated_buildings_scores": points}
@@ -79,6 +122,10 @@ def _grade_shares(o: dict[str, DataFrame]) -> dict[str, DataFrame]:
             counts_and_proportions(points, ["Energy_Rating"])}
 
 
+def _grade_share_checks(o: dict[str, DataFrame]) -> DataFrame:
+    return buildings.grade_share_checks(o["energy_star_scores__count_and_proportion_by_grade"])
+
+
 def _ghg(t: SourceTables) -> dict[str, DataFrame]:
     inv = t.ghg_inventory
     return {
@@ -105,81 +152,73 @@ def _solar(t: SourceTables) -> dict[str, DataFrame]:
     }
 
 
+def _solar_checks(o: dict[str, DataFrame]) -> DataFrame:
+    return solar.solar_checks(o["solar_installed_mw_by_year"], o["solar_installed_remaining"])
+
+
+def _organics(t: SourceTables) -> dict[str, DataFrame]:
+    return {"organics_collection": organics.organics_collection(t.organics_participation)}
+
+
+def _organics_checks(o: dict[str, DataFrame]) -> DataFrame:
+    return organics.organics_checks(o["organics_collection"])
+
+
+def _organics_violations(o: dict[str, DataFrame]) -> DataFrame:
+    return o["organics_collection"].where(~quality.within("count", low=0))
+
+
+def _chargers(t: SourceTables) -> dict[str, DataFrame]:
+    return {"ev_fleet_station_network": chargers.charger_points(t.charging_stations)}
+
+
+def _charger_checks(o: dict[str, DataFrame]) -> DataFrame:
+    return chargers.charger_points_checks(o["ev_fleet_station_network"])
+
+
 REPORT_JOBS: tuple[ReportJob, ...] = (
     ReportJob("diversion_rate", _diversion, _diversion_checks,
-              {"diversion_rate": Sink("csv", ("fy", "borough"))}, _diversion_violations),
-    ReportJob(
-        "bicycle_lane_miles",
-        lambda t: {"bicycle_lane_miles": indicators.bicycle_lane_miles(t.mmr_indicators, t.dataset_metadata)},
-        lambda o: indicators.bicycle_lane_miles_checks(o["bicycle_lane_miles"]),
-        {"bicycle_lane_miles": Sink("csv", ("fiscalyear", "indicator"))},
-        lambda o: o["bicycle_lane_miles"].where(~quality.within("miles", 0, 300)),
-    ),
-    ReportJob(
-        "bike_parking_spaces",
-        lambda t: {"bike_parking_spaces": indicators.bike_parking_spaces(t.mmr_indicators, t.dataset_metadata)},
-        lambda o: indicators.bike_parking_spaces_checks(o["bike_parking_spaces"]),
-        {"bike_parking_spaces": Sink("csv", ("fiscalyear",))},
-    ),
-    ReportJob(
-        "ev_fleet_count",
-        lambda t: {"ev_fleet_count": indicators.ev_fleet_count(t.mmr_indicators, t.dataset_metadata)},
-        lambda o: indicators.ev_fleet_count_checks(o["ev_fleet_count"]),
-        {"ev_fleet_count": Sink("csv", ("fiscalyear",))},
-    ),
-    ReportJob(
-        "electric_vehicles_registered",
-        lambda t: {"electric_vehicles_registered":
-                   vehicles.electric_vehicles_registered(t.vehicle_registrations)},
-        lambda o: vehicles.electric_vehicles_registered_checks(o["electric_vehicles_registered"]),
-        {"electric_vehicles_registered": Sink("csv", ("fuel_group",))},
-        lambda o: o["electric_vehicles_registered"].where(
-            ~quality.within("vehicle_count", 0, 5_000_000)),
-    ),
-    ReportJob(
-        "energy_star_scores",
-        _energy_star,
-        lambda o: buildings.grade_share_checks(o["energy_star_scores__count_and_proportion_by_grade"]),
-        {
-            "energy_star_scores__deduplicated_buildings_scores": Sink("geojson"),
-            "energy_star_scores__count_and_proportion_by_grade": Sink("csv", ("Energy_Rating",)),
-        },
-        derive=_grade_shares,
-    ),
-    ReportJob(
-        "ghg_emissions", _ghg, _ghg_checks,
-        {
-            "ghg_emissions__total_by_sector": Sink("csv", ("year", "sector")),
-            "ghg_emissions__buildings_by_sector_by_fuel": Sink("csv", ("category_label", "source_group")),
-            "ghg_emissions__buildings_change": Sink("csv", ("category_label", "source_label")),
-            "ghg_emissions__transportation_change": Sink("csv", ("category_label",)),
-        },
-    ),
-    ReportJob(
-        "installed_solar", _solar,
-        lambda o: solar.solar_checks(o["solar_installed_mw_by_year"], o["solar_installed_remaining"]),
-        {
-            "solar_installed_mw_by_year": Sink("csv", ("year",)),
-            "solar_installed_remaining": Sink("csv"),
-            "solar_annual_to_meet_goal": Sink("csv"),
-        },
-    ),
-    ReportJob(
-        "organics_collection",
-        lambda t: {"organics_collection": organics.organics_collection(t.organics_participation)},
-        lambda o: organics.organics_checks(o["organics_collection"]),
-        {"organics_collection": Sink("csv", ("fiscal_year", "measure"))},
-        lambda o: o["organics_collection"].where(~quality.within("count", low=0)),
-    ),
+              {"diversion_rate": Sink("csv", ("fy", "borough"))},
+              violations=_diversion_violations),
+    ReportJob("bicycle_lane_miles", _lane_miles, _lane_miles_checks,
+              {"bicycle_lane_miles": Sink("csv", ("fiscalyear", "indicator"))},
+              violations=_lane_miles_violations),
+    ReportJob("bike_parking_spaces", _parking, _parking_checks,
+              {"bike_parking_spaces": Sink("csv", ("fiscalyear",))}),
+    ReportJob("ev_fleet_count", _fleet, _fleet_checks,
+              {"ev_fleet_count": Sink("csv", ("fiscalyear",))}),
+    ReportJob("electric_vehicles_registered", _registered, _registered_checks,
+              {"electric_vehicles_registered": Sink("csv", ("fuel_group",))},
+              violations=_registered_violations),
+    ReportJob("energy_star_scores", _energy_star, _grade_share_checks,
+              {
+                  "energy_star_scores__deduplicated_buildings_scores": Sink("geojson"),
+                  "energy_star_scores__count_and_proportion_by_grade":
+                      Sink("csv", ("Energy_Rating",)),
+              },
+              derive=_grade_shares),
+    ReportJob("ghg_emissions", _ghg, _ghg_checks,
+              {
+                  "ghg_emissions__total_by_sector": Sink("csv", ("year", "sector")),
+                  "ghg_emissions__buildings_by_sector_by_fuel":
+                      Sink("csv", ("category_label", "source_group")),
+                  "ghg_emissions__buildings_change": Sink("csv", ("category_label", "source_label")),
+                  "ghg_emissions__transportation_change": Sink("csv", ("category_label",)),
+              }),
+    ReportJob("installed_solar", _solar, _solar_checks,
+              {
+                  "solar_installed_mw_by_year": Sink("csv", ("year",)),
+                  "solar_installed_remaining": Sink("csv"),
+                  "solar_annual_to_meet_goal": Sink("csv"),
+              }),
+    ReportJob("organics_collection", _organics, _organics_checks,
+              {"organics_collection": Sink("csv", ("fiscal_year", "measure"))},
+              violations=_organics_violations),
 )
 
 # Published on demand, not in the scheduled run.
-CHARGER_POINTS_JOB = ReportJob(
-    "ev_fleet_station_network",
-    lambda t: {"ev_fleet_station_network": chargers.charger_points(t.charging_stations)},
-    lambda o: chargers.charger_points_checks(o["ev_fleet_station_network"]),
-    {"ev_fleet_station_network": Sink("geojson")},
-)
+CHARGER_POINTS_JOB = ReportJob("ev_fleet_station_network", _chargers, _charger_checks,
+                               {"ev_fleet_station_network": Sink("geojson")})
 
 AIR_QUALITY_JOB = "air_quality"
 SCHEDULED_JOBS = tuple(j.name for j in REPORT_JOBS) + (AIR_QUALITY_JOB,)
