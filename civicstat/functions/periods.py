@@ -56,6 +56,26 @@ def last_year_end(d: Column | str, end_month: int = 12) -> Column:
     return fiscal_year(d, end_month) - 1
 
 
+def last_year_end_date(d: Column | str, end_month: int = 12) -> Column:
+    """Date of the latest last day of ``end_month`` strictly before ``d`` (e.g. 2025-06-30)."""
+    year = last_year_end(d, end_month)
+    return F.last_day(F.make_date(year, F.lit(end_month), F.lit(1)))
+
+
+def last_period_end(d: Column | str, unit: str, end_month: int = 12) -> Column:
+    """Latest period end date strictly before ``d`` for ``unit`` year, quarter or month.
+
+    Years end in ``end_month`` (6 for fiscal years ending 30 June).
+    """
+    if unit == "year":
+        return last_year_end_date(d, end_month)
+    if unit == "quarter":
+        return last_quarter_end(d)
+    if unit == "month":
+        return last_month_end(d)
+    raise ValueError(f"unknown period unit {unit!r}")
+
+
 def last_fiscal_year(d: Column | str, end_month: int = 6) -> Column:
     """Last complete fiscal year before ``d``; fiscal years end in ``end_month``."""
     return last_year_end(d, end_month)

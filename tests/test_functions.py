@@ -131,3 +131,18 @@ def test_local_date_ignores_session_time_zone(spark):
 def test_union_all_keeps_every_row(spark):
     frames = [literal_frame(spark, [(i,)], "n int") for i in range(7)]
     assert sorted(r.n for r in union_all(frames).collect()) == list(range(7))
+
+
+@pytest.mark.parametrize(
+    "day,unit,end_month,want",
+    [
+        (dt.date(2025, 8, 1), "year", 6, dt.date(2025, 6, 30)),
+        (dt.date(2025, 6, 30), "year", 6, dt.date(2024, 6, 30)),
+        (dt.date(2025, 1, 1), "year", 12, dt.date(2024, 12, 31)),
+        (dt.date(2025, 2, 28), "year", 2, dt.date(2024, 2, 29)),
+        (dt.date(2025, 5, 20), "quarter", 12, dt.date(2025, 3, 31)),
+        (dt.date(2025, 5, 20), "month", 12, dt.date(2025, 4, 30)),
+    ],
+)
+def test_last_period_end(spark, day, unit, end_month, want):
+    assert _one(spark, periods.last_period_end(F.col("v"), unit, end_month), day, "v date") == want
