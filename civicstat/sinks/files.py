@@ -44,3 +44,22 @@ def write_geojson(df: DataFrame, path: str, geometry: str = "geometry") -> None:
     one task however large it grows.
     """
     geojson_features(df, geometry).write.mode("errorifexists").text(path)
+
+
+def write_csv_by_group(df: DataFrame, path: str, group: str, sort_by: Sequence[str] = ()) -> None:
+    """Write one CSV folder per value of ``group`` (``path/<group>=<value>/``) in a single job.
+
+    Rows are range-partitioned on the group and sort keys, so a group with
+    most of the rows is written by many tasks whose files, in part order,
+    are sorted; the group column itself lives in the folder name.
+    """
+    keys = [group, *sort_by]
+    out = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    (
+        out.write.mode("errorifexists")
+        .partitionBy(group)
+        .option("header", True)
+        .option("escape", '"')
+        .option("nullValue", "")
+        .csv(path)
+    )

@@ -67,3 +67,18 @@ def remove_tree(spark: SparkSession, path: str) -> None:
     """Remove a folder and everything in it; callers pass only folders they wrote themselves."""
     fs, p = _fs(spark, path)
     fs.delete(p, True)
+
+
+def list_dirs(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the sub-folders directly in ``folder``."""
+    fs, p = _fs(spark, folder)
+    if not fs.exists(p):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
+
+
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    """Write an empty ``_SUCCESS`` marker, as Spark does for a finished write."""
+    fs, _ = _fs(spark, folder)
+    jvm = spark.sparkContext._jvm
+    fs.create(jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS"), True).close()

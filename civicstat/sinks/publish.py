@@ -19,13 +19,22 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Callable
+from urllib.parse import unquote
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicstat.sinks.files import write_csv, write_geojson
-from civicstat.sinks.paths import move_path, path_exists, remove_empty_dir, remove_tree
+from civicstat.operators.frames import literal_frame
+from civicstat.sinks.files import write_csv, write_csv_by_group, write_geojson
+from civicstat.sinks.paths import (
+    list_dirs,
+    mark_complete,
+    move_path,
+    path_exists,
+    remove_empty_dir,
+    remove_tree,
+)
 
 log = logging.getLogger(__name__)
 
@@ -153,17 +162,29 @@ def publish_valid_groups(spark: SparkSession, table: DataFrame, group: str,
     """Check each group of ``table`` on its own and publish the passing groups.
 
     ``checks`` returns one row per group with columns ``group`` and
-    ``passed``; a failing group's earlier output is left untouched.
+    ``passed``. All passing groups are written by one partitioned CSV write
+    (the group value goes into the output name, not the file); each group's
+    folder is then moved to ``name_of(value)``. A failing group's earlier
+    output is left untouched.
     """
     ready = table.checkpoint(eager=True)
     results = checks(ready).collect()
+    passing = [r[group] for r in results if r["passed"]]
     run_id = uuid.uuid4().hex[:12]
     staged = {}
-    for r in results:
-        if r["passed"]:
-            name = name_of(r[group])
-            path = f"{out_dir}/_staging/{run_id}/{name}"
-            write_output(ready.where(ready[group] == r[group]), path, sink)
-            staged[name] = path
+    if passing:
+        root = f"{out_dir}/_staging/{run_id}/_groups"
+        ddl = f"{group} {ready.schema[group].dataType.simpleString()}"
+        keep = literal_frame(spark, [(v,) for v in passing], ddl)
+        rows = ready.join(F.broadcast(keep), group, "left_semi")
+        write_csv_by_group(rows, root, group, sink.sort_by)
+        for folder in list_dirs(spark, root):
+            value = unquote(folder.split("=", 1)[1])
+            mark_complete(spark, f"{root}/{folder}")
+            staged[name_of(value)] = f"{root}/{folder}"
     written = swap_in(spark, staged, out_dir, run_id)
+    if passing:
+        # The write's own leftovers (its root marker), all made by this call.
+        remove_tree(spark, f"{out_dir}/_staging/{run_id}/_groups")
+    remove_empty_dir(spark, f"{out_dir}/_staging/{run_id}")
     return PublishResult(all(r["passed"] for r in results), results, written)

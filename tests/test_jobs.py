@@ -41,6 +41,8 @@ def test_rerun_rewrites_outputs_whole(spark, data_root, scratch):
         assert parts and os.path.exists(f"{out}/{d}/_SUCCESS")
     staging = f"{out}/_staging"
     assert not os.path.exists(staging) or not os.listdir(staging)
+    pm = spark.read.option("header", True).csv(f"{out}/PM25_by_CD")
+    assert pm.columns == ["GeoID", "Year", "Value", "Unit", "MeasureName"] and pm.count() > 0
 
 
 def test_report_check_results_cover_every_job(spark, data_root):

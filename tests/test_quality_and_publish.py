@@ -90,8 +90,11 @@ def test_publish_valid_groups_keeps_failing_group_file(spark, scratch):
     second = spark.createDataFrame([("a", 3.0), ("b", 500.0)], "g string, v double")
     result = publish_valid_groups(spark, second, "g", checks, lambda g: f"{g}_file", Sink("csv"), out)
     assert result.published is False
-    assert _csv_rows(spark, f"{out}/a_file") == [("a", "3.0")]
-    assert _csv_rows(spark, f"{out}/b_file") == [("b", "2.0")]
+    # The group value names the output; the files hold the other columns.
+    assert _csv_rows(spark, f"{out}/a_file") == [("3.0",)]
+    assert _csv_rows(spark, f"{out}/b_file") == [("2.0",)]
+    assert os.path.exists(f"{out}/a_file/_SUCCESS")
+    assert not os.listdir(f"{out}/_staging")
 
 
 def test_several_checks_in_one_pass(spark):
