@@ -94,6 +94,26 @@ def air_quality_cd_history(measurements: DataFrame, periods: DataFrame,
     )
 
 
+def air_quality_district_change(measurements: DataFrame, periods: DataFrame) -> DataFrame:
+    """Per pollutant and community district: earliest and latest yearly value and the change.
+
+    A period's value is the mean of the district's non-NULL values in it
+    (repeated rows agree); periods without a value are skipped. All work is
+    hash aggregation on (pollutant, district) keys.
+    """
+    rows = pollutant_rows(measurements, periods).where(F.col("Value").isNotNull())
+    per_period = rows.groupBy("pollutant", "GeoID", "period_rank", "TimePeriod").agg(
+        F.avg("Value").alias("value")
+    )
+    ends = per_period.groupBy("pollutant", "GeoID").agg(
+        F.min_by("TimePeriod", "period_rank").alias("first_year"),
+        F.min_by("value", "period_rank").alias("first_value"),
+        F.max_by("TimePeriod", "period_rank").alias("latest_year"),
+        F.max_by("value", "period_rank").alias("latest_value"),
+    )
+    return ends.withColumn("change", (F.col("latest_value") - F.col("first_value")).cast("double"))
+
+
 def air_quality_latest_all_measures(measurements: DataFrame, periods: DataFrame,
                                     catalog: DataFrame) -> DataFrame:
     """Every row of the newest yearly period of each measure and geography type.
@@ -156,6 +176,11 @@ def air_quality_cd_history_query(spark: SparkSession, base_dir: str) -> DataFram
     return air_quality_cd_history(*_tables(spark, base_dir))
 
 
+def air_quality_district_change_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    measurements, periods, _ = _tables(spark, base_dir)
+    return air_quality_district_change(measurements, periods)
+
+
 def air_quality_latest_all_measures_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return air_quality_latest_all_measures(*_tables(spark, base_dir))
 
@@ -207,3 +232,17 @@ SELECT yrow.MeasureID, yrow.GeoType, GeoID, yrow.TimePeriod AS Year, Value,
 FROM yrow
 JOIN latest USING (MeasureID, GeoType, TimePeriod)
 JOIN measures m ON yrow.MeasureID = m.MeasureID"""
+
+AIR_QUALITY_DISTRICT_CHANGE_SQL = f"""WITH {_POLLUTANTS_SQL},
+per_period AS (
+    SELECT pollutant, GeoID, TimePeriod, avg(Value) AS value
+    FROM prow WHERE Value IS NOT NULL
+    GROUP BY ALL
+),
+ends AS (
+    SELECT pollutant, GeoID,
+           min(TimePeriod) AS first_year, arg_min(value, TimePeriod) AS first_value,
+           max(TimePeriod) AS latest_year, arg_max(value, TimePeriod) AS latest_value
+    FROM per_period GROUP BY ALL
+)
+SELECT *, latest_value - first_value AS change FROM ends"""
