@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from civicstat.operators.frames import union_all
+
 # Largest row count broadcast after a size check; dimension tables of the
 # reports hold tens to hundreds of rows.
 BROADCAST_MAX_ROWS = 200_000
@@ -24,3 +28,14 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
         df = df.checkpoint(eager=True)
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def bounded_broadcasts(frames: Sequence[DataFrame],
+                       max_rows: int = BROADCAST_MAX_ROWS) -> list[DataFrame]:
+    """:func:`bounded_broadcast` for several small tables, checked together in one job."""
+    capped = [
+        df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n")).select(F.lit(i).alias("i"), "n")
+        for i, df in enumerate(frames)
+    ]
+    sizes = {r["i"]: r["n"] for r in union_all(capped).collect()}
+    return [F.broadcast(df) if sizes[i] <= max_rows else df for i, df in enumerate(frames)]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from civicstat.operators import quality
 from civicstat.operators.frames import literal_frame
-from civicstat.operators.joins import bounded_broadcast
+from civicstat.operators.joins import bounded_broadcast, bounded_broadcasts
 from civicstat.sources.tables import SourceTables
 
 # Published pollutants: name, indicator id, measure id.
@@ -56,30 +56,40 @@ def pollutant_name() -> Column:
     return expr
 
 
-def pollutant_rows(measurements: DataFrame, periods: DataFrame) -> DataFrame:
+def catalog_measures(catalog: DataFrame) -> DataFrame:
+    return flatten_measure_catalog(catalog).select(
+        "MeasureID", F.col("DisplayType").alias("Unit"), "MeasureName"
+    )
+
+
+def dimensions(periods: DataFrame, catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Yearly periods and catalog measures, each marked for broadcast after one size check."""
+    yearly, measures = bounded_broadcasts([yearly_periods(periods), catalog_measures(catalog)])
+    return yearly, measures
+
+
+def pollutant_rows(measurements: DataFrame, yearly: DataFrame) -> DataFrame:
     """Community-district rows of the five pollutants in yearly periods, with the label."""
     rows = measurements.where(
         (F.col("GeoType") == COMMUNITY_DISTRICT)
         & F.col("MeasureID").isin(*[m for _, _, m in POLLUTANTS])
     ).withColumn("pollutant", pollutant_name()).where(F.col("pollutant").isNotNull())
-    return rows.join(bounded_broadcast(yearly_periods(periods)), "TimePeriodID")
+    return rows.join(yearly, "TimePeriodID")
 
 
-def with_catalog(rows: DataFrame, catalog: DataFrame) -> DataFrame:
+def with_catalog(rows: DataFrame, measures: DataFrame) -> DataFrame:
     """Attach unit and name of every catalog measure with the row's MeasureID."""
-    measures = flatten_measure_catalog(catalog).select(
-        "MeasureID", F.col("DisplayType").alias("Unit"), "MeasureName"
-    )
-    return rows.join(bounded_broadcast(measures), "MeasureID")
+    return rows.join(measures, "MeasureID")
 
 
 def air_quality_latest(measurements: DataFrame, periods: DataFrame, catalog: DataFrame) -> DataFrame:
     """Every community-district row of each pollutant's newest yearly period."""
-    rows = pollutant_rows(measurements, periods)
+    yearly, measures = dimensions(periods, catalog)
+    rows = pollutant_rows(measurements, yearly)
     # One row per pollutant: bounded by the five published pollutants.
     latest = rows.groupBy("pollutant").agg(F.max("period_rank").alias("period_rank"))
     newest = rows.join(F.broadcast(latest), ["pollutant", "period_rank"])
-    out = with_catalog(newest, catalog)
+    out = with_catalog(newest, measures)
     return out.select(
         "pollutant", "GeoID", F.col("TimePeriod").alias("Year"), "Value", "Unit", "MeasureName"
     )
@@ -88,7 +98,8 @@ def air_quality_latest(measurements: DataFrame, periods: DataFrame, catalog: Dat
 def air_quality_cd_history(measurements: DataFrame, periods: DataFrame,
                            catalog: DataFrame) -> DataFrame:
     """Every yearly community-district value of the five pollutants."""
-    out = with_catalog(pollutant_rows(measurements, periods), catalog)
+    yearly, measures = dimensions(periods, catalog)
+    out = with_catalog(pollutant_rows(measurements, yearly), measures)
     return out.select(
         "pollutant", "GeoID", F.col("TimePeriod").alias("Year"), "Value", "Unit", "MeasureName"
     )
@@ -101,7 +112,8 @@ def air_quality_district_change(measurements: DataFrame, periods: DataFrame) ->
     (repeated rows agree); periods without a value are skipped. All work is
     hash aggregation on (pollutant, district) keys.
     """
-    rows = pollutant_rows(measurements, periods).where(F.col("Value").isNotNull())
+    yearly = bounded_broadcast(yearly_periods(periods))
+    rows = pollutant_rows(measurements, yearly).where(F.col("Value").isNotNull())
     per_period = rows.groupBy("pollutant", "GeoID", "period_rank", "TimePeriod").agg(
         F.avg("Value").alias("value")
     )
@@ -123,11 +135,12 @@ def air_quality_latest_all_measures(measurements: DataFrame, periods: DataFrame,
     so that the large fact side (grid cells grow with coverage) is never
     shuffled, and no window has to hold a whole geography type in one task.
     """
-    rows = measurements.join(bounded_broadcast(yearly_periods(periods)), "TimePeriodID")
+    yearly, measures = dimensions(periods, catalog)
+    rows = measurements.join(yearly, "TimePeriodID")
     latest = rows.groupBy("MeasureID", "GeoType").agg(F.max("period_rank").alias("period_rank"))
     newest = rows.join(bounded_broadcast(latest, materialize=True),
                        ["MeasureID", "GeoType", "period_rank"])
-    out = with_catalog(newest, catalog)
+    out = with_catalog(newest, measures)
     return out.select(
         F.col("MeasureID").cast("int"), "GeoType", "GeoID", F.col("TimePeriod").alias("Year"),
         "Value", "Unit", "MeasureName",
