@@ -84,6 +84,7 @@ def _tonnage_rows(spark, rows):
 
 
 def _t(month, borough, refuse, paper):
+    # A made-up monthly tonnage row for the stream tests.
     return (month, borough, "1", "1", 101, refuse, paper, None, None, None, None, None, None)
 
 
