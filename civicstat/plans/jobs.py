@@ -33,7 +33,7 @@ from civicstat.plans import (
     waste,
 )
 from civicstat.sinks.publish import Sink, publish_if_valid, publish_valid_groups
-from civicstat.sources.tables import SourceTables
+from civicstat.sources.tables import SourceTables, tables_of
 
 log = logging.getLogger(__name__)
 
@@ -228,17 +228,18 @@ def _air_table(t: SourceTables) -> DataFrame:
     return air_quality.air_quality_latest(t.air_measurements, t.air_time_periods, t.air_measure_catalog)
 
 
-def run_report_job(spark: SparkSession, job: ReportJob, base_dir: str, out_dir: str) -> str:
-    t = SourceTables(spark, base_dir)
+def run_report_job(spark: SparkSession, job: ReportJob, base_dir: str | SourceTables,
+                   out_dir: str) -> str:
+    t = tables_of(spark, base_dir)
     outputs = job.build(t)
     result = publish_if_valid(spark, outputs, job.sinks, job.checks, out_dir, job.violations,
                               job.derive)
     return PUBLISHED if result.published else REJECTED
 
 
-def run_air_quality_job(spark: SparkSession, base_dir: str, out_dir: str) -> str:
+def run_air_quality_job(spark: SparkSession, base_dir: str | SourceTables, out_dir: str) -> str:
     """Publish each pollutant whose values pass; reject the job if any pollutant fails."""
-    table = _air_table(SourceTables(spark, base_dir))
+    table = _air_table(tables_of(spark, base_dir))
     result = publish_valid_groups(
         spark, table, "pollutant", air_quality.air_quality_checks,
         lambda p: f"{p}_by_CD", Sink("csv", ("GeoID",)), out_dir,
@@ -246,12 +247,13 @@ def run_air_quality_job(spark: SparkSession, base_dir: str, out_dir: str) -> str
     return PUBLISHED if result.published else REJECTED
 
 
-def publish_charger_points(spark: SparkSession, base_dir: str, out_dir: str) -> str:
+def publish_charger_points(spark: SparkSession, base_dir: str | SourceTables, out_dir: str) -> str:
     """Publish the charging-station point layer if it has at least one station."""
     return run_report_job(spark, CHARGER_POINTS_JOB, base_dir, out_dir)
 
 
-def _run_one(spark: SparkSession, name: str, base_dir: str, out_dir: str) -> tuple[str, str]:
+def _run_one(spark: SparkSession, name: str, base_dir: str | SourceTables,
+             out_dir: str) -> tuple[str, str]:
     try:
         if name == AIR_QUALITY_JOB:
             return name, run_air_quality_job(spark, base_dir, out_dir)
@@ -262,10 +264,13 @@ def _run_one(spark: SparkSession, name: str, base_dir: str, out_dir: str) -> tup
         return name, ERROR
 
 
-def run_all_reports(spark: SparkSession, base_dir: str, out_dir: str,
+def run_all_reports(spark: SparkSession, base_dir: str | SourceTables, out_dir: str,
                     jobs: tuple[str, ...] = SCHEDULED_JOBS, parallelism: int = 4) -> DataFrame:
     """Run every scheduled job independently and return ``(job, status)`` rows.
 
+    ``base_dir`` is a folder of landed tables or a table accessor such as
+    :class:`~civicstat.sources.tables.CatalogTables`.
+
     Jobs are submitted from a few threads so that small jobs share the
     cluster instead of queueing behind each other.
     """
@@ -278,9 +283,9 @@ def _with_derived(job: ReportJob, outputs: dict[str, DataFrame]) -> dict[str, Da
     return outputs if job.derive is None else {**outputs, **job.derive(outputs)}
 
 
-def report_check_results(spark: SparkSession, base_dir: str) -> DataFrame:
+def report_check_results(spark: SparkSession, base_dir: str | SourceTables) -> DataFrame:
     """Every check of every report job (the charger layer included), computed without writing."""
-    t = SourceTables(spark, base_dir)
+    t = tables_of(spark, base_dir)
     parts = [quality.combine([job.checks(_with_derived(job, job.build(t)))], job.name)
              for job in (*REPORT_JOBS, CHARGER_POINTS_JOB)]
     air = air_quality.air_quality_checks(_air_table(t)).select(

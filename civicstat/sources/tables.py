@@ -76,6 +76,30 @@ class SourceTables:
         return self.read(name)
 
 
+class CatalogTables(SourceTables):
+    """The same accessor over tables registered in the session catalog.
+
+    ``CatalogTables(spark, "climate").tonnage_monthly`` reads
+    ``climate.tonnage_monthly``; without a database, names resolve as
+    ``spark.table`` resolves them (temporary views first).
+    """
+
+    def __init__(self, spark: SparkSession, database: str | None = None):
+        super().__init__(spark, "")
+        self.database = database
+
+    def read(self, name: str) -> DataFrame:
+        if name not in self._opened:
+            full = f"{self.database}.{name}" if self.database else name
+            self._opened[name] = self.spark.table(full)
+        return self._opened[name]
+
+
+def tables_of(spark: SparkSession, source: str | SourceTables) -> SourceTables:
+    """An accessor for ``source``: a folder of landed tables, or an accessor already."""
+    return source if isinstance(source, SourceTables) else SourceTables(spark, source)
+
+
 def as_of_date(metadata: DataFrame, dataset: str) -> Column:
     """Local (New York) as-of date of one dataset, as a scalar subquery.
 
