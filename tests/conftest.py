@@ -1,9 +1,13 @@
 import os
+import sys
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
+# Let the package import however pytest is started.
+sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+
 
 def _data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
