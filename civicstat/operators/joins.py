@@ -20,12 +20,16 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
 
     Beyond the bound the DataFrame is returned unmarked and the planner
     shuffles both sides (sort-merge join, with AQE re-planning at run time).
-    With ``materialize`` the DataFrame is first written as a reliable
-    checkpoint, so a derived table is computed once for the check and the
-    join, and survives the loss of an executor.
+    With ``materialize`` a derived table is computed once for the check and
+    the join: written as a reliable checkpoint when the session names a
+    checkpoint folder (it then survives the loss of an executor), else
+    cached.
     """
     if materialize:
-        df = df.checkpoint(eager=True)
+        if df.sparkSession.sparkContext.getCheckpointDir():
+            df = df.checkpoint(eager=True)
+        else:
+            df = df.cache()
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 
