@@ -25,7 +25,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicstat.operators.frames import literal_frame
 from civicstat.sinks.files import write_csv, write_csv_by_group, write_geojson
 from civicstat.sinks.paths import (
     list_dirs,
@@ -162,29 +161,32 @@ def publish_valid_groups(spark: SparkSession, table: DataFrame, group: str,
     """Check each group of ``table`` on its own and publish the passing groups.
 
     ``checks`` returns one row per group with columns ``group`` and
-    ``passed``. All passing groups are written by one partitioned CSV write
-    (the group value goes into the output name, not the file); each group's
-    folder is then moved to ``name_of(value)``. A failing group's earlier
-    output is left untouched.
+    ``passed``. The verdicts stay in Spark: passing groups are kept with a
+    semi-join and written by one partitioned CSV write (the group value goes
+    into the output name, not the file); each group's folder is then moved
+    to ``name_of(value)``. A failing group's earlier output is left
+    untouched. Only a sample of failing verdicts reaches the driver.
     """
     ready = table.checkpoint(eager=True)
-    results = checks(ready).collect()
-    passing = [r[group] for r in results if r["passed"]]
+    verdicts = checks(ready).checkpoint(eager=True)
+    failed = verdicts.where(~F.col("passed"))
+    failing = failed.orderBy(F.col(group).asc_nulls_last()).limit(FAILED_ROWS_SHOWN).collect()
+    any_failed = len(failing) > 0
     run_id = uuid.uuid4().hex[:12]
+    root = f"{out_dir}/_staging/{run_id}/_groups"
+    passing = verdicts.where(F.col("passed")).select(group)
+    rows = ready.join(passing, group, "left_semi")
+    write_csv_by_group(rows, root, group, sink.sort_by)
     staged = {}
-    if passing:
-        root = f"{out_dir}/_staging/{run_id}/_groups"
-        ddl = f"{group} {ready.schema[group].dataType.simpleString()}"
-        keep = literal_frame(spark, [(v,) for v in passing], ddl)
-        rows = ready.join(F.broadcast(keep), group, "left_semi")
-        write_csv_by_group(rows, root, group, sink.sort_by)
-        for folder in list_dirs(spark, root):
-            value = unquote(folder.split("=", 1)[1])
-            mark_complete(spark, f"{root}/{folder}")
-            staged[name_of(value)] = f"{root}/{folder}"
+    for folder in list_dirs(spark, root):
+        value = unquote(folder.split("=", 1)[1])
+        mark_complete(spark, f"{root}/{folder}")
+        staged[name_of(value)] = f"{root}/{folder}"
     written = swap_in(spark, staged, out_dir, run_id)
-    if passing:
-        # The write's own leftovers (its root marker), all made by this call.
-        remove_tree(spark, f"{out_dir}/_staging/{run_id}/_groups")
+    # The write's own leftovers (its root marker), all made by this call.
+    remove_tree(spark, root)
     remove_empty_dir(spark, f"{out_dir}/_staging/{run_id}")
-    return PublishResult(all(r["passed"] for r in results), results, written)
+    if any_failed:
+        log.error("groups failed their checks and were not published: %s",
+                  [r.asDict() for r in failing])
+    return PublishResult(not any_failed, failing, written)
