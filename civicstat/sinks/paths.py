@@ -82,3 +82,12 @@ def mark_complete(spark: SparkSession, folder: str) -> None:
     fs, _ = _fs(spark, folder)
     jvm = spark.sparkContext._jvm
     fs.create(jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS"), True).close()
+
+
+# Characters Hadoop path globbing treats as patterns.
+_GLOB_CHARS = "\\[]{}*?"
+
+
+def literal_path(path: str) -> str:
+    """``path`` with glob characters escaped, so a reader takes it as one file name."""
+    return "".join("\\" + c if c in _GLOB_CHARS else c for c in path)

@@ -26,7 +26,7 @@ from civicstat.plans.vehicles import fuel_group_rows
 from civicstat.operators import quality
 from civicstat.operators.frames import literal_frame
 from civicstat.operators.measures import share_of_total
-from civicstat.sinks.paths import path_exists, scan_path, zero_length_files
+from civicstat.sinks.paths import literal_path, path_exists, scan_path, zero_length_files
 from civicstat.sinks.publish import Sink, publish_if_valid, replace_snapshot
 from civicstat.sources.tables import last_complete_fiscal_year
 
@@ -224,7 +224,7 @@ def start_extract_row_audit_stream(spark: SparkSession, landing_dir: str, schema
             listed = literal_frame(spark, [(p, scan_path(spark, p)) for p in paths],
                                    "path string, scanned_path string")
             counts = (
-                spark.read.schema(schema).json(paths)
+                spark.read.schema(schema).json([literal_path(p) for p in paths])
                 .groupBy(F.col("_metadata.file_path").alias("scanned_path"))
                 .agg(F.count(F.lit(1)).alias("n_rows"))
             )

@@ -134,7 +134,8 @@ def test_vehicle_stream_counts_each_vin_once(spark, scratch):
 def test_extract_row_audit_stream_lists_empty_files(spark, scratch):
     landing, ckpt, out = (os.path.join(scratch, p) for p in ("land", "ckpt", "out"))
     os.makedirs(landing)
-    lines = {"a.json": 3, "b.json": 1000, "c.json": 0, "with space.json": 2, "pct%41.json": 1}
+    lines = {"a.json": 3, "b.json": 1000, "c.json": 0, "with space.json": 2, "pct%41.json": 1,
+             "glob[1].json": 4}
     for name, n in lines.items():
         with open(os.path.join(landing, name), "w") as f:
             f.writelines('{"vin": "X%d"}\n' % i for i in range(n))
@@ -148,7 +149,7 @@ def test_extract_row_audit_stream_lists_empty_files(spark, scratch):
            for r in streams.extract_row_audit_result(spark, out).collect()}
     assert got == {"a.json": (3, "ok"), "b.json": (1000, "possibly_truncated"),
                    "c.json": (0, "empty"), "d.json": (1, "ok"), "with space.json": (2, "ok"),
-                   "pct%41.json": (1, "ok")}
+                   "pct%41.json": (1, "ok"), "glob[1].json": (4, "ok")}
 
 
 
