@@ -193,16 +193,16 @@ def _base_name(path_col: str) -> F.Column:
     return F.element_at(F.split(F.col(path_col), "/"), -1)
 
 
-def start_extract_row_audit_stream(spark: SparkSession, landing_dir: str, schema: T.StructType,
+def start_extract_row_audit_stream(spark: SparkSession, landing_dir: str,
                                    checkpoint_dir: str, out_dir: str,
                                    glob: str = "*.json", max_files_per_trigger: int = 1000,
                                    processing_time: str | None = None) -> StreamingQuery:
-    """Count rows per arriving JSON extract file, listing empty files too.
+    """Count rows per arriving JSON Lines extract file, listing empty files too.
 
     The stream lists files (path only; the listing never reads contents).
-    Each micro-batch reads just its new files, counts rows per file and
-    left-joins the counts to the listing, so a file whose lines hold no rows
-    gets 0. Results are written per batch id, so a replayed batch rewrites
+    Each micro-batch reads just its new files as text and counts their
+    non-blank lines, one row object per line, without parsing the JSON; the
+    counts are left-joined to the listing, so a file with no rows gets 0. Results are written per batch id, so a replayed batch rewrites
     its own rows (an earlier copy moves under ``_history``) and a restart
     counts no file twice. File scans skip zero-length files altogether, so
     each batch also refreshes a snapshot of the zero-length files in the
@@ -224,7 +224,8 @@ def start_extract_row_audit_stream(spark: SparkSession, landing_dir: str, schema
             listed = literal_frame(spark, [(p, scan_path(spark, p)) for p in paths],
                                    "path string, scanned_path string")
             counts = (
-                spark.read.schema(schema).json([literal_path(p) for p in paths])
+                spark.read.text([literal_path(p) for p in paths])
+                .where(F.trim(F.col("value")) != "")
                 .groupBy(F.col("_metadata.file_path").alias("scanned_path"))
                 .agg(F.count(F.lit(1)).alias("n_rows"))
             )

@@ -139,12 +139,11 @@ def test_extract_row_audit_stream_lists_empty_files(spark, scratch):
     for name, n in lines.items():
         with open(os.path.join(landing, name), "w") as f:
             f.writelines('{"vin": "X%d"}\n' % i for i in range(n))
-    schema = json_extracts.text_schema(["vin"])
-    streams.start_extract_row_audit_stream(spark, landing, schema, ckpt, out,
+    streams.start_extract_row_audit_stream(spark, landing, ckpt, out,
                                            max_files_per_trigger=1).awaitTermination()
     with open(os.path.join(landing, "d.json"), "w") as f:
         f.write('{"vin": "Y"}\n')
-    streams.start_extract_row_audit_stream(spark, landing, schema, ckpt, out).awaitTermination()
+    streams.start_extract_row_audit_stream(spark, landing, ckpt, out).awaitTermination()
     got = {r.file_name: (r.n_rows, r.status)
            for r in streams.extract_row_audit_result(spark, out).collect()}
     assert got == {"a.json": (3, "ok"), "b.json": (1000, "possibly_truncated"),
@@ -157,8 +156,7 @@ def test_extract_row_audit_with_only_empty_files(spark, scratch):
     landing, ckpt, out = (os.path.join(scratch, p) for p in ("land", "ckpt", "out"))
     os.makedirs(landing)
     open(os.path.join(landing, "nothing.json"), "w").close()
-    schema = json_extracts.text_schema(["vin"])
-    streams.start_extract_row_audit_stream(spark, landing, schema, ckpt, out).awaitTermination()
+    streams.start_extract_row_audit_stream(spark, landing, ckpt, out).awaitTermination()
     got = [tuple(r) for r in streams.extract_row_audit_result(spark, out).collect()]
     assert got == [("nothing.json", 0, "empty")]
 
@@ -177,3 +175,15 @@ def test_stream_snapshots_do_not_pile_up(spark, scratch):
     got = streams.diversion_rate_stream_result(spark, out, meta).collect()
     assert [(r.fy, r.borough, r.diversion_rate) for r in got] == [(2025, "Bronx", 0.4)]
     assert not os.path.exists(os.path.join(out, "_history", streams.DIVERSION_SUMS))
+
+
+def test_extract_row_audit_counts_like_the_json_reader(spark, scratch):
+    landing, ckpt, out = (os.path.join(scratch, p) for p in ("land", "ckpt", "out"))
+    os.makedirs(landing)
+    # Made-up lines: a blank line, a malformed object and whitespace around objects.
+    with open(os.path.join(landing, "mixed.json"), "w") as f:
+        f.write('{"vin": "A"}\n\n  {"vin": "B"}  \n{"vin": \n   \n{"vin": "C"}')
+    streams.start_extract_row_audit_stream(spark, landing, ckpt, out).awaitTermination()
+    got = streams.extract_row_audit_result(spark, out).first()
+    want = spark.read.schema("vin string").json(landing).count()
+    assert (got.file_name, got.n_rows) == ("mixed.json", want) and want == 4
