@@ -3,7 +3,7 @@
 import datetime as dt
 
 from civicstat.operators.reshape import year_columns
-from civicstat.plans import air_quality, indicators, solar, vehicles
+from civicstat.plans import air_quality, buildings, indicators, solar, vehicles
 
 
 def _meta(spark, dataset, when):
@@ -102,3 +102,25 @@ def test_pollutant_without_a_yearly_period_fails_alone(spark):
     verdicts = {r.check: r.passed for r in air_quality.air_quality_checks(latest).collect()}
     assert verdicts["PM25_values_within_0_100"] is True
     assert verdicts["O3_values_within_0_100"] is False
+
+
+def test_text_order_differences(spark):
+    # Made-up submissions for the newest year: '99' beats '100' as text; '9' beats '85' as text;
+    # equal results under both orders are not reported.
+    rows = spark.createDataFrame(
+        [
+            (1, 2024, "100"), (1, 2024, "99"),
+            (2, 2024, "85"), (2, 2024, "9"),
+            (3, 2024, "70"), (3, 2024, "65"),
+            (4, 2024, "Exempt"), (4, 2024, "40"),
+            (5, 2023, "100"), (5, 2023, "99"),
+        ],
+        "property_id long, report_year int, energy_star_score string",
+    )
+    got = {r.property_id: tuple(r)[1:]
+           for r in buildings.building_score_order_differences(rows).collect()}
+    assert got == {
+        1: ("100", "99", "A", "A"),
+        2: ("85", "9", "A", "D"),
+        4: ("40", "Exempt", "D", "na"),
+    }
