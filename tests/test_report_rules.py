@@ -3,7 +3,7 @@
 import datetime as dt
 
 from civicstat.operators.reshape import year_columns
-from civicstat.plans import air_quality, buildings, indicators, solar, vehicles
+from civicstat.plans import air_quality, buildings, chargers, indicators, solar, vehicles
 
 
 def _meta(spark, dataset, when):
@@ -124,3 +124,21 @@ def test_text_order_differences(spark):
         2: ("85", "9", "A", "D"),
         4: ("40", "Exempt", "D", "na"),
     }
+
+
+def test_charger_counts_rules(spark):
+    # Made-up stations: an exact repeat, the same borough in two letter cases, a station listed
+    # twice with different plug counts, and a NULL plug count.
+    rows = spark.createDataFrame(
+        [
+            (1, "Brooklyn", "Level 2", 2), (1, "Brooklyn", "Level 2", 2),
+            (2, "BROOKLYN", "Level 2", 4), (3, "brooklyn", "Level 2", None),
+            (4, "Queens", "Fast", 1), (4, "Queens", "Fast", 3),
+            (5, None, None, None),
+        ],
+        "station_id long, borough string, type_of_charger string, number_of_plugs int",
+    ).selectExpr("*", "'DCAS' AS agency", "'Main St' AS street", "'Lot' AS station_name",
+                 "'101' AS community_district", "40.7 AS latitude", "-73.9 AS longitude")
+    got = {(r.borough, r.type_of_charger): (r.stations, r.plugs)
+           for r in chargers.charger_counts_by_borough(rows).collect()}
+    assert got == {("BROOKLYN", "Level 2"): (3, 6), ("QUEENS", "Fast"): (1, 4), (None, None): (1, None)}
