@@ -187,3 +187,10 @@ def test_extract_row_audit_counts_like_the_json_reader(spark, scratch):
     got = streams.extract_row_audit_result(spark, out).first()
     want = spark.read.schema("vin string").json(landing).count()
     assert (got.file_name, got.n_rows) == ("mixed.json", want) and want == 4
+
+
+def test_fixed_timestamps_are_instants(spark):
+    df = spark.createDataFrame([("2025-07-31T23:30:00-0400",), ("not a time",)], "t string")
+    got = df.select(json_extracts.convert("t", "fixed_timestamp")).collect()
+    seconds = [None if r.t is None else r.t.timestamp() for r in got]
+    assert seconds == [dt.datetime(2025, 8, 1, 3, 30, tzinfo=dt.timezone.utc).timestamp(), None]
