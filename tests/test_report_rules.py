@@ -142,3 +142,22 @@ def test_charger_counts_rules(spark):
     got = {(r.borough, r.type_of_charger): (r.stations, r.plugs)
            for r in chargers.charger_counts_by_borough(rows).collect()}
     assert got == {("BROOKLYN", "Level 2"): (3, 6), ("QUEENS", "Fast"): (1, 4), (None, None): (1, None)}
+
+
+def test_first_electric_registrations(spark):
+    meta = _meta(spark, "vehicle_registrations", "2025-08-01T04:10:00")
+    # Made-up registrations: a renewal, a date after the extract, a gas row, a county outside the city.
+    rows = spark.createDataFrame(
+        [
+            ("E1", "VEH", "KINGS", "ELECTRIC", dt.datetime(2024, 3, 5)),
+            ("E1", "VEH", "KINGS", "ELECTRIC", dt.datetime(2025, 3, 5)),
+            ("E2", "VEH", "QUEENS", "ELECTRIC", dt.datetime(2024, 3, 20)),
+            ("E3", "VEH", "BRONX", "ELECTRIC", dt.datetime(2025, 9, 1)),
+            ("E4", "VEH", "BRONX", "GAS", dt.datetime(2024, 3, 1)),
+            ("E5", "VEH", "ALBANY", "ELECTRIC", dt.datetime(2024, 3, 1)),
+        ],
+        "vin string, record_type string, county string, fuel_type string, reg_valid_date timestamp_ntz",
+    )
+    got = {(r.month_start, r.new_electric_vehicles)
+           for r in vehicles.ev_first_registrations_by_month(rows, meta).collect()}
+    assert got == {(dt.date(2024, 3, 1), 2)}
