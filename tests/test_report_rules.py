@@ -161,3 +161,22 @@ def test_first_electric_registrations(spark):
     got = {(r.month_start, r.new_electric_vehicles)
            for r in vehicles.ev_first_registrations_by_month(rows, meta).collect()}
     assert got == {(dt.date(2024, 3, 1), 2)}
+
+
+def test_emissions_intensity_uses_the_latest_submission(spark):
+    # Made-up submissions: property 1 resubmitted later with lower emissions; property 2 has no
+    # numeric emissions; property 3 has no floor area; property 4 is from an older year.
+    rows = spark.createDataFrame(
+        [
+            (1, 2024, "Office", 100000.0, "900", dt.datetime(2025, 1, 1)),
+            (1, 2024, "Office", 100000.0, "500", dt.datetime(2025, 6, 1)),
+            (2, 2024, "Office", 50000.0, "Not Available", dt.datetime(2025, 2, 1)),
+            (3, 2024, "Office", 0.0, "100", dt.datetime(2025, 2, 1)),
+            (4, 2023, "Office", 10.0, "999", dt.datetime(2024, 2, 1)),
+        ],
+        "property_id long, report_year int, largest_property_use_type string, property_gfa double, "
+        "total_ghg_emissions string, generation_date timestamp_ntz",
+    )
+    r = buildings.building_ghg_intensity_by_use_type(rows).first()
+    assert (r.Largest_Property_Use_Type, r.n_properties, r.n_reporting) == ("Office", 3, 1)
+    assert (r.total_ghg_tco2e, r.total_gfa_sqft, r.kg_co2e_per_sqft) == (500.0, 100000.0, 5.0)
