@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -59,3 +61,39 @@ def with_text_results(df: DataFrame, text_col: str,
                 yield pa.RecordBatch.from_arrays([*part.columns, *compute(texts)], names=names)
 
     return kept.mapInArrow(run, schema)
+
+
+# Words whose hashes a worker remembers before it starts afresh; bounds its
+# memory, results do not depend on it.
+REMEMBERED_WORDS = 500_000
+
+
+class _WordHashes(dict):
+    def __missing__(self, word: str) -> int:
+        self[word] = found = xxhash.xxh64_intdigest(word.encode("utf-8", "surrogatepass"))
+        return found
+
+
+_hashes = _WordHashes()
+
+
+def word_codes(words: list[str]) -> np.ndarray:
+    """A 64-bit number for each word, the same in every worker."""
+    if len(_hashes) > REMEMBERED_WORDS:
+        _hashes.clear()
+    return np.fromiter(map(_hashes.__getitem__, words), np.uint64, len(words))
+
+
+def mixed(x: np.ndarray) -> np.ndarray:
+    """Spread 64-bit numbers evenly, one to one."""
+    x = (x ^ (x >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15)
+    return x ^ (x >> np.uint64(29))
+
+
+def word_grams(codes: np.ndarray, size: int) -> np.ndarray:
+    """A number for each run of ``size`` words; fewer words make one shorter run."""
+    size = min(size, len(codes))
+    grams = np.zeros(len(codes) - size + 1 if size else 0, dtype=np.uint64)
+    for i in range(size):
+        grams = mixed(grams + codes[i:i + len(grams)])
+    return grams
