@@ -8,6 +8,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def plain_decimals(df: DataFrame) -> DataFrame:
+    """Doubles that would print in scientific notation become plain decimal text."""
+    def plain(c: str):
+        text = F.col(f"`{c}`").cast("string")
+        digits = F.col(f"`{c}`").try_cast("decimal(38,16)").cast("string")
+        short = F.regexp_replace(digits, r"\.?0+$", "")
+        return F.when(text.contains("E") & digits.isNotNull(), short).otherwise(text).alias(c)
+
+    return df.select(*[plain(c) if kind in ("double", "float") else F.col(f"`{c}`")
+                       for c, kind in df.dtypes])
+
+
 def write_csv(df: DataFrame, path: str, sort_by: Sequence[str] = (), single_file: bool = True) -> None:
     """Write a CSV folder with a header row, keys first and rows sorted.
 
@@ -17,6 +29,7 @@ def write_csv(df: DataFrame, path: str, sort_by: Sequence[str] = (), single_file
     out = df.orderBy(*[F.col(c).asc_nulls_last() for c in sort_by]) if sort_by else df
     if single_file:
         out = out.coalesce(1)
+    out = plain_decimals(out)
     (
         out.write.mode("errorifexists")
         .option("header", True)
@@ -54,7 +67,7 @@ def write_csv_by_group(df: DataFrame, path: str, group: str, sort_by: Sequence[s
     are sorted; the group column itself lives in the folder name.
     """
     keys = [group, *sort_by]
-    out = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    out = plain_decimals(df.repartitionByRange(*keys).sortWithinPartitions(*keys))
     (
         out.write.mode("errorifexists")
         .partitionBy(group)

@@ -25,6 +25,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civicstat.operators import quality
 from civicstat.sinks.files import write_csv, write_csv_by_group, write_geojson
 from civicstat.sinks.paths import (
     list_dirs,
@@ -37,9 +38,6 @@ from civicstat.sinks.paths import (
 
 log = logging.getLogger(__name__)
 
-# Rows of a failed report shown in its failure report.
-FAILED_ROWS_SHOWN = 20
-
 # Published paths this process placed, so a superseded snapshot that this
 # same process wrote can be removed instead of kept.
 _PLACED_HERE: set[str] = set()
@@ -58,7 +56,7 @@ class PublishResult:
     published: bool
     checks: list = field(default_factory=list)
     written: list[str] = field(default_factory=list)
-    failing_rows: list = field(default_factory=list)
+    rejected: str | None = None
 
 
 def materialize(outputs: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -111,9 +109,11 @@ def publish_if_valid(spark: SparkSession, outputs: dict[str, DataFrame], sinks:
 
     ``derive`` adds outputs computed from the materialized ones (a summary
     of a published layer), so both describe exactly the same rows. On
-    failure nothing is written; the failed checks and a sample of the rows
-    that violate them (``violations``, at most ``FAILED_ROWS_SHOWN``) are
-    logged and returned. ``stable`` outputs are read from files that no
+    failure nothing is published: every row that violates a check
+    (``violations``; all rows of the outputs where a job defines none) is
+    written below ``_rejected/<run>``, and that folder is logged and returned.
+    An output without rows always fails, so an unreadable as-of date or an
+    empty download never replaces good figures. ``stable`` outputs are read from files that no
     longer change (a snapshot) and are not checkpointed again. Without
     ``keep_history`` an output this process published earlier is replaced
     outright (see :func:`swap_in`).
@@ -122,18 +122,17 @@ def publish_if_valid(spark: SparkSession, outputs: dict[str, DataFrame], sinks:
     ready = keep(outputs)
     if derive is not None:
         ready = {**ready, **keep(derive(ready))}
-    results = checks(ready).collect()
-    if not all(r["passed"] for r in results):
-        failing = []
-        if violations is not None:
-            bad = violations(ready)
-            failing = bad.orderBy(*[F.col(c).asc_nulls_last() for c in bad.columns]).limit(
-                FAILED_ROWS_SHOWN).collect()
-        log.error("checks failed, nothing published: %s; failing rows: %s",
-                  [r.asDict() for r in results if not r["passed"]],
-                  [r.asDict() for r in failing])
-        return PublishResult(False, results, failing_rows=failing)
     run_id = uuid.uuid4().hex[:12]
+    present = [quality.non_empty_check(df, f"{name}_has_rows") for name, df in ready.items()]
+    results = quality.combine([checks(ready).select(*quality.CHECK_COLUMNS), *present]).collect()
+    if not all(r["passed"] for r in results):
+        rejected = f"{out_dir}/_rejected/{run_id}"
+        failing = {"failing_rows": violations(ready)} if violations is not None else ready
+        for name, df in failing.items():
+            df.write.parquet(f"{rejected}/{name}")
+        log.error("checks failed, nothing published: %s; failing rows are in %s",
+                  [r.asDict() for r in results if not r["passed"]], rejected)
+        return PublishResult(False, results, rejected=rejected)
     staged = {}
     for name, df in ready.items():
         path = f"{out_dir}/_staging/{run_id}/{name}"
@@ -165,14 +164,18 @@ def publish_valid_groups(spark: SparkSession, table: DataFrame, group: str,
     semi-join and written by one partitioned CSV write (the group value goes
     into the output name, not the file); each group's folder is then moved
     to ``name_of(value)``. A failing group's earlier output is left
-    untouched. Only a sample of failing verdicts reaches the driver.
+    untouched, and its rows are written below ``_rejected/<run>``.
     """
     ready = table.checkpoint(eager=True)
     verdicts = checks(ready).checkpoint(eager=True)
     failed = verdicts.where(~F.col("passed"))
-    failing = failed.orderBy(F.col(group).asc_nulls_last()).limit(FAILED_ROWS_SHOWN).collect()
-    any_failed = len(failing) > 0
+    any_failed = not failed.isEmpty()
     run_id = uuid.uuid4().hex[:12]
+    rejected = f"{out_dir}/_rejected/{run_id}" if any_failed else None
+    if any_failed:
+        failed.write.parquet(f"{rejected}/failed_groups")
+        ready.join(failed.select(group), group, "left_semi").write.parquet(
+            f"{rejected}/failing_rows")
     root = f"{out_dir}/_staging/{run_id}/_groups"
     passing = verdicts.where(F.col("passed")).select(group)
     rows = ready.join(passing, group, "left_semi")
@@ -187,6 +190,5 @@ def publish_valid_groups(spark: SparkSession, table: DataFrame, group: str,
     remove_tree(spark, root)
     remove_empty_dir(spark, f"{out_dir}/_staging/{run_id}")
     if any_failed:
-        log.error("groups failed their checks and were not published: %s",
-                  [r.asDict() for r in failing])
-    return PublishResult(not any_failed, failing, written)
+        log.error("groups failed their checks and were not published; see %s", rejected)
+    return PublishResult(not any_failed, written=written, rejected=rejected)

@@ -6,6 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from civicstat.operators import quality
+from civicstat.sinks.files import write_csv
 from civicstat.sinks.publish import Sink, publish_if_valid, publish_valid_groups
 
 
@@ -69,7 +70,8 @@ def test_publish_replaces_whole_output_or_nothing(spark, scratch):
 
     result = publish_if_valid(spark, {"t": bad}, sinks, checks, out, violations)
     assert not result.published and result.checks[0]["n_failed"] == 1
-    assert [tuple(r) for r in result.failing_rows] == [(3, 7.0)]
+    found = spark.read.parquet(f"{result.rejected}/failing_rows")
+    assert [tuple(r) for r in found.collect()] == [(3, 7.0)]
     assert _csv_rows(spark, f"{out}/t") == [("1", "0.5"), ("2", "0.25")]
 
     newer = spark.createDataFrame([(9, 0.75)], "k int, v double")
@@ -79,6 +81,26 @@ def test_publish_replaces_whole_output_or_nothing(spark, scratch):
     assert not glob.glob(f"{out}/_staging/*/*")
 
 
+def test_all_failing_rows_are_reported_and_empty_outputs_rejected(spark, scratch):
+    out = os.path.join(scratch, "out")
+    sinks = {"t": Sink("csv", ("k",))}
+    checks = lambda o: quality.range_check(o["t"], "v_within_0_1", "v", 0, 1)
+    good = spark.createDataFrame([(1, 0.5)], "k int, v double")
+    assert publish_if_valid(spark, {"t": good}, sinks, checks, out).published
+    assert not publish_if_valid(spark, {"t": good.limit(0)}, sinks, checks, out).published
+    assert _csv_rows(spark, f"{out}/t") == [("1", "0.5")]
+    bad = spark.range(500).selectExpr("cast(id as int) k", "2.0D v")
+    result = publish_if_valid(spark, {"t": bad}, sinks, checks, out)
+    assert spark.read.parquet(f"{result.rejected}/t").count() == 500
+
+
+def test_csv_numbers_are_plain(spark, scratch):
+    df = spark.createDataFrame([(1, 43546394.5), (2, 0.00001), (3, None), (4, 0.1)], "k int, v double")
+    write_csv(df, f"{scratch}/t", ["k"])
+    assert _csv_rows(spark, f"{scratch}/t") == [
+        ("1", "43546394.5"), ("2", "0.00001"), ("3", None), ("4", "0.1")]
+
+
 def test_publish_valid_groups_keeps_failing_group_file(spark, scratch):
     out = os.path.join(scratch, "out")
 
@@ -90,6 +112,8 @@ def test_publish_valid_groups_keeps_failing_group_file(spark, scratch):
     second = spark.createDataFrame([("a", 3.0), ("b", 500.0)], "g string, v double")
     result = publish_valid_groups(spark, second, "g", checks, lambda g: f"{g}_file", Sink("csv"), out)
     assert result.published is False
+    failing = spark.read.parquet(f"{result.rejected}/failing_rows").collect()
+    assert [(r.g, r.v) for r in failing] == [("b", 500.0)]
     # The group value names the output; the files hold the other columns.
     assert _csv_rows(spark, f"{out}/a_file") == [("3.0",)]
     assert _csv_rows(spark, f"{out}/b_file") == [("2.0",)]
