@@ -96,8 +96,9 @@ def cumulative_progress(projects: DataFrame, metadata: DataFrame) -> DataFrame:
     """Year by year since 2014: installed, cumulative, remaining and pace then needed."""
     cy = last_complete_calendar_year(metadata, DATASET)
     spine = metadata.sparkSession.range(1).select(
-        F.explode(F.sequence(F.lit(GOAL_FIRST_YEAR), cy)).alias("year")
-    )
+        F.explode(F.sequence(F.lit(GOAL_FIRST_YEAR), F.greatest(cy, F.lit(GOAL_FIRST_YEAR))))
+        .alias("year")
+    ).where(F.col("year") <= cy)  # none before the first year is complete
     yearly = (
         city_projects(projects)
         .withColumn("year", F.year("interconnection_date"))
@@ -127,10 +128,13 @@ PENDING_STATUS = "Pipeline"
 
 
 def pending_mw_by_county(projects: DataFrame) -> DataFrame:
-    """Projects awaiting interconnection in the city counties: count and MW per county."""
+    """Projects awaiting interconnection in the city counties: count and MW per county.
+
+    Exact repeats of a row are one project.
+    """
     rows = projects.where(
         (F.col("project_status") == PENDING_STATUS) & caseless_in("county", CITY_COUNTIES)
-    )
+    ).distinct()
     return rows.groupBy(F.upper("county").alias("county")).agg(
         F.count(F.lit(1)).alias("n_projects"),
         _mw(F.col("estimated_pv_system_size")).cast("double").alias("pending_mw"),
@@ -244,7 +248,7 @@ FROM cum"""
 
 SOLAR_PENDING_MW_BY_COUNTY_SQL = """SELECT upper(county) AS county, count(*) AS n_projects,
        sum(estimated_pv_system_size) / 1000.0 AS pending_mw
-FROM solar_projects
+FROM (SELECT DISTINCT * FROM solar_projects)
 WHERE project_status = 'Pipeline'
   AND lower(county) IN ('bronx', 'new york', 'kings', 'queens', 'richmond')
 GROUP BY 1"""

@@ -15,6 +15,8 @@ keep coming, or pass ``processing_time`` to keep it running.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -124,7 +126,8 @@ def _diversion_violations(outputs: dict[str, DataFrame]) -> DataFrame:
     return outputs["diversion_rate"].where(~ok)
 
 
-def start_diversion_rate_stream(spark: SparkSession, source_dir: str, metadata: DataFrame,
+def start_diversion_rate_stream(spark: SparkSession, source_dir: str,
+                                metadata: DataFrame | Callable[[], DataFrame],
                                 checkpoint_dir: str, out_dir: str,
                                 schema: T.StructType = TONNAGE_SCHEMA, file_format: str = "parquet",
                                 max_files_per_trigger: int | None = None,
@@ -134,14 +137,16 @@ def start_diversion_rate_stream(spark: SparkSession, source_dir: str, metadata:
     The stateful aggregate holds one row per fiscal year and borough, so its
     state stays small however many rows arrive. After each batch the sums
     snapshot is replaced and the published CSV is rewritten only if the
-    range check passes.
+    range check passes. Give ``metadata`` as a function where the stream runs
+    on while that table is rewritten: each batch then reads it anew.
     """
     stream = _file_stream(spark, source_dir, schema, file_format, max_files_per_trigger)
 
     def on_batch(batch: DataFrame, epoch_id: int) -> None:
         replace_snapshot(spark, batch, out_dir, DIVERSION_SUMS)
         sums = spark.read.parquet(f"{out_dir}/{DIVERSION_SUMS}")
-        publish_if_valid(spark, {"diversion_rate": rates_from_sums(sums, metadata)},
+        publish_if_valid(spark, {"diversion_rate": rates_from_sums(
+                             sums, metadata() if callable(metadata) else metadata)},
                          {"diversion_rate": Sink("csv", ("fy", "borough"))},
                          _diversion_checks, out_dir, _diversion_violations, stable=True,
                          keep_history=False)

@@ -28,7 +28,7 @@ def _sample(spark):
 
 def test_json_round_trip_with_declared_types(spark, scratch):
     path = os.path.join(scratch, "extract")
-    json_extracts.land_json_records(_sample(spark), path, num_files=2)
+    json_extracts.land_json_records(_sample(spark), path)
     text = open(sorted(p for p in _walk(path) if p.endswith(".json"))[0]).read()
     assert '"size":null' not in text  # nulls land as absent keys
     got = json_extracts.read_typed_extract(spark, path, FIELDS, TYPES)
