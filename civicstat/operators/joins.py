@@ -1,45 +1,18 @@
-"""Join helpers that broadcast only what is known to be small."""
+"""Small derived tables, written so that Spark knows their size when it plans joins."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from civicstat.operators.frames import union_all
 
-# Largest row count broadcast after a size check; dimension tables of the
-# reports hold tens to hundreds of rows.
-BROADCAST_MAX_ROWS = 200_000
+from civicstat.session import new_work_dir
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
-                      materialize: bool = False) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking that it has at most ``max_rows`` rows.
+def written_table(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to a fresh shared work folder and read it back.
 
-    Beyond the bound the DataFrame is returned unmarked and the planner
-    shuffles both sides (sort-merge join, with AQE re-planning at run time).
-    With ``materialize`` a derived table is computed once for the check and
-    the join: written as a reliable checkpoint when the session names a
-    checkpoint folder (it then survives the loss of an executor), else
-    cached.
+    Spark then chooses the join by the table's bytes: it broadcasts a small
+    one and shuffles a large one. The files also survive lost executors.
     """
-    if materialize:
-        if df.sparkSession.sparkContext.getCheckpointDir():
-            df = df.checkpoint(eager=True)
-        else:
-            df = df.cache()
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def bounded_broadcasts(frames: Sequence[DataFrame],
-                       max_rows: int = BROADCAST_MAX_ROWS) -> list[DataFrame]:
-    """:func:`bounded_broadcast` for several small tables, checked together in one job."""
-    capped = [
-        df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n")).select(F.lit(i).alias("i"), "n")
-        for i, df in enumerate(frames)
-    ]
-    sizes = {r["i"]: r["n"] for r in union_all(capped).collect()}
-    return [F.broadcast(df) if sizes[i] <= max_rows else df for i, df in enumerate(frames)]
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

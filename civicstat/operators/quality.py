@@ -115,22 +115,22 @@ def grouped_range_check(df: DataFrame, name: str, period: str, group: str, value
                         bounds: Sequence[tuple[str, float, float]]) -> DataFrame:
     """Per-group bounds for every period of ``df``; a missing or NULL group fails.
 
-    ``bounds`` lists ``(group, low, high)`` for each required group. The
-    expected (period, group) rows are the distinct periods repeated once per
-    listed group, so a group absent from a period shows up as a failure.
+    ``bounds`` lists ``(group, low, high)`` for each required group. One
+    aggregation per period counts each group's rows and failures; a group
+    without rows in a period counts as one failing row.
     """
-    periods = df.select(period).distinct()
-    expected = union_all(
-        [
-            periods.select(period, F.lit(g).alias(group), F.lit(lo).alias("_low"),
-                           F.lit(hi).alias("_high"))
-            for g, lo, hi in bounds
-        ]
-    )
-    joined = expected.join(df.select(period, group, value), [period, group], "left")
-    ok = within(F.col(value), F.col("_low"), F.col("_high"))
-    agg = joined.agg(F.count(F.lit(1)).alias("n"), F.count_if(~ok).alias("bad"))
-    return agg.select(*_result(name, F.col("n"), F.col("bad")))
+    counts = []
+    for i, (name_of_group, low, high) in enumerate(bounds):
+        own = F.col(group) == name_of_group
+        counts += [F.count_if(own).alias(f"n{i}"),
+                   F.count_if(own & ~within(value, low, high)).alias(f"bad{i}")]
+    per_period = df.groupBy(period).agg(*counts)
+    numbers = range(len(bounds))
+    total = lambda each: F.coalesce(F.sum(sum(map(each, numbers), F.lit(0))), F.lit(0))
+    rows = total(lambda i: F.greatest(F.col(f"n{i}"), F.lit(1)))
+    failed = total(lambda i: F.when(F.col(f"n{i}") == 0, 1).otherwise(F.col(f"bad{i}")))
+    return per_period.agg(rows.alias("n"), failed.alias("bad")).select(
+        *_result(name, F.col("n"), F.col("bad")))
 
 
 def combine(checks: Sequence[DataFrame], report: str | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from civicstat.operators import quality
 from civicstat.operators.frames import literal_frame
-from civicstat.operators.joins import bounded_broadcast, bounded_broadcasts
+from civicstat.operators.joins import written_table
 from civicstat.sources.tables import SourceTables
 
 # Published pollutants: name, indicator id, measure id.
@@ -63,9 +63,8 @@ def catalog_measures(catalog: DataFrame) -> DataFrame:
 
 
 def dimensions(periods: DataFrame, catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Yearly periods and catalog measures, each marked for broadcast after one size check."""
-    yearly, measures = bounded_broadcasts([yearly_periods(periods), catalog_measures(catalog)])
-    return yearly, measures
+    """Yearly periods and catalog measures, small fixed tables that Spark broadcasts by size."""
+    return yearly_periods(periods), catalog_measures(catalog)
 
 
 def pollutant_rows(measurements: DataFrame, yearly: DataFrame) -> DataFrame:
@@ -108,12 +107,13 @@ def air_quality_cd_history(measurements: DataFrame, periods: DataFrame,
 def air_quality_district_change(measurements: DataFrame, periods: DataFrame) -> DataFrame:
     """Per pollutant and community district: earliest and latest yearly value and the change.
 
-    A period's value is the mean of the district's non-NULL values in it
+    A period's value is the mean of the district's plausible values in it
+    (0 to 100; a sentinel such as 999 is no reading)
     (repeated rows agree); periods without a value are skipped. All work is
     hash aggregation on (pollutant, district) keys.
     """
-    yearly = bounded_broadcast(yearly_periods(periods))
-    rows = pollutant_rows(measurements, yearly).where(F.col("Value").isNotNull())
+    yearly = yearly_periods(periods)
+    rows = pollutant_rows(measurements, yearly).where(F.col("Value").between(0, 100))
     per_period = rows.groupBy("pollutant", "GeoID", "period_rank", "TimePeriod").agg(
         F.avg("Value").alias("value")
     )
@@ -131,14 +131,14 @@ def air_quality_latest_all_measures(measurements: DataFrame, periods: DataFrame,
     """Every row of the newest yearly period of each measure and geography type.
 
     The newest period per (measure, geography type) is an aggregate with one
-    row per combination; it is materialized and broadcast after a size check
-    so that the large fact side (grid cells grow with coverage) is never
+    row per combination; it is written to the shared work folder and read
+    back, which tells Spark its size, so that the large fact side (grid cells grow with coverage) is never
     shuffled, and no window has to hold a whole geography type in one task.
     """
     yearly, measures = dimensions(periods, catalog)
     rows = measurements.join(yearly, "TimePeriodID")
     latest = rows.groupBy("MeasureID", "GeoType").agg(F.max("period_rank").alias("period_rank"))
-    newest = rows.join(bounded_broadcast(latest, materialize=True),
+    newest = rows.join(written_table(latest, "newest-periods"),
                        ["MeasureID", "GeoType", "period_rank"])
     out = with_catalog(newest, measures)
     return out.select(
@@ -249,7 +249,7 @@ JOIN measures m ON yrow.MeasureID = m.MeasureID"""
 AIR_QUALITY_DISTRICT_CHANGE_SQL = f"""WITH {_POLLUTANTS_SQL},
 per_period AS (
     SELECT pollutant, GeoID, TimePeriod, avg(Value) AS value
-    FROM prow WHERE Value IS NOT NULL
+    FROM prow WHERE Value BETWEEN 0 AND 100
     GROUP BY ALL
 ),
 ends AS (

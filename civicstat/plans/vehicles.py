@@ -25,7 +25,7 @@ FUEL_GROUPS = {"ELECTRIC": ("ELECTRIC",), "GAS_AND_DIESEL": ("GAS", "DIESEL")}
 VEHICLE_RECORD = "VEH"
 DATASET = "vehicle_registrations"
 # Relative standard deviation asked of the approximate distinct counts.
-APPROX_RSD = 0.01
+SKETCH_BITS = 13
 
 
 def city_vehicles(registrations: DataFrame) -> DataFrame:
@@ -49,18 +49,18 @@ def electric_vehicles_registered(registrations: DataFrame) -> DataFrame:
     return share_of_total(counts, "vehicle_count", "pct")
 
 
-def approx_electric_vehicles_registered(registrations: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
+def approx_electric_vehicles_registered(registrations: DataFrame, sketch_bits: int = SKETCH_BITS) -> DataFrame:
     """Sketch-based version of :func:`electric_vehicles_registered`."""
     counts = fuel_group_rows(registrations).groupBy("fuel_group").agg(
-        F.approx_count_distinct("vin", rsd).alias("vehicle_count")
+        F.hll_sketch_estimate(F.hll_sketch_agg("vin", sketch_bits)).alias("vehicle_count")
     )
     return share_of_total(counts, "vehicle_count", "pct")
 
 
-def approx_distinct_vins_by_county(registrations: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
+def approx_distinct_vins_by_county(registrations: DataFrame, sketch_bits: int = SKETCH_BITS) -> DataFrame:
     """Approximate distinct vehicles per county statewide (county text as written)."""
     rows = registrations.where(F.col("record_type") == VEHICLE_RECORD)
-    return rows.groupBy("county").agg(F.approx_count_distinct("vin", rsd).alias("vehicle_count"))
+    return rows.groupBy("county").agg(F.hll_sketch_estimate(F.hll_sketch_agg("vin", sketch_bits)).alias("vehicle_count"))
 
 
 def registrations_by_county_fuel(registrations: DataFrame) -> DataFrame:

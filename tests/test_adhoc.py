@@ -1,21 +1,24 @@
 """Ad hoc SQL over the landed tables with the portal helper functions."""
 
-from civicstat.plans import adhoc, solar
-from civicstat.sources.tables import SourceTables
-from oracle import spark_rows
+from collections import Counter
 
+from civicstat.plans import adhoc
 
-def test_portal_functions_match_the_report(spark, sf001):
-    sql = """SELECT date_extract_y(interconnection_date) AS year,
-                    sum(estimated_pv_system_size) / 1000.0 AS total_installed_mw
-             FROM solar_projects
-             WHERE caseless_one_of(county, array('Bronx', 'New York', 'Kings', 'Queens', 'Richmond'))
-               AND interconnection_date IS NOT NULL AND date_extract_y(interconnection_date) <= 2024
-             GROUP BY 1"""
-    got = adhoc.run_sql(spark, sf001, sql)
-    t = SourceTables(spark, sf001)
-    want = solar.mw_by_year(t.solar_projects, t.dataset_metadata)
-    assert spark_rows(got) == spark_rows(want)
+
+def test_portal_functions_answer_an_analyst_question(spark, sf001):
+    """Benchmarking submissions of two boroughs that came in more than a year late."""
+    found = adhoc.run_sql(spark, sf001, """
+        SELECT report_year, count(*) AS late
+        FROM building_benchmarks
+        WHERE caseless_one_of(borough, array('brooklyn', 'Queens'))
+          AND date_extract_y(generation_date) > report_year + 1
+        GROUP BY report_year""").collect()
+    want = Counter()
+    for r in spark.read.parquet(f"{sf001}/building_benchmarks.parquet").collect():
+        if (r.borough or "").lower() in ("brooklyn", "queens") and r.generation_date:
+            want[r.report_year] += r.generation_date.year > r.report_year + 1
+    assert {r.report_year: r.late for r in found} == {y: n for y, n in want.items() if n}
+    assert found
 
 
 def test_within_box_keeps_bounds_inclusive(spark, sf001):

@@ -5,7 +5,6 @@ import io
 
 import pytest
 
-from civicstat.operators.joins import bounded_broadcasts
 from civicstat.plans import air_quality, buildings, vehicles
 from test_reports_vs_sql import CASES
 
@@ -40,12 +39,3 @@ def test_newest_period_does_not_shuffle_the_facts(spark, sf001):
     text = plan_text(air_quality.air_quality_latest_all_measures_query(spark, sf001))
     assert "BroadcastHashJoin" in text
     assert "SortMergeJoin" not in text
-
-
-def test_size_checked_broadcasts(spark):
-    small, large = spark.range(10), spark.range(50)
-    got = bounded_broadcasts([small, large], max_rows=20)
-    fact = spark.range(100).withColumnRenamed("id", "k")
-    plan_small = plan_text(fact.join(got[0], fact.k == got[0].id))
-    assert "BroadcastHashJoin" in plan_small
-    assert got[1] is large
