@@ -28,10 +28,12 @@ TILE_SIZE = 2000
 SAMPLE_SIZE = 20_000
 
 
-def unit_vectors(vectors: list) -> np.ndarray:
-    """Vectors scaled to length 1, without overflow for very long or short ones."""
-    x = np.array(vectors, dtype=np.float64)
-    x /= np.abs(x).max(axis=1, keepdims=True)
+def unit_vectors(vectors: pa.ChunkedArray | pa.Array) -> np.ndarray:
+    """Vectors of one length, scaled to length 1 without overflow for very long or short ones."""
+    if isinstance(vectors, pa.ChunkedArray):
+        vectors = vectors.combine_chunks()
+    x = vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
+    x = x / np.abs(x).max(axis=1, keepdims=True)
     return x / np.sqrt((x * x).sum(axis=1, keepdims=True))
 
 
@@ -66,19 +68,20 @@ class Cells:
         return home, near.max(axis=1, keepdims=True) - near <= self.reach[home]
 
 
-def tile_links(tile: dict, cells: Cells, threshold: float) -> tuple[np.ndarray, ...]:
+def tile_links(tile: pa.Table, cells: Cells, threshold: float) -> tuple[np.ndarray, ...]:
     """Ids, numbers of linked rows and roots for one tile.
 
     The left side has vectors at home in the cell; the right side others at
     home there, or guests. Two vectors that are guests in each other's home are
     compared in the cell with the smaller number.
     """
-    ids, copies, right = (np.array(tile[c]) for c in ("cls", "copies", "side"))
+    ids, copies, right = (tile[c].to_numpy() for c in ("cls", "copies", "side"))
     x = unit_vectors(tile["vector"])
     right = right == 1
     a, b = np.flatnonzero(~right), np.flatnonzero(right)
-    cell, same = tile["cell"][0], tile["kind"][0] == 0
-    if same and tile["a"][0] == tile["b"][0]:
+    cell, kind, first, second = (tile[c][0].as_py() for c in ("cell", "kind", "a", "b"))
+    same = kind == 0
+    if same and first == second:
         b = a
     linked = x[a] @ x[b].T >= threshold
     if b is a:
@@ -121,15 +124,15 @@ def link_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
         "vector-classes")
     n = classes.count()
     part = F.pmod(F.xxhash64(F.lit(2), "vector"), F.lit(max(n, 1))) < SAMPLE_SIZE
-    sample = classes.where(part).select("vector").toArrow()["vector"].to_pylist()
+    sample = classes.where(part).select("vector").toArrow()["vector"]
     k = min(max(1, n // CELL_SIZE), max(1, len(sample)))
     shared = spark.sparkContext.broadcast(
-        Cells(spherical_k_means(unit_vectors(sample), k) if sample else np.zeros((1, 1)), threshold))
+        Cells(spherical_k_means(unit_vectors(sample), k) if len(sample) else np.zeros((1, 1)), threshold))
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                home, present = shared.value.assign(unit_vectors(batch["vector"].to_pylist()))
+                home, present = shared.value.assign(unit_vectors(batch["vector"]))
                 row, cell = np.nonzero(present)
                 chosen = batch.select(["cls", "copies", "vector"]).take(pa.array(row))
                 yield pa.RecordBatch.from_arrays(
@@ -160,7 +163,7 @@ def link_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     ).select("cls", "copies", "vector", "cell", "tile.*")
 
     def compare(table: pa.Table) -> pa.Table:
-        ids, links, roots = tile_links(table.to_pydict(), shared.value, threshold)
+        ids, links, roots = tile_links(table, shared.value, threshold)
         some = links > 0
         return pa.table({"cls": ids[some], "links": links[some], "root": roots[some]})
 
