@@ -123,7 +123,9 @@ def count_tokens(docs: DataFrame, model_path: str, cache_path: str, id_col: str
     counted = counted.dropDuplicates(["content"])  # the row that stands for a text may be repeated
     counted.select(version.alias("tokenizer"), "content", "n_tokens").write.mode("append").parquet(
         cache_path)
-    return rows.join(cached(), "content").select(F.col("id").alias(id_col), "n_bytes", "n_tokens")
+    # Written first, so that Spark can split the rows of a text that is everywhere.
+    counts = work_table(cached(), "token-counts")
+    return rows.join(counts, "content").select(F.col("id").alias(id_col), "n_bytes", "n_tokens")
 
 
 def document_token_counts_query(spark: SparkSession, folder: str) -> DataFrame:
