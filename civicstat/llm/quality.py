@@ -162,7 +162,7 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     found = with_text_results(texts, "text", start, "features array<bigint>").select(
         "id", "label", F.col("features").cast("array<int>").alias("features")).toArrow()
     found = found.sort_by("id")
-    return QualityModel([np.array(x.values, dtype=np.int64) for x in found["features"]],
+    return QualityModel([np.array(x.values, dtype=np.int32) for x in found["features"]],
                         found["label"].to_numpy())
 
 
