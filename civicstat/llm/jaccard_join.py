@@ -27,6 +27,7 @@ from civicstat.llm.common import (
     ROWS_AT_A_TIME,
     mixed,
     read_table,
+    text_of,
     with_text_results,
     word_codes,
     word_grams,
@@ -110,22 +111,15 @@ def tile_links(rows: list[dict], threshold: float) -> tuple[np.ndarray, ...]:
             np.concatenate(roots))
 
 
-def link_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-               threshold: float = 0.8, recall: float = 0.9995) -> DataFrame:
-    """Rows ``(id, n_links, component_id, kept)``, one for each row of ``docs``.
-
-    Texts link if the Jaccard similarity of their sets of five-word runs is
-    ``threshold`` or more; ``n_links`` counts the other rows so linked.
-    ``component_id`` is the smallest id reachable by links, and the row that has
-    it is kept. Null texts and texts without words link with nothing. Rows that
-    repeat an id count as further texts; rows without an id are kept. Other
-    columns are left out.
-    """
+def _linked_rows(docs: DataFrame, id_col: str, text_col: str, threshold: float,
+                 recall: float) -> DataFrame:
+    """Rows ``(id, text_hash, digest, n_links, component_id)``; no digest where there are no words."""
     length = prefix_length(threshold, recall)
-    own = F.coalesce(F.col(text_col), F.lit(""))
+    own = text_of(text_col)
     # Names a row's text in a second reading, also where there is no id.
-    texts = docs.select(F.col(id_col).alias("id"), own.alias("text"), F.coalesce(
-        F.col(id_col).cast("long"), F.xxhash64(own)).alias("place"))
+    texts = docs.select(F.col(id_col).alias("id"), own.alias("text"),
+                        F.xxhash64(own).alias("text_hash")).withColumn(
+        "place", F.coalesce(F.col("id").cast("long"), "text_hash"))
 
     def start():
         def describe(part: list[str]) -> list[pa.Array]:
@@ -197,17 +191,55 @@ def link_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     found = class_groups(
         classes, links.select(F.col("cls").alias("a"), F.col("root").alias("b")), links)
     found = work_table(found.join(classes.select("cls", "digest"), "cls"), "text-components")
-    return rows.select("id", "digest").join(found, "digest", "left").select(
-        F.col("id").alias(id_col), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
-        F.coalesce("component_id", "id").alias("component_id"),
+    return rows.select("id", "text_hash", "digest").join(found, "digest", "left").select(
+        "id", "text_hash", "digest",
+        F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
+        F.coalesce("component_id", "id").alias("component_id"))
+
+
+def link_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+               threshold: float = 0.8, recall: float = 0.9995) -> DataFrame:
+    """Rows ``(id, n_links, component_id, kept)``, one for each row of ``docs``.
+
+    Texts link if the Jaccard similarity of their sets of five-word runs is
+    ``threshold`` or more; ``n_links`` counts the other rows so linked.
+    ``component_id`` is the smallest id reachable by links, and the row that has
+    it is kept. Null texts and texts without words link with nothing. Rows that
+    repeat an id count as further texts; rows without an id are kept. Other
+    columns are left out.
+    """
+    return _linked_rows(docs, id_col, text_col, threshold, recall).select(
+        F.col("id").alias(id_col), "n_links", "component_id",
         F.coalesce(F.col("component_id") == F.col("id"), F.lit(True)).alias("kept"))
 
 
-def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """The rows of ``docs`` that stand for their group of linked texts, with all columns."""
-    dropped = work_table(link_texts(docs, id_col, **options).where("not kept").select(id_col),
-                         "near-duplicates")
-    return docs.join(dropped, id_col, "left_anti").select(*docs.columns)
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                         threshold: float = 0.8, recall: float = 0.9995) -> DataFrame:
+    """The rows of ``docs`` that stand for their group of linked texts, with all columns.
+
+    Texts without words are copies of each other here: the one with the
+    smallest id stays. Of rows with the same id and the same runs of words one
+    stays; other rows that share an id are told apart by their texts. Rows
+    without an id stay.
+    """
+    rows = work_table(_linked_rows(docs, id_col, text_col, threshold, recall).where(
+        "id is not null"), "linked-rows")
+    first_wordless = rows.where("digest is null").agg(F.min("id")).first()[0]
+    stays = F.col("id") == F.when(F.col("digest").isNull(), F.lit(first_wordless)).otherwise(
+        F.col("component_id"))
+    repeated = work_table(
+        rows.where(stays).groupBy("id", "digest").agg(
+            F.count(F.lit(1)).alias("n"), F.min("text_hash").alias("text_hash"))
+        .where("n > 1").select("id", "text_hash", F.col("digest").alias("same")), "repeated-rows")
+    again = rows.where(stays).join(repeated.select(F.col("id").alias("of"), "same"),
+                                   (F.col("id") == F.col("of")) & F.col("digest").eqNullSafe(F.col("same")))
+    dropped = work_table(rows.where(~stays).select("id", "text_hash").union(
+        again.select("id", "text_hash")), "near-duplicates")
+    packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"),
+                         F.col(id_col).alias("id"), F.xxhash64(text_of(text_col)).alias("text_hash"))
+    names = ["id", "text_hash"]
+    one_of_each = packed.join(repeated, names, "left_semi").dropDuplicates(names)
+    return packed.join(dropped, names, "left_anti").union(one_of_each).select("doc.*")
 
 
 def document_groups_query(spark: SparkSession, folder: str) -> DataFrame:

@@ -48,7 +48,8 @@ def test_equals_all_pairs(spark, monkeypatch):
     assert sorted(map(tuple, link_texts(docs).select("doc_id", "n_links", "component_id").collect())) == want
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert sorted(r.doc_id for r in kept.collect()) == [i for i, _, r in want if i == r]
+    # Of the two texts without words, 9000 and 9001, the first stays.
+    assert sorted(r.doc_id for r in kept.collect()) == [i for i, _, r in want if i == r and i != 9001]
 
 
 def test_odd_rows(spark):
@@ -61,6 +62,18 @@ def test_odd_rows(spark):
     assert link_texts(docs.limit(0)).collect() == []
 
 
+def test_one_row_of_each_group_stays(spark):
+    rows = [(None, "one two three", 1), (5, "one two three", 2), (5, "one two three", 3),
+            (5, "one  two three", 4), (5, "other words", 5), (3, "other words", 6), (5, "", 7),
+            (5, None, 8), (8, "", 9), (6, "alone", 10)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, id int")
+    kept = drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    got = sorted((r.doc_id or 0, " ".join((r.text or "").split())) for r in kept.collect())
+    assert got == [(0, "one two three"), (3, "other words"), (5, ""), (5, "one two three"), (6, "alone")]
+    assert drop_near_duplicates(docs.limit(0)).collect() == []
+
+
 def test_prefixes_shorten_until_the_recall_is_reached():
     assert prefix_length(0.8, 0.9995) == 3 and prefix_length(0.95, 0.9995) == 8
     assert prefix_length(0.1, 0.999999) == 1
