@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from urllib.parse import unquote
 from dataclasses import dataclass, field
 
@@ -75,9 +75,34 @@ def write_output(df: DataFrame, path: str, sink: Sink) -> None:
         raise ValueError(f"unknown sink kind {sink.kind!r}")
 
 
+def finish_stopped_runs(spark: SparkSession, out_dir: str, names: Iterable[str]) -> None:
+    """Finish the moves of earlier runs that stopped while they replaced any of ``names``.
+
+    A run marks its staging folder complete before its first move, so outputs
+    still in a marked folder belong to a run that stopped halfway. Moving
+    them too leaves all of that run's outputs published together.
+    """
+    for run_id in list_dirs(spark, f"{out_dir}/_staging"):
+        folder = f"{out_dir}/_staging/{run_id}"
+        left = list_dirs(spark, folder)
+        if set(left) & set(names) and path_exists(spark, f"{folder}/_SUCCESS"):
+            for name in left:
+                place(spark, f"{folder}/{name}", out_dir, name, run_id)
+
+
+def place(spark: SparkSession, path: str, out_dir: str, name: str, run_id: str) -> None:
+    """Move a staged output to its published name, and what it replaces to ``_history``."""
+    if path_exists(spark, f"{out_dir}/{name}"):
+        move_path(spark, f"{out_dir}/{name}", f"{out_dir}/_history/{name}/{run_id}")
+    move_path(spark, path, f"{out_dir}/{name}")
+
+
 def swap_in(spark: SparkSession, staged: dict[str, str], out_dir: str, run_id: str,
             keep_history: bool = True) -> list[str]:
-    """Move staged outputs to their published names.
+    """Move staged outputs, each at ``_staging/<run>/<name>``, to their published names.
+
+    If the process stops between two moves, the next run that publishes any
+    of the outputs finishes them first (:func:`finish_stopped_runs`).
 
     A replaced output is moved under ``_history/<name>/<run>``; without
     ``keep_history`` one that this process itself placed earlier is removed
@@ -85,18 +110,20 @@ def swap_in(spark: SparkSession, staged: dict[str, str], out_dir: str, run_id: s
     pile up copies. The run's staging folder, created by this run and empty
     once its outputs have moved, is removed afterwards.
     """
-    written = []
+    finish_stopped_runs(spark, out_dir, staged)
+    folder, written = f"{out_dir}/_staging/{run_id}", []
+    if staged:
+        mark_complete(spark, folder)
     for name, path in staged.items():
         target = f"{out_dir}/{name}"
-        if path_exists(spark, target):
-            if not keep_history and target in _PLACED_HERE:
-                remove_tree(spark, target)
-            else:
-                move_path(spark, target, f"{out_dir}/_history/{name}/{run_id}")
-        move_path(spark, path, target)
+        if not keep_history and target in _PLACED_HERE:
+            remove_tree(spark, target)
+        place(spark, path, out_dir, name, run_id)
         _PLACED_HERE.add(target)
         written.append(target)
-    remove_empty_dir(spark, f"{out_dir}/_staging/{run_id}")
+    if staged:
+        remove_tree(spark, f"{folder}/_SUCCESS")
+    remove_empty_dir(spark, folder)
     return written
 
 
@@ -122,6 +149,7 @@ def publish_if_valid(spark: SparkSession, outputs: dict[str, DataFrame], sinks:
     ready = keep(outputs)
     if derive is not None:
         ready = {**ready, **keep(derive(ready))}
+    finish_stopped_runs(spark, out_dir, ready)
     run_id = uuid.uuid4().hex[:12]
     present = [quality.non_empty_check(df, f"{name}_has_rows") for name, df in ready.items()]
     results = quality.combine([checks(ready).select(*quality.CHECK_COLUMNS), *present]).collect()
@@ -184,11 +212,12 @@ def publish_valid_groups(spark: SparkSession, table: DataFrame, group: str,
     for folder in list_dirs(spark, root):
         value = unquote(folder.split("=", 1)[1])
         mark_complete(spark, f"{root}/{folder}")
-        staged[name_of(value)] = f"{root}/{folder}"
-    written = swap_in(spark, staged, out_dir, run_id)
+        name = name_of(value)
+        staged[name] = f"{out_dir}/_staging/{run_id}/{name}"
+        move_path(spark, f"{root}/{folder}", staged[name])
     # The write's own leftovers (its root marker), all made by this call.
     remove_tree(spark, root)
-    remove_empty_dir(spark, f"{out_dir}/_staging/{run_id}")
+    written = swap_in(spark, staged, out_dir, run_id)
     if any_failed:
         log.error("groups failed their checks and were not published; see %s", rejected)
     return PublishResult(not any_failed, written=written, rejected=rejected)

@@ -3,10 +3,12 @@
 import glob
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from civicstat.operators import quality
 from civicstat.sinks.files import write_csv
+from civicstat.sinks import publish
 from civicstat.sinks.publish import Sink, publish_if_valid, publish_valid_groups
 
 
@@ -94,6 +96,32 @@ def test_all_failing_rows_are_reported_and_empty_outputs_rejected(spark, scratch
     assert spark.read.parquet(f"{result.rejected}/t").count() == 500
 
 
+def test_a_run_stopped_between_two_moves_is_finished(spark, scratch, monkeypatch):
+    out, names = os.path.join(scratch, "out"), ["a", "b", "c", "d"]
+    checks = lambda o: quality.range_check(o["a"], "v_within_0_9", "v", 0, 9)
+    run = lambda v: publish_if_valid(
+        spark, {n: spark.createDataFrame([(v,)], "v double") for n in names}, {}, checks, out)
+    files = lambda: [_csv_rows(spark, f"{out}/{n}") for n in names]
+    assert run(1.0).published
+    move, moves = publish.move_path, []
+
+    def stop_early(*args):
+        moves.append(args)
+        # Outputs take two moves each; the fourth would put the second one in place.
+        if len(moves) == 4:
+            raise KeyboardInterrupt
+        move(*args)
+
+    monkeypatch.setattr(publish, "move_path", stop_early)
+    with pytest.raises(KeyboardInterrupt):
+        run(2.0)
+    monkeypatch.setattr(publish, "move_path", move)
+    assert not os.path.exists(f"{out}/b")
+    assert not run(99.0).published
+    assert files() == [[("2.0",)]] * 4
+    assert run(3.0).published and files() == [[("3.0",)]] * 4
+
+
 def test_csv_numbers_are_plain(spark, scratch):
     df = spark.createDataFrame([(1, 43546394.5), (2, 0.00001), (3, None), (4, 0.1)], "k int, v double")
     write_csv(df, f"{scratch}/t", ["k"])
