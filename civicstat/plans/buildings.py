@@ -8,16 +8,17 @@ D (0+) and 'na' otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civicstat.functions.columns import grade, plain_number
 from civicstat.functions.geo import point
 from civicstat.operators import quality
-from civicstat.operators.measures import best_row_per_key, counts_and_proportions
-from civicstat.plans.asof_sql import plain_number_sql
-from civicstat.sources.tables import SourceTables
+from civicstat.operators.measures import best_row_per_key, change_ratio, counts_and_proportions
+from civicstat.plans.asof_sql import fiscal_cutoff_cte, plain_number_sql
+from civicstat.sources.tables import SourceTables, as_of_date
 
+DATASET = "building_benchmarks"
 NOT_AVAILABLE = "Not Available"
 LARGEST_GRADE_COUNT = 50_000
 
@@ -142,6 +143,31 @@ def building_ghg_intensity_by_use_type(benchmarks: DataFrame) -> DataFrame:
     return sums.withColumn("kg_co2e_per_sqft", intensity.cast("double"))
 
 
+def emissions_like_for_like(benchmarks: DataFrame, metadata: DataFrame) -> DataFrame:
+    """Yearly change in emissions per use type, over properties that reported in both years.
+
+    A property's most recent submission stands for its year; ties go to the
+    larger emissions, then floor area, then use type. Submissions dated after
+    the extract's as-of date are left out, and so are rows without a property.
+    The use type is that of the later year.
+    """
+    late = F.to_date("generation_date") > as_of_date(metadata, DATASET)
+    rows = benchmarks.where(F.col("property_id").isNotNull() & ~F.coalesce(late, F.lit(False)))
+    # The greatest struct is the standing row: nulls rank lowest in every field.
+    standing = rows.groupBy("property_id", "report_year").agg(F.max(F.struct(
+        "generation_date", plain_number("total_ghg_emissions").alias("tons"), "property_gfa",
+        "largest_property_use_type")).alias("row"))
+    years = Window.partitionBy("property_id").orderBy("report_year")
+    before = F.when(F.lag("report_year").over(years) == F.col("report_year") - 1,
+                    F.lag("row.tons").over(years))
+    pairs = standing.select("report_year", "row.largest_property_use_type", "row.tons",
+                            before.alias("before")).where("tons is not null and before is not null")
+    sums = pairs.groupBy("report_year", "largest_property_use_type").agg(
+        F.count(F.lit(1)).alias("properties"), F.sum("before").alias("previous_tons"),
+        F.sum("tons").alias("current_tons"))
+    return sums.withColumn("change", change_ratio(F.col("current_tons"), F.col("previous_tons")))
+
+
 def building_energy_use_intensity_by_use_type(benchmarks: DataFrame) -> DataFrame:
     """Floor-area-weighted site energy use intensity by property use type, newest report year.
 
@@ -192,6 +218,11 @@ def building_ghg_intensity_by_use_type_query(spark: SparkSession, base_dir: str)
     return building_ghg_intensity_by_use_type(SourceTables(spark, base_dir).building_benchmarks)
 
 
+def emissions_like_for_like_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = SourceTables(spark, base_dir)
+    return emissions_like_for_like(t.building_benchmarks, t.dataset_metadata)
+
+
 def building_energy_use_intensity_by_use_type_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return building_energy_use_intensity_by_use_type(SourceTables(spark, base_dir).building_benchmarks)
 
@@ -301,3 +332,20 @@ SELECT largest_property_use_type AS Largest_Property_Use_Type,
        sum(CASE WHEN eui IS NOT NULL AND property_gfa > 0 THEN eui * property_gfa END)
          / sum(CASE WHEN eui IS NOT NULL AND property_gfa > 0 THEN property_gfa END) AS weighted_site_eui
 FROM latest GROUP BY 1"""
+
+EMISSIONS_LIKE_FOR_LIKE_SQL = f"""WITH {fiscal_cutoff_cte(DATASET)},
+standing AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY property_id, report_year
+            ORDER BY generation_date DESC NULLS LAST, ghg DESC NULLS LAST,
+                     property_gfa DESC NULLS LAST, largest_property_use_type DESC NULLS LAST) AS rn
+        FROM (SELECT *, {plain_number_sql('total_ghg_emissions')} AS ghg FROM building_benchmarks)
+        WHERE coalesce(CAST(generation_date AS DATE) <= (SELECT d FROM cutoff), true))
+    WHERE rn = 1 AND ghg IS NOT NULL
+)
+SELECT y.report_year, y.largest_property_use_type, count(*) AS properties,
+       sum(p.ghg) AS previous_tons, sum(y.ghg) AS current_tons,
+       (sum(y.ghg) - sum(p.ghg)) / nullif(sum(p.ghg), 0) AS change
+FROM standing y JOIN standing p ON y.property_id = p.property_id AND y.report_year = p.report_year + 1
+GROUP BY 1, 2"""

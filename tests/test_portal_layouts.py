@@ -3,8 +3,11 @@
 import datetime
 import json
 
+import pytest
+from pyspark.sql.types import StructType
+
 from civicstat.plans import solar
-from civicstat.sources.json_extracts import broken_records, read_typed_extract
+from civicstat.sources.json_extracts import broken_records, read_named_documents, read_typed_extract
 
 FIELDS, TYPES = ("id", "name"), ("number", "text")
 
@@ -26,6 +29,19 @@ def test_broken_lines_are_counted(spark, tmp_path):
     assert (found.rows, found.broken) == (2, 1)
 
 
+def test_documents_of_both_layouts_give_rows(spark, tmp_path):
+    (tmp_path / "7.json").write_text('[{"a": 1, "b": "[x"},\n {"b": "y"}]')
+    (tmp_path / "8.json").write_text(' {"a": [3, null], "b": [null, "z"]}')
+    (tmp_path / "9.json").write_text("[]")
+    schema = StructType.fromDDL("a int, b string")
+    got = read_named_documents(spark, str(tmp_path), schema, "id").collect()
+    assert sorted(map(tuple, got), key=str) == [(7, 1, "[x"), (7, None, "y"), (8, 3, None), (8, None, "z")]
+    # Cut off on purpose.
+    (tmp_path / "10.json").write_text('[{"a": 1}, {"a"')
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        read_named_documents(spark, str(tmp_path), schema, "id").collect()
+
+
 def made_up_solar(spark, updated):
     when = datetime.datetime(2014, 5, 1)
     rows = [(1, "Pipeline", "Kings", 2000.0, when), (1, "Pipeline", "Kings", 2000.0, when),
