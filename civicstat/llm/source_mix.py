@@ -78,7 +78,8 @@ def mix_sources(rows: DataFrame, id_col: str = "doc_id", source_col: str = "sour
         F.col(id_col).alias("id"), F.col(source_col).alias("source"), size.alias("size"),
         # Sizes within a tenth of each other count as alike.
         F.floor(10 * F.log1p(size)).cast("int").alias("size_class"))
-    small = packed.select("id", "source", "size", "size_class")
+    # Written once, so that sizes computed from texts are not computed for every use.
+    small = work_table(packed.select("id", "source", "size", "size_class"), "mix-rows")
     classes = small.groupBy("source", "size_class").agg(
         F.sum("size").alias("size"), F.count(F.lit(1)).alias("n"))
     classes = work_table(classes, "mix-size-classes")
