@@ -7,7 +7,8 @@ that of encoding the whole text. Fragments repeat, so a worker remembers the
 ids of those it has seen and encodes only new ones.
 
 Cuts are made in front of ASCII white space that follows a character other
-than white space. There the vocabulary forces a boundary and the tokenizer's
+than white space, unless some token holds that character's last byte right
+before white space. There the vocabulary forces a boundary and the tokenizer's
 split pattern, which looks ahead from white space only, sees the same
 surroundings on both sides of the cut.
 """
@@ -26,9 +27,11 @@ from pyspark.sql import functions as F
 from civicstat.llm.common import read_table, with_text_results
 
 ASCII_SPACES = " \t\n\r\x0b\x0c"
-# Fragments whose ids a worker remembers before it starts afresh; bounds its
-# memory, results do not depend on it.
-REMEMBERED_FRAGMENTS = 400_000
+# Memory for remembered fragments in a worker, in bytes, before it starts
+# afresh; results do not depend on it.
+REMEMBERED_BYTES = 100_000_000
+# What Python adds to each remembered fragment and its ids, about.
+BYTES_PER_ENTRY = 180
 
 
 def byte_characters() -> dict[str, int]:
@@ -42,12 +45,11 @@ def byte_characters() -> dict[str, int]:
     return {chr(b): b for b in own} | {chr(256 + i): b for i, b in enumerate(moved)}
 
 
-def forced_spaces(tokens: list[bytes]) -> str:
-    """ASCII white space that no token holds right after another kind of byte."""
+def unsure_ends(tokens: list[bytes]) -> bytes:
+    """Bytes other than ASCII white space that a token holds right before ASCII white space."""
     spaces = ASCII_SPACES.encode()
-    inside = {pair for t in tokens for pair in zip(t, t[1:])}
-    return "".join(chr(b) for b in spaces
-                   if not any((a, b) in inside for a in range(256) if a not in spaces))
+    return bytes(sorted({a for t in tokens for a, b in zip(t, t[1:])
+                         if b in spaces and a not in spaces}))
 
 
 class BoundaryCodec:
@@ -69,11 +71,27 @@ class BoundaryCodec:
             self.bytes_of[i] = special.get(i) or bytes(of[c] for c in token)
         for i, content in special.items():
             self.bytes_of[i] = content
-        cut = forced_spaces(self.bytes_of)
         # White space, other characters, and on over white space that is no place to cut.
-        self.fragments = re.compile(rf"\s*\S+(?:[^\S{cut}]\s*\S*)*|\s+" if cut else r"(?s:.+)")
-        self.joinable = re.compile(rf"[{cut}](?s:.*)\S" if cut else r"(?!)")
+        self.fragments = re.compile(rf"\s*\S+(?:[^\S{ASCII_SPACES}]\s*\S*)*|\s+")
+        self.joinable = re.compile(rf"[{ASCII_SPACES}](?s:.*)\S")
+        self.ends = unsure_ends(self.bytes_of)
+        self.unsure = re.compile(b"[%s][%s]" % (re.escape(self.ends), ASCII_SPACES.encode())
+                                 if self.ends else b"(?!)")
         self.known: dict[str, bytes] = {}
+        self.used = 0
+
+    def split(self, text: str) -> list[str]:
+        """``text`` in fragments that are encoded independently."""
+        parts = self.fragments.findall(text)
+        if not self.unsure.search(text.encode()):
+            return parts
+        groups, whole = [], True
+        for part in parts:
+            if whole:
+                groups.append([])
+            groups[-1].append(part)
+            whole = part[-1].encode()[-1] not in self.ends
+        return ["".join(g) for g in groups]
 
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -81,8 +99,10 @@ class BoundaryCodec:
 
     def _learn(self, new: list[str]) -> None:
         """Encode new fragments; those that begin and end at forced boundaries go in one text."""
-        joined = [f for f in new if self.joinable.fullmatch(f)]
-        alone = [f for f in new if not self.joinable.fullmatch(f)]
+        joined, alone = [], []
+        for f in new:
+            sure = self.joinable.fullmatch(f) and f[-1].encode()[-1] not in self.ends
+            (joined if sure else alone).append(f)
         if joined:
             ids = self._encode(["".join(joined)])[0]
             ends = np.cumsum([len(self.bytes_of[i]) for i in ids.tolist()])
@@ -91,15 +111,17 @@ class BoundaryCodec:
                 self.known[f] = ids[a:b].tobytes()
         for f, ids in zip(alone, self._encode(alone)):
             self.known[f] = ids.tobytes()
+        self.used += sum(BYTES_PER_ENTRY + len(f) + len(self.known[f]) for f in new)
 
     def encode(self, text: str) -> bytes:
         """The token ids of ``text`` as packed 32-bit integers."""
-        parts = self.fragments.findall(text)
+        parts = self.split(text)
         try:
             return b"".join(map(self.known.__getitem__, parts))
         except KeyError:
-            if len(self.known) > REMEMBERED_FRAGMENTS:
+            if self.used > REMEMBERED_BYTES:
                 self.known.clear()
+                self.used = 0
             self._learn([f for f in dict.fromkeys(parts) if f not in self.known])
             return b"".join(map(self.known.__getitem__, parts))
 
