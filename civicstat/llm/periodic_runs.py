@@ -13,6 +13,9 @@ different texts, so that no repeat crosses from one into the next.
 
 from __future__ import annotations
 
+from collections import defaultdict
+from itertools import chain, count
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -144,9 +147,8 @@ def runs_of_texts(words: list[list[bytes]]) -> list[np.ndarray]:
     """:func:`find_runs` of each list of words, in one go."""
     sizes = np.array([len(w) for w in words])
     first = np.cumsum(sizes) - sizes
-    numbers: dict[bytes, int] = {}
-    codes = np.fromiter((numbers.setdefault(w, len(numbers)) for ws in words for w in ws),
-                        np.int64, sizes.sum())
+    numbers: dict[bytes, int] = defaultdict(count().__next__)
+    codes = np.fromiter(map(numbers.__getitem__, chain.from_iterable(words)), np.int64, sizes.sum())
     found = find_runs(codes + np.repeat(np.arange(len(words)), sizes) * len(numbers))
     text = np.searchsorted(first + sizes, found[:, 0], side="right")
     found[:, 0] -= first[text]
