@@ -7,11 +7,18 @@ only these few rows ever reach the driver. Rules:
 * NULL (and NaN) never satisfies a bound, so it counts as a failure.
 * An empty table passes a range check (nothing violates it); use
   :func:`non_empty_check` where rows are required.
+
+A report's rules are stated once, as :class:`Rule` and :class:`GroupRule`.
+:func:`rule_checks` turns them into verdicts and :func:`failing_rows` into the
+rows to mend, so the two cannot disagree.
 """
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +27,11 @@ from civicstat.operators.frames import union_all
 
 CHECK_COLUMNS = ("check", "n_rows", "n_failed", "passed")
 
+# Why a row, a group or a whole report is listed by :func:`failing_rows`.
+OUT_OF_RANGE = "out_of_range"
+MISSING_GROUP = "missing_group"
+NO_ROWS = "no_rows"
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -133,6 +145,98 @@ def grouped_range_check(df: DataFrame, name: str, period: str, group: str, value
         *_result(name, F.col("n"), F.col("bad")))
 
 
+@dataclass(frozen=True)
+class Rule:
+    """Bounds for one column of a report.
+
+    ``where`` (SQL) limits the rule to some rows, ``newest_by`` to those of the
+    newest period. With ``largest`` the upper bound, then excluded, is one on
+    the largest value. ``strict`` excludes both bounds.
+    """
+
+    name: str
+    value: str
+    low: float | None = None
+    high: float | None = None
+    strict: bool = False
+    where: str | None = None
+    newest_by: str | None = None
+    largest: bool = False
+
+    def check(self, report: DataFrame) -> DataFrame:
+        return run_checks(report, [self.spec()])
+
+    def spec(self) -> CheckSpec:
+        if self.newest_by:
+            return latest_row_spec(self.name, self.newest_by, self.value, self.low, self.high)
+        if self.largest:
+            return max_below_spec(self.name, self.value, self.high,
+                                  F.expr(self.where) if self.where else None)
+        return range_spec(self.name, self.value, self.low, self.high, self.strict, self.strict)
+
+    def fails(self, report: DataFrame) -> Column:
+        """True for the rows of ``report`` that break the rule."""
+        bad = ~within(self.value, self.low, self.high, self.strict, self.strict or self.largest)
+        if self.where:
+            bad = bad & F.expr(self.where)
+        if self.newest_by:
+            bad = bad & (F.col(self.newest_by) == report.agg(F.max(self.newest_by)).scalar())
+        return F.coalesce(bad, F.lit(False))
+
+
+@dataclass(frozen=True)
+class GroupRule:
+    """Bounds ``(group, low, high)`` for groups that every period of a report must have."""
+
+    name: str
+    period: str
+    group: str
+    value: str
+    bounds: tuple[tuple[str, float, float], ...]
+
+    def check(self, report: DataFrame) -> DataFrame:
+        return grouped_range_check(report, self.name, self.period, self.group, self.value, self.bounds)
+
+    def fails(self, report: DataFrame) -> Column:
+        return reduce(operator.or_, [(F.col(self.group) == name) & ~within(self.value, low, high)
+                                     for name, low, high in self.bounds])
+
+    def missing(self, report: DataFrame) -> DataFrame:
+        """Names of groups that some period lacks; none for an empty report."""
+        lacks = [F.count_if(F.col(self.group) == name) == 0 for name, _, _ in self.bounds]
+        per_period = report.groupBy(self.period).agg(F.array(*[
+            F.when(lack, F.lit(name)) for lack, (name, _, _) in zip(lacks, self.bounds)]).alias("names"))
+        return per_period.select(F.explode("names").alias("name")).where("name is not null").distinct()
+
+
+def rule_checks(report: DataFrame, rules: Sequence[Rule | GroupRule]) -> DataFrame | None:
+    """A verdict for each rule; rules on columns share one pass. None without rules."""
+    own = [r.spec() for r in rules if isinstance(r, Rule)]
+    parts = ([run_checks(report, own)] if own else []) + [
+        r.check(report) for r in rules if isinstance(r, GroupRule)]
+    return union_all(parts) if parts else None
+
+
+def as_readable_text(report: DataFrame) -> Column:
+    """A row's column names and values as one JSON text, nulls included."""
+    return F.to_json(F.struct(*report.columns), {"ignoreNullFields": "false"})
+
+
+def failing_rows(report: DataFrame, rules: Sequence[Rule | GroupRule]) -> DataFrame:
+    """Rows ``(reason, failing_row)``: all rows that break a rule, missing groups, or an empty report.
+
+    The report is read several times, so pass one that is written or cheap.
+    """
+    row = lambda reason, text: [F.lit(reason).alias("reason"), text.cast("string").alias("failing_row")]
+    parts = [report.agg(F.count(F.lit(1)).alias("n")).where("n = 0").select(*row(NO_ROWS, F.lit(None)))]
+    if rules:
+        broken = reduce(operator.or_, [r.fails(report) for r in rules])
+        parts.append(report.where(broken).select(*row(OUT_OF_RANGE, as_readable_text(report))))
+    parts += [r.missing(report).select(*row(MISSING_GROUP, F.col("name")))
+              for r in rules if isinstance(r, GroupRule)]
+    return union_all(parts)
+
+
 def combine(checks: Sequence[DataFrame], report: str | None = None) -> DataFrame:
     """Union check rows, optionally labelled with the report they belong to."""
     out = union_all(checks)

@@ -147,13 +147,16 @@ def air_quality_latest_all_measures(measurements: DataFrame, periods: DataFrame,
     )
 
 
+VALUE_RULE = quality.Rule("values_within_0_100", "Value", 0, 100)
+
+
 def air_quality_checks(report: DataFrame) -> DataFrame:
     """Per pollutant: every value within [0, 100], NULL failing.
 
     Every published pollutant gets a row; one with no rows at all (no
     yearly period for community districts) fails by itself.
     """
-    ok = quality.within("Value", 0, 100)
+    ok = ~VALUE_RULE.fails(report)
     agg = report.groupBy("pollutant").agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_if(~ok).alias("n_failed")
     )
@@ -170,6 +173,15 @@ def air_quality_checks(report: DataFrame) -> DataFrame:
     )
 
 
+def failing_pollutant_rows(report: DataFrame) -> DataFrame:
+    """Rows ``(reason, failing_row)``: values out of bounds, and pollutants without any row."""
+    bad = report.where(VALUE_RULE.fails(report)).select(
+        F.lit(quality.OUT_OF_RANGE).alias("reason"), quality.as_readable_text(report).alias("failing_row"))
+    absent = air_quality_checks(report).where("n_rows = 0").select(
+        F.lit(quality.NO_ROWS).alias("reason"), F.col("pollutant").alias("failing_row"))
+    return bad.unionByName(absent)
+
+
 # -- entry points over a folder of landed tables ---------------------------------
 
 def _tables(spark: SparkSession, base_dir: str):

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from civicstat.functions.columns import grade, plain_number
 from civicstat.functions.geo import point
-from civicstat.operators import quality
 from civicstat.operators.measures import best_row_per_key, change_ratio, counts_and_proportions
+from civicstat.operators.quality import Rule
 from civicstat.plans.asof_sql import fiscal_cutoff_cte, plain_number_sql
 from civicstat.sources.tables import SourceTables, as_of_date
 
@@ -189,11 +189,10 @@ def building_energy_use_intensity_by_use_type(benchmarks: DataFrame) -> DataFram
                        weighted.alias("weighted_site_eui"))
 
 
-def grade_share_checks(shares: DataFrame) -> DataFrame:
-    return quality.run_checks(shares, [
-        quality.range_spec("grade_count_at_least_0", "count", low=0),
-        quality.max_below_spec("largest_grade_count_below_50000", "count", LARGEST_GRADE_COUNT),
-    ])
+GRADE_SHARES_RULES = (
+    Rule("grade_count_at_least_0", "count", low=0),
+    Rule("largest_grade_count_below_50000", "count", high=LARGEST_GRADE_COUNT, largest=True),
+)
 
 
 # -- entry points over a folder of landed tables ---------------------------------

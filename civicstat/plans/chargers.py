@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicstat.functions.geo import CITY_BOX, Box, point, within_box
-from civicstat.operators import quality
 from civicstat.operators.frames import union_all
 from civicstat.operators.measures import share_of_total
 from civicstat.sources.tables import SourceTables
@@ -76,10 +75,6 @@ def point_coordinate_audit(layers: dict[str, DataFrame], box: Box = CITY_BOX) ->
     return union_all(audits)
 
 
-def charger_points_checks(points: DataFrame) -> DataFrame:
-    return quality.non_empty_check(points, "at_least_one_station")
-
-
 # -- entry points over a folder of landed tables ---------------------------------
 
 def charger_points_query(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicstat.functions.columns import recode
-from civicstat.operators import quality
 from civicstat.operators.frames import literal_frame
 from civicstat.operators.measures import change_ratio, share_of_total
+from civicstat.operators.quality import GroupRule, Rule
 from civicstat.operators.reshape import latest_year_column, sum_columns_to_rows, year_columns
 from civicstat.sources.tables import SourceTables
 
@@ -140,20 +140,11 @@ def latest_sector_shares(inventory: DataFrame) -> DataFrame:
     return share_of_total(sums, "total", "share")
 
 
-# -- checks -----------------------------------------------------------------------
-
-def emissions_checks(by_sector: DataFrame, by_fuel: DataFrame, buildings: DataFrame,
-                     transport: DataFrame) -> DataFrame:
-    """All checks of the four emissions reports, which publish together."""
-    return quality.combine(
-        [
-            quality.grouped_range_check(by_sector, "sector_totals_within_bounds", "year", "sector",
-                                        "total", SECTOR_BOUNDS),
-            quality.range_check(by_fuel, "fuel_totals_at_least_10000", "total", low=10_000),
-            quality.range_check(buildings, "buildings_change_within_3", "pct_change", -3, 3),
-            quality.range_check(transport, "transportation_change_within_3", "pct_change", -3, 3),
-        ]
-    )
+TOTAL_BY_SECTOR_RULES = (
+    GroupRule("sector_totals_within_bounds", "year", "sector", "total", SECTOR_BOUNDS),)
+BUILDINGS_BY_FUEL_RULES = (Rule("fuel_totals_at_least_10000", "total", low=10_000),)
+BUILDINGS_CHANGE_RULES = (Rule("buildings_change_within_3", "pct_change", -3, 3),)
+TRANSPORTATION_CHANGE_RULES = (Rule("transportation_change_within_3", "pct_change", -3, 3),)
 
 
 # -- entry points over a folder of landed tables ---------------------------------

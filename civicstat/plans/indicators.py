@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicstat.functions.columns import plain_number
-from civicstat.operators import quality
+from civicstat.operators.quality import Rule
 from civicstat.plans.asof_sql import fiscal_cutoff_cte, plain_number_sql
 from civicstat.sources.tables import SourceTables, last_complete_fiscal_year
 
@@ -110,18 +110,11 @@ def indicator_year_over_year(indicators: DataFrame, metadata: DataFrame) -> Data
 
 # -- checks -----------------------------------------------------------------------
 
-def bicycle_lane_miles_checks(report: DataFrame) -> DataFrame:
-    return quality.range_check(report, "miles_within_0_300", "miles", 0, 300)
-
-
-def bike_parking_spaces_checks(report: DataFrame) -> DataFrame:
-    return quality.latest_row_check(report, "newest_year_within_0_20000", "fiscalyear",
-                                    "bike_parking_spaces", 0, 20000)
-
-
-def ev_fleet_count_checks(report: DataFrame) -> DataFrame:
-    return quality.latest_row_check(report, "newest_year_within_0_50000", "fiscalyear",
-                                    "electric_vehicles", 0, 50000)
+BICYCLE_LANE_MILES_RULES = (Rule("miles_within_0_300", "miles", 0, 300),)
+BIKE_PARKING_SPACES_RULES = (Rule("newest_year_within_0_20000", "bike_parking_spaces", 0, 20_000,
+                                  newest_by="fiscalyear"),)
+EV_FLEET_COUNT_RULES = (Rule("newest_year_within_0_50000", "electric_vehicles", 0, 50_000,
+                             newest_by="fiscalyear"),)
 
 
 # -- entry points over a folder of landed tables ---------------------------------

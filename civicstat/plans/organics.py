@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicstat.operators import quality
+from civicstat.operators.quality import Rule
 from civicstat.operators.reshape import columns_to_rows
 from civicstat.sources.tables import SourceTables
 
@@ -23,15 +23,13 @@ def organics_collection(participation: DataFrame) -> DataFrame:
     return long.select(F.col("fiscal_year").cast("int"), "measure", F.col("count").cast("long"))
 
 
-def organics_checks(report: DataFrame) -> DataFrame:
-    measure = F.col("measure")
-    return quality.run_checks(report, [
-        quality.range_spec("counts_at_least_0", "count", low=0),
-        quality.max_below_spec("schools_below_10000", "count", 10_000,
-                               where=measure == MEASURES["schools_enrolled"]),
-        quality.max_below_spec("small_buildings_below_5000000", "count", 5_000_000,
-                               where=measure == MEASURES["buildings_1_to_9_units"]),
-    ])
+ORGANICS_COLLECTION_RULES = (
+    Rule("counts_at_least_0", "count", low=0),
+    Rule("schools_below_10000", "count", high=10_000, largest=True,
+         where=f"measure = '{MEASURES['schools_enrolled']}'"),
+    Rule("small_buildings_below_5000000", "count", high=5_000_000, largest=True,
+         where=f"measure = '{MEASURES['buildings_1_to_9_units']}'"),
+)
 
 
 def organics_collection_query(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from civicstat.functions.columns import caseless_in
 from civicstat.functions.periods import year_span_label
-from civicstat.operators import quality
+from civicstat.operators.quality import Rule
 from civicstat.plans.asof_sql import fiscal_cutoff_cte
 from civicstat.sources.tables import SourceTables, last_complete_calendar_year
 
@@ -141,17 +141,11 @@ def pending_mw_by_county(projects: DataFrame) -> DataFrame:
     )
 
 
-def solar_checks(by_year: DataFrame, progress: DataFrame) -> DataFrame:
-    """Checks of the three solar reports, which publish together."""
-    return quality.combine(
-        [
-            quality.range_check(by_year, "yearly_mw_within_0_500", "total_installed_mw", 0, 500),
-            quality.run_checks(progress, [
-                quality.range_spec("installed_within_0_1000", "installed", 0, 1000),
-                quality.range_spec("remaining_within_0_1000", "remaining", 0, 1000),
-            ]),
-        ]
-    )
+MW_BY_YEAR_RULES = (Rule("yearly_mw_within_0_500", "total_installed_mw", 0, 500),)
+GOAL_PROGRESS_RULES = (
+    Rule("installed_within_0_1000", "installed", 0, 1000),
+    Rule("remaining_within_0_1000", "remaining", 0, 1000),
+)
 
 
 # -- entry points over a folder of landed tables ---------------------------------

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicstat.functions.columns import recode
-from civicstat.operators import quality
 from civicstat.operators.measures import share_of_total
+from civicstat.operators.quality import Rule
 from civicstat.plans.asof_sql import LOCAL_AS_OF_DATE_SQL
 from civicstat.sources.tables import SourceTables, as_of_date
 
@@ -112,8 +112,8 @@ def ev_first_registrations_by_month(registrations: DataFrame, metadata: DataFram
     )
 
 
-def electric_vehicles_registered_checks(report: DataFrame) -> DataFrame:
-    return quality.range_check(report, "vehicle_count_within_0_5000000", "vehicle_count", 0, 5_000_000)
+ELECTRIC_VEHICLES_REGISTERED_RULES = (
+    Rule("vehicle_count_within_0_5000000", "vehicle_count", 0, 5_000_000),)
 
 
 # -- entry points over a folder of landed tables ---------------------------------

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicstat.functions.periods import fiscal_year_of_month, month_label_month, month_label_year
+from civicstat.operators.quality import Rule
 from civicstat.plans.asof_sql import MONTH_NUMBER_SQL, MONTH_YEAR_SQL, fiscal_cutoff_cte
 from civicstat.sources.tables import SourceTables, last_complete_fiscal_year
 
@@ -86,6 +87,9 @@ def diversion_rate(tons: DataFrame, keys: list[str]) -> DataFrame:
     return sums.select(*keys, rate.cast("double").alias("diversion_rate"))
 
 
+DIVERSION_RATE_RULES = (Rule("rate_strictly_between_0_1", "diversion_rate", 0, 1, strict=True),)
+
+
 def diversion_rate_by_borough(tonnage: DataFrame, metadata: DataFrame,
                               first_fy: int = FIRST_FISCAL_YEAR) -> DataFrame:
     """Diversion rate per fiscal year and borough (borough text as written)."""

@@ -84,6 +84,24 @@ def mark_complete(spark: SparkSession, folder: str) -> None:
     fs.create(jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS"), True).close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file; it appears whole or not at all on stores that publish on close."""
+    fs, p = _fs(spark, path)
+    out = fs.create(p, True)
+    out.write(bytearray(text.encode()))
+    out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    fs, p = _fs(spark, path)
+    stream = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
 # Characters Hadoop path globbing treats as patterns.
 _GLOB_CHARS = "\\[]{}*?"
 

@@ -7,6 +7,8 @@ filters into the scan of whatever each report uses.
 
 from __future__ import annotations
 
+import copy
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,6 +72,12 @@ class SourceTables:
             self._opened[name] = read_table(self.spark, self.base_dir, name)
         return self._opened[name]
 
+    def replaced(self, **tables: DataFrame) -> SourceTables:
+        """The same accessor with other contents for the tables named."""
+        other = copy.copy(self)
+        other._opened = {**self._opened, **tables}
+        return other
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)

@@ -117,13 +117,11 @@ def rates_from_sums(sums: DataFrame, metadata: DataFrame,
 
 
 def _diversion_checks(outputs: dict[str, DataFrame]) -> DataFrame:
-    return quality.range_check(outputs["diversion_rate"], "rate_strictly_between_0_1",
-                               "diversion_rate", 0, 1, low_strict=True, high_strict=True)
+    return quality.rule_checks(outputs["diversion_rate"], waste.DIVERSION_RATE_RULES)
 
 
 def _diversion_violations(outputs: dict[str, DataFrame]) -> DataFrame:
-    ok = quality.within("diversion_rate", 0, 1, low_strict=True, high_strict=True)
-    return outputs["diversion_rate"].where(~ok)
+    return quality.failing_rows(outputs["diversion_rate"], waste.DIVERSION_RATE_RULES)
 
 
 def start_diversion_rate_stream(spark: SparkSession, source_dir: str,

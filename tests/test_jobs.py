@@ -5,6 +5,7 @@ import os
 import shutil
 
 from civicstat.plans import jobs
+from civicstat.sinks.publish import current_outputs
 
 
 def test_jobs_are_independent(spark, data_root, scratch):
@@ -43,6 +44,9 @@ def test_rerun_rewrites_outputs_whole(spark, data_root, scratch):
     assert not os.path.exists(staging) or not os.listdir(staging)
     pm = spark.read.option("header", True).csv(f"{out}/PM25_by_CD")
     assert pm.columns == ["GeoID", "Year", "Value", "Unit", "MeasureName"] and pm.count() > 0
+    in_place = {r.job: r.published_rows for r in jobs.published_rows(spark, out).collect()}
+    assert {job for job, n in in_place.items() if n} == {job for job, s in first.items() if s == "published"}
+    assert sum(in_place.values()) == sum(r.n_rows for r in current_outputs(spark, out).collect())
 
 
 def test_report_check_results_cover_every_job(spark, data_root):

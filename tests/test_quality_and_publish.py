@@ -164,3 +164,36 @@ def test_several_checks_in_one_pass(spark):
         "has_rows": (3, 0, True),
         "newest_within_0_100": (1, 0, True),
     }
+
+
+def test_manifests_outlast_the_process_and_tell_what_is_published(spark, scratch, monkeypatch):
+    out = os.path.join(scratch, "out")
+    checks = lambda o: quality.range_check(o["a"], "k_within_0_9", "k", 0, 9)
+    run = lambda n, k: publish_if_valid(
+        spark, {name: spark.range(n).selectExpr(f"{k} as k") for name in ("a", "b")}, {}, checks, out).published
+    state = lambda: sorted((r.output, r.n_rows) for r in publish.current_outputs(spark, out).collect())
+    assert state() == []
+    assert run(3, 1) and state() == [("a", 3), ("b", 3)]
+    monkeypatch.setattr(publish, "_PLACED_HERE", set())  # as after a restart
+    assert not run(5, 99) and state() == [("a", 3), ("b", 3)]
+    move = publish.move_path
+
+    def stop_before_manifest(session, source, target):
+        if source.endswith(publish.MANIFEST):
+            raise KeyboardInterrupt
+        move(session, source, target)
+
+    monkeypatch.setattr(publish, "move_path", stop_before_manifest)
+    with pytest.raises(KeyboardInterrupt):
+        run(4, 2)
+    monkeypatch.setattr(publish, "move_path", move)
+    assert not run(5, 99) and state() == [("a", 4), ("b", 4)]
+    assert len(_csv_rows(spark, f"{out}/a")) == 4 and not os.listdir(f"{out}/_staging")
+
+
+def test_snapshots_replace_their_own_earlier_versions(spark, scratch):
+    out = os.path.join(scratch, "out")
+    for n in (1, 2, 3):
+        publish.replace_snapshot(spark, spark.range(n), out, "s")
+        assert spark.read.parquet(f"{out}/s").count() == n
+    assert not os.path.exists(f"{out}/_history") and not glob.glob(f"{out}/_replaced/s/*")
