@@ -47,11 +47,12 @@ def zero_length_files(spark: SparkSession, folder: str, glob: str = "*") -> list
     """Full paths of empty files in ``folder`` matching ``glob``.
 
     File scans skip zero-length files, so a listing is the only way to see
-    them; it reads metadata only.
+    them; it reads metadata only. Markers such as ``_SUCCESS`` are left out.
     """
     fs, p = _fs(spark, f"{folder.rstrip('/')}/{glob}")
     found = fs.globStatus(p) or []
-    return sorted(s.getPath().toString() for s in found if s.isFile() and s.getLen() == 0)
+    return sorted(s.getPath().toString() for s in found if s.isFile() and s.getLen() == 0
+                  and not s.getPath().getName().startswith(("_", ".")))
 
 
 def scan_path(spark: SparkSession, path: str) -> str:
