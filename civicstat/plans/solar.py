@@ -14,7 +14,11 @@ from civicstat.functions.columns import caseless_in
 from civicstat.functions.periods import year_span_label
 from civicstat.operators.quality import Rule
 from civicstat.plans.asof_sql import fiscal_cutoff_cte
-from civicstat.sources.tables import SourceTables, last_complete_calendar_year
+from civicstat.sources.tables import (
+    SourceTables,
+    complete_calendar_years_end,
+    last_complete_calendar_year,
+)
 
 DATASET = "solar_projects"
 # The city's counties as named in the state table (letter case varies there).
@@ -35,6 +39,11 @@ def city_projects(projects: DataFrame) -> DataFrame:
     )
 
 
+def before_cutoff(projects: DataFrame, metadata: DataFrame) -> DataFrame:
+    """Projects connected before the end of the latest complete calendar year."""
+    return projects.where(F.col("interconnection_date") < complete_calendar_years_end(metadata, DATASET))
+
+
 def pace_needed(remaining: Column, year: Column) -> Column:
     """Yearly MW still needed after ``year`` to reach the goal; NULL when no years remain."""
     years_left = F.lit(GOAL_YEAR) - year
@@ -43,9 +52,8 @@ def pace_needed(remaining: Column, year: Column) -> Column:
 
 def mw_by_year(projects: DataFrame, metadata: DataFrame) -> DataFrame:
     """City MW installed per calendar year of interconnection, up to the last complete year."""
-    cy = last_complete_calendar_year(metadata, DATASET)
-    rows = city_projects(projects).withColumn("year", F.year("interconnection_date"))
-    rows = rows.where(F.col("year") <= cy)
+    rows = before_cutoff(city_projects(projects), metadata).withColumn(
+        "year", F.year("interconnection_date"))
     return rows.groupBy("year").agg(
         _mw(F.col("estimated_pv_system_size")).cast("double").alias("total_installed_mw")
     )
@@ -53,11 +61,8 @@ def mw_by_year(projects: DataFrame, metadata: DataFrame) -> DataFrame:
 
 def mw_by_county_year(projects: DataFrame, metadata: DataFrame) -> DataFrame:
     """MW installed per county (upper-cased) and calendar year, statewide."""
-    cy = last_complete_calendar_year(metadata, DATASET)
-    rows = projects.where(
-        F.col("county").isNotNull() & F.col("interconnection_date").isNotNull()
-    ).withColumns({"county": F.upper("county"), "year": F.year("interconnection_date")})
-    rows = rows.where(F.col("year") <= cy)
+    rows = before_cutoff(projects, metadata).where(F.col("county").isNotNull()).withColumns(
+        {"county": F.upper("county"), "year": F.year("interconnection_date")})
     return rows.groupBy("county", "year").agg(
         _mw(F.col("estimated_pv_system_size")).cast("double").alias("total_installed_mw")
     )
@@ -66,11 +71,8 @@ def mw_by_county_year(projects: DataFrame, metadata: DataFrame) -> DataFrame:
 def goal_progress(projects: DataFrame, metadata: DataFrame) -> DataFrame:
     """MW installed since 2014 through the last complete year, what remains and the pace needed."""
     cy = last_complete_calendar_year(metadata, DATASET)
-    day = F.to_date("interconnection_date")
-    rows = city_projects(projects).where(
-        (day >= F.make_date(F.lit(GOAL_FIRST_YEAR), F.lit(1), F.lit(1)))
-        & (day <= F.make_date(cy, F.lit(12), F.lit(31)))
-    )
+    since = F.lit(f"{GOAL_FIRST_YEAR}-01-01").cast("timestamp_ntz")
+    rows = before_cutoff(city_projects(projects), metadata).where(F.col("interconnection_date") >= since)
     installed = rows.agg(
         F.coalesce(_mw(F.col("estimated_pv_system_size")), F.lit(0.0)).alias("installed")
     )

@@ -44,14 +44,21 @@ def list_files(spark: SparkSession, folder: str, suffix: str = "") -> list[str]:
 
 
 def zero_length_files(spark: SparkSession, folder: str, glob: str = "*") -> list[str]:
-    """Full paths of empty files in ``folder`` matching ``glob``.
+    """Full paths of empty files in ``folder`` matching ``glob``."""
+    return [path for path, _ in new_zero_length_files(spark, folder, glob)]
+
+
+def new_zero_length_files(spark: SparkSession, folder: str, glob: str = "*",
+                          since: int = 0) -> list[tuple[str, int]]:
+    """Paths and modification times (ms) of empty files changed at ``since`` or later.
 
     File scans skip zero-length files, so a listing is the only way to see
     them; it reads metadata only. Markers such as ``_SUCCESS`` are left out.
     """
     fs, p = _fs(spark, f"{folder.rstrip('/')}/{glob}")
     found = fs.globStatus(p) or []
-    return sorted(s.getPath().toString() for s in found if s.isFile() and s.getLen() == 0
+    return sorted((s.getPath().toString(), s.getModificationTime()) for s in found
+                  if s.isFile() and s.getLen() == 0 and s.getModificationTime() >= since
                   and not s.getPath().getName().startswith(("_", ".")))
 
 

@@ -140,6 +140,17 @@ def last_complete_calendar_year(metadata: DataFrame, dataset: str) -> Column:
     )
 
 
+def complete_calendar_years_end(metadata: DataFrame, dataset: str) -> Column:
+    """First moment after the latest complete calendar year, as a scalar subquery.
+
+    Comparing a stored timestamp with it keeps the cutoff a plain bound, which
+    file scans use to skip row groups; a condition on the column's year is not.
+    """
+    year = last_calendar_year(local_date("data_updated_at"))
+    return metadata.where(F.col("dataset") == F.lit(dataset)).select(
+        F.make_date(year + 1, F.lit(1), F.lit(1)).cast("timestamp_ntz").alias("end")).scalar()
+
+
 def data_updated_text(metadata: DataFrame, dataset: str) -> Column:
     """The dataset's ``data_updated_at`` text exactly as published."""
     return (

@@ -28,7 +28,7 @@ from civicstat.plans.vehicles import fuel_group_rows
 from civicstat.operators import quality
 from civicstat.operators.frames import literal_frame
 from civicstat.operators.measures import share_of_total
-from civicstat.sinks.paths import literal_path, path_exists, scan_path, zero_length_files
+from civicstat.sinks.paths import literal_path, new_zero_length_files, path_exists, scan_path
 from civicstat.sinks.publish import Sink, publish_if_valid, replace_snapshot
 from civicstat.sources.tables import last_complete_fiscal_year
 
@@ -208,8 +208,8 @@ def start_extract_row_audit_stream(spark: SparkSession, landing_dir: str,
     counts are left-joined to the listing, so a file with no rows gets 0. Results are written per batch id, so a replayed batch rewrites
     its own rows (an earlier copy moves under ``_history``) and a restart
     counts no file twice. File scans skip zero-length files altogether, so
-    each batch also refreshes a snapshot of the zero-length files in the
-    landing folder.
+    each batch also looks for those that arrived since the newest one it
+    remembers, and records only them.
     """
     files = (
         spark.readStream.format("binaryFile")
@@ -238,15 +238,25 @@ def start_extract_row_audit_stream(spark: SparkSession, landing_dir: str,
                 truncation_status(n).alias("status"),
             )
             replace_snapshot(spark, result, f"{out_dir}/{EXTRACT_AUDIT}", f"batch={epoch_id}")
-        empty = literal_frame(
-            spark, [(p,) for p in zero_length_files(spark, landing_dir, glob)], "path string"
-        )
-        replace_snapshot(spark, empty.select(_base_name("path").alias("file_name")), out_dir,
-                         EMPTY_EXTRACTS)
+        seen = empty_extracts(spark, out_dir)
+        since = seen.agg(F.max("modified")).first()[0] or 0
+        found = literal_frame(spark, new_zero_length_files(spark, landing_dir, glob, since),
+                              "path string, modified long")
+        new = found.select(_base_name("path").alias("file_name"), "modified").join(
+            seen, "file_name", "left_anti")
+        replace_snapshot(spark, new, f"{out_dir}/{EMPTY_EXTRACTS}", f"batch={epoch_id}")
 
     return _start(files, on_batch, checkpoint_dir, "append", processing_time)
 
 
+def empty_extracts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Rows ``(file_name, modified)`` of the zero-length files recorded so far."""
+    path, kinds = f"{out_dir}/{EMPTY_EXTRACTS}", "file_name string, modified long"
+    if not path_exists(spark, path):
+        return literal_frame(spark, [], kinds)
+    return spark.read.schema(kinds).parquet(path).select("file_name", "modified")
+
+
 def extract_row_audit_result(spark: SparkSession, out_dir: str) -> DataFrame:
     """Rows per landed file so far, empty files included."""
     cols = ["file_name", "n_rows", "status"]
@@ -254,7 +264,6 @@ def extract_row_audit_result(spark: SparkSession, out_dir: str) -> DataFrame:
         counted = spark.read.parquet(f"{out_dir}/{EXTRACT_AUDIT}").select(*cols)
     else:  # only empty files have arrived so far
         counted = literal_frame(spark, [], "file_name string, n_rows long, status string")
-    empty = spark.read.parquet(f"{out_dir}/{EMPTY_EXTRACTS}").select(
-        "file_name", F.lit(0).cast("long").alias("n_rows"), F.lit("empty").alias("status")
-    )
+    empty = empty_extracts(spark, out_dir).select(
+        "file_name", F.lit(0).cast("long").alias("n_rows"), F.lit("empty").alias("status")).distinct()
     return counted.unionByName(empty.join(counted, "file_name", "left_anti"))

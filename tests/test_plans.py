@@ -5,7 +5,7 @@ import io
 
 import pytest
 
-from civicstat.plans import air_quality, buildings, vehicles
+from civicstat.plans import air_quality, audits, buildings, solar, vehicles
 from test_reports_vs_sql import CASES
 
 
@@ -39,3 +39,16 @@ def test_newest_period_does_not_shuffle_the_facts(spark, sf001):
     text = plan_text(air_quality.air_quality_latest_all_measures_query(spark, sf001))
     assert "BroadcastHashJoin" in text
     assert "SortMergeJoin" not in text
+
+
+@pytest.mark.parametrize("query", [
+    solar.solar_mw_by_year_query, solar.solar_goal_progress_query, solar.solar_mw_by_county_year_query])
+def test_year_cutoffs_bound_the_scan(spark, sf001, query):
+    # The bound is worked out from the metadata when the scan starts.
+    assert "LessThan(interconnection_date,ScalarSubquery" in plan_text(query(spark, sf001))
+
+
+def test_repeated_rows_are_shuffled_as_digests(spark, sf001):
+    text = plan_text(audits.repeated_rows("t", spark.read.parquet(f"{sf001}/building_benchmarks.parquet")))
+    shuffled = [part.splitlines()[1] for part in text.split(") Exchange\n")[1:]]
+    assert shuffled and not any("property_name" in columns for columns in shuffled)
