@@ -126,10 +126,19 @@ def air_quality_district_change(measurements: DataFrame, periods: DataFrame) ->
     return ends.withColumn("change", (F.col("latest_value") - F.col("first_value")).cast("double"))
 
 
+def periods_with_data(measurements: DataFrame) -> DataFrame:
+    """Rows per measure, geography type and time period: small, however many measurements there are."""
+    return measurements.groupBy("MeasureID", "GeoType", "TimePeriodID").agg(
+        F.count(F.lit(1)).alias("n_rows"))
+
+
 def air_quality_latest_all_measures(measurements: DataFrame, periods: DataFrame,
-                                    catalog: DataFrame) -> DataFrame:
+                                    catalog: DataFrame, with_data: DataFrame | None = None) -> DataFrame:
     """Every row of the newest yearly period of each measure and geography type.
 
+    Give ``with_data`` (see :func:`periods_with_data`) where that summary is kept
+    current as extracts land; the measurements are then scanned once, not twice.
+
     The newest period per (measure, geography type) is an aggregate with one
     row per combination; it is written to the shared work folder and read
     back, which tells Spark its size, so that the large fact side (grid cells grow with coverage) is never
@@ -137,7 +146,9 @@ def air_quality_latest_all_measures(measurements: DataFrame, periods: DataFrame,
     """
     yearly, measures = dimensions(periods, catalog)
     rows = measurements.join(yearly, "TimePeriodID")
-    latest = rows.groupBy("MeasureID", "GeoType").agg(F.max("period_rank").alias("period_rank"))
+    known = periods_with_data(measurements) if with_data is None else with_data
+    latest = known.join(yearly, "TimePeriodID").groupBy("MeasureID", "GeoType").agg(
+        F.max("period_rank").alias("period_rank"))
     newest = rows.join(written_table(latest, "newest-periods"),
                        ["MeasureID", "GeoType", "period_rank"])
     out = with_catalog(newest, measures)

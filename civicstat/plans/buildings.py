@@ -22,6 +22,9 @@ DATASET = "building_benchmarks"
 NOT_AVAILABLE = "Not Available"
 LARGEST_GRADE_COUNT = 50_000
 
+# Source columns of the published point layer.
+PUBLISHED = ("energy_star_score", "address_1", "city", "largest_property_use_type", "latitude", "longitude")
+
 
 def scored_rows(benchmarks: DataFrame) -> DataFrame:
     """Submissions with a score (not NULL, not 'Not Available'), with number and grade."""
@@ -39,8 +42,15 @@ def newest_year(benchmarks: DataFrame) -> DataFrame:
 
 
 def best_submission(scored: DataFrame, keys: list[str]) -> DataFrame:
-    """One row per key: the greatest numeric score; non-numbers rank lowest."""
-    return best_row_per_key(scored, keys, [F.col("_score").desc_nulls_last()])
+    """One row per key: the greatest numeric score; non-numbers rank lowest.
+
+    Of equal scores the latest submission stands, then the first by every
+    published column, so reruns publish the same rows.
+    """
+    ties = [F.col(c) for c in PUBLISHED if c in scored.columns]
+    if "generation_date" in scored.columns:
+        ties.insert(0, F.col("generation_date").desc_nulls_last())
+    return best_row_per_key(scored, keys, [F.col("_score").desc_nulls_last(), *ties])
 
 
 def building_score_points(benchmarks: DataFrame) -> DataFrame:

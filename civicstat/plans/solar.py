@@ -70,7 +70,8 @@ def mw_by_county_year(projects: DataFrame, metadata: DataFrame) -> DataFrame:
 
 def goal_progress(projects: DataFrame, metadata: DataFrame) -> DataFrame:
     """MW installed since 2014 through the last complete year, what remains and the pace needed."""
-    cy = last_complete_calendar_year(metadata, DATASET)
+    # One subquery serves the scan's bound and the figures, so that it stays a plain bound.
+    cy = F.year(complete_calendar_years_end(metadata, DATASET)) - 1
     since = F.lit(f"{GOAL_FIRST_YEAR}-01-01").cast("timestamp_ntz")
     rows = before_cutoff(city_projects(projects), metadata).where(F.col("interconnection_date") >= since)
     installed = rows.agg(

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from civicstat.plans import waste
+from civicstat.plans import air_quality, waste
 from civicstat.plans.audits import truncation_status
 from civicstat.plans.vehicles import fuel_group_rows
 from civicstat.operators import quality
@@ -59,6 +59,15 @@ REGISTRATION_SCHEMA = T.StructType(
     ]
 )
 
+# Declared schema of the measurement columns that tell which periods have data.
+MEASUREMENT_KEYS_SCHEMA = T.StructType(
+    [
+        T.StructField("MeasureID", T.IntegerType()),
+        T.StructField("GeoType", T.StringType()),
+        T.StructField("TimePeriodID", T.IntegerType()),
+    ]
+)
+
 # Fixed schema of Spark's binaryFile source; only path is selected, so file
 # contents are never read by the listing.
 BINARY_FILE_SCHEMA = T.StructType(
@@ -72,6 +81,7 @@ BINARY_FILE_SCHEMA = T.StructType(
 
 DIVERSION_SUMS = "diversion_rate_sums"
 EV_COUNTS = "electric_vehicles_registered_counts"
+PERIODS_WITH_DATA = "air_quality_periods_with_data"
 EXTRACT_AUDIT = "extract_row_audit"
 EMPTY_EXTRACTS = "extract_row_audit_empty_files"
 
@@ -190,6 +200,32 @@ def electric_vehicles_stream_result(spark: SparkSession, out_dir: str) -> DataFr
     return share_of_total(counts, "vehicle_count", "pct")
 
 
+# -- periods that have air-quality data --------------------------------------------
+
+def start_periods_with_data_stream(spark: SparkSession, source_dir: str, checkpoint_dir: str,
+                                   out_dir: str, schema: T.StructType = MEASUREMENT_KEYS_SCHEMA,
+                                   file_format: str = "parquet", max_files_per_trigger: int | None = None,
+                                   processing_time: str | None = None) -> StreamingQuery:
+    """Keep the summary of periods with data current as measurement files arrive.
+
+    Its state is one row per measure, geography type and period. Reports on
+    the newest period take the summary instead of scanning all measurements
+    to find that period.
+    """
+    stream = _file_stream(spark, source_dir, schema, file_format, max_files_per_trigger)
+
+    def on_batch(batch: DataFrame, epoch_id: int) -> None:
+        replace_snapshot(spark, batch, out_dir, PERIODS_WITH_DATA)
+
+    return _start(air_quality.periods_with_data(stream), on_batch, checkpoint_dir, "complete",
+                  processing_time)
+
+
+def periods_with_data_result(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The latest summary: rows per measure, geography type and time period."""
+    return spark.read.parquet(f"{out_dir}/{PERIODS_WITH_DATA}")
+
+
 # -- rows per landed extract file ----------------------------------------------------
 
 def _base_name(path_col: str) -> F.Column:

@@ -5,7 +5,9 @@ import io
 
 import pytest
 
+from civicstat.operators.joins import written_table
 from civicstat.plans import air_quality, audits, buildings, solar, vehicles
+from civicstat.sources.tables import SourceTables
 from test_reports_vs_sql import CASES
 
 
@@ -52,3 +54,13 @@ def test_repeated_rows_are_shuffled_as_digests(spark, sf001):
     text = plan_text(audits.repeated_rows("t", spark.read.parquet(f"{sf001}/building_benchmarks.parquet")))
     shuffled = [part.splitlines()[1] for part in text.split(") Exchange\n")[1:]]
     assert shuffled and not any("property_name" in columns for columns in shuffled)
+
+
+def test_a_summary_of_periods_spares_a_scan(spark, sf001):
+    t = SourceTables(spark, sf001)
+    summary = written_table(air_quality.periods_with_data(t.air_measurements), "periods")
+    args = (t.air_measurements, t.air_time_periods, t.air_measure_catalog)
+    report = air_quality.air_quality_latest_all_measures(*args, summary)
+    assert plan_text(report).count("/air_measurements.parquet]") == 1
+    rows = lambda df: sorted(map(str, df.collect()))
+    assert rows(report) == rows(air_quality.air_quality_latest_all_measures(*args))
