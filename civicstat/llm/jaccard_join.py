@@ -1,11 +1,11 @@
 """Join texts that share most of their word shingles: MinHash LSH forest, exact verification.
 
-Each text has one signature per tree, a sequence of min-hashes. Sorted
-signatures form a prefix trie; texts that share a prefix are candidates.
-Matched prefixes are shortened from the full length until texts at the
-threshold meet in some tree with the target recall. Candidates are verified
-exactly on their whole shingle sets, each pair in the first tree where it
-meets.
+Each text has one signature per tree, a sequence of min-hashes; texts that share
+a prefix in some tree are candidates. Since every link at the threshold has to
+be found, not just the nearest texts, the prefix is shortened to the same
+length for all texts: the longest at which texts at the threshold meet with the
+target recall. Candidates are verified exactly on their whole shingle sets,
+each pair in the first tree where it meets.
 
 Texts with equal shingle sets are one class and compared once. Large groups
 are cut into tiles of bounded size, which return each class's number of links

@@ -2,8 +2,9 @@
 
 Counting runs on all training rows: each task counts hashed 1- to 3-grams
 per language and Spark adds the counts up. The log-probabilities form one
-matrix of fixed width per language, which is broadcast; texts are scored in
-batches with numpy.
+matrix of fixed width per language, which is broadcast. Texts are scored in
+batches with numpy: only the matrix rows of n-grams that occur are looked up,
+for many texts at a time.
 """
 
 from __future__ import annotations
@@ -23,9 +24,16 @@ from civicstat.llm.common import ROWS_AT_A_TIME, read_table, with_text_results
 # as many numbers, whatever the size of the collection.
 BUCKETS = 1 << 15
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]")
+# Letters, and a few other characters such as fractions and superscripts.
+LETTER_LIKE = re.compile(r"[^\W\d_]")
 # Characters that are hashed at a time; bounds memory for very long texts.
 CHUNK = 1 << 20
+# Looked-up probabilities held at a time while scoring.
+LOOKUPS = 1 << 20
+
+
+def has_letter(text: str) -> bool:
+    return any(c[0].isalpha() for c in LETTER_LIKE.finditer(text))
 
 
 def gram_counts(text: str) -> np.ndarray:
@@ -52,13 +60,46 @@ class LanguageModel:
         self.columns = np.ascontiguousarray(log_probabilities.T)
         self.prior = prior
 
-    def predict(self, text: str) -> tuple[str, float]:
-        """The likeliest language and its probability; ``und`` and 0 for a text without letters."""
-        if not self.languages or not LETTER.search(text):
-            return UNDETERMINED, 0.0
-        scores = self.prior + gram_counts(text) @ self.columns
-        best = int(scores.argmax())
-        return self.languages[best], float(1 / np.exp(scores - scores[best]).sum())
+    def _add_scores(self, scores: np.ndarray, pieces: list[tuple[int, str, int]]) -> None:
+        """Add the log-probabilities of all n-grams of ``pieces``: text number, characters, n-grams begun."""
+        texts, parts, begun = zip(*pieces)
+        codes = np.frombuffer("".join(parts).encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
+        sizes = np.array([len(p) for p in parts])
+        starts = np.cumsum(sizes) - sizes
+        left = np.repeat(starts + sizes, sizes) - np.arange(len(codes))
+        begins = np.arange(len(codes)) < np.repeat(starts + begun, sizes)
+        grams = codes
+        for size in (1, 2, 3):
+            if size > 1:
+                grams = grams[:-1] * np.uint32(0x01000193) + codes[size - 1:]
+            hashed = (grams + np.uint32(size)) * np.uint32(0x9E3779B1) >> np.uint32(17)
+            at = np.flatnonzero(begins[:len(grams)] & (left[:len(grams)] >= size))
+            found = np.zeros((len(codes), len(self.languages)))
+            found[at] = self.columns[hashed[at]]
+            np.add.at(scores, np.array(texts), np.add.reduceat(found, starts))
+
+    def predict(self, texts: list[str]) -> list[tuple[str, float]]:
+        """Each text's likeliest language and its probability; ``und`` and 0 without letters."""
+        if not self.languages:
+            return [(UNDETERMINED, 0.0)] * len(texts)
+        most = max(1, LOOKUPS // len(self.languages))
+        scores, pieces, held = np.tile(self.prior, (len(texts), 1)), [], 0
+        known = [has_letter(text) for text in texts]
+        for i, text in enumerate(texts):
+            text = f" {text.lower()} " if known[i] else ""
+            for first in range(0, len(text), most):
+                part = text[first:first + most + 2]
+                pieces.append((i, part, min(most, len(text) - first)))
+                held += len(part)
+                if held >= most:
+                    self._add_scores(scores, pieces)
+                    pieces, held = [], 0
+        if pieces:
+            self._add_scores(scores, pieces)
+        best = scores.argmax(axis=1)
+        sure = 1 / np.exp(scores - scores.max(axis=1, keepdims=True)).sum(axis=1)
+        return [(self.languages[b], float(p)) if letters else (UNDETERMINED, 0.0)
+                for b, p, letters in zip(best.tolist(), sure, known)]
 
 
 def train(examples: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
@@ -103,7 +144,7 @@ def with_language(docs: DataFrame, model: LanguageModel, text_col: str = "text")
 
     def start():
         def score(texts: list[str]) -> list[pa.Array]:
-            found = [shared.value.predict(t) for t in texts]
+            found = shared.value.predict(texts)
             return [pa.array([x for x, _ in found], pa.string()),
                     pa.array([p for _, p in found], pa.float64())]
 

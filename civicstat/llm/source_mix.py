@@ -76,6 +76,9 @@ def mix_sources(rows: DataFrame, id_col: str = "doc_id", source_col: str = "sour
     packed = rows.select(
         F.struct(*[F.col(f"`{c}`") for c in rows.columns if c not in RESULTS]).alias("row"),
         F.col(id_col).alias("id"), F.col(source_col).alias("source"), size.alias("size"),
+        # Tells rows apart that share id and size, whatever partition they are in.
+        F.xxhash64(*[F.col(f"`{c}`") for c, kind in rows.dtypes
+                     if c not in RESULTS and "map<" not in kind]).alias("mark"),
         # Sizes within a tenth of each other count as alike.
         F.floor(10 * F.log1p(size)).cast("int").alias("size_class"))
     # Written once, so that sizes computed from texts are not computed for every use.
@@ -99,7 +102,7 @@ def mix_sources(rows: DataFrame, id_col: str = "doc_id", source_col: str = "sour
         Window.unboundedPreceding, -1)
     starts = in_blocks(small).groupBy(*key).agg(F.count(F.lit(1)).alias("n")).select(
         *key, F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("start"))
-    within = Window.partitionBy(*key).orderBy("id", "size")
+    within = Window.partitionBy(*key).orderBy("id", "size", "mark")
     each = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     offset = F.pmod(F.xxhash64(F.lit(seed), "number"), F.lit(OFFSET_STEPS)) / OFFSET_STEPS
     until = lambda rank: F.floor(offset + rank * each)
@@ -113,7 +116,13 @@ def mix_sources(rows: DataFrame, id_col: str = "doc_id", source_col: str = "sour
 
 def take_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
              source_col: str = "source", **options) -> DataFrame:
-    """The rows of ``docs`` as the mix takes them: each repeated ``copies`` times, or left out."""
+    """The rows of ``docs`` as the mix takes them: each repeated ``copies`` times, or left out.
+
+    Null and empty texts have no words and are taken at their source's rate like
+    others. Null sources are a source of their own, repeated rows and null ids
+    are rows like any other, and all columns are kept. The same rows give the
+    same mix however they are partitioned.
+    """
     sized = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"),
                         F.col(id_col).alias("id"), F.col(source_col).alias("source"),
                         word_count(text_col).alias("size"))

@@ -32,6 +32,23 @@ def test_odd_rows(spark):
     assert {r.lang_pred for r in with_language(docs, nothing).collect()} == {"und"}
 
 
+def test_batches_equal_plain_naive_bayes(spark, monkeypatch):
+    docs = spark.createDataFrame(
+        [("the cat and the dog", "en"), ("der Hund und die Katze", "de"), ("le chat et le chien", "fr")],
+        "text string, lang string")
+    model = train(docs)
+    texts = ["a", "cat", "", "² ½ ③", "\n", "der Katze " * 300, "déjà 漢", "x", "the chien", "5 ª", "le"]
+    for lookups in (1 << 20, 60, 3):
+        monkeypatch.setattr("civicstat.llm.language_id.LOOKUPS", lookups)
+        for text, (lang, sure) in zip(texts, model.predict(texts)):
+            if not any(c.isalpha() for c in text):
+                assert (lang, sure) == ("und", 0.0)
+                continue
+            scores = model.prior + gram_counts(text) @ model.columns
+            odds = np.exp(scores - scores.max())
+            assert lang == model.languages[int(odds.argmax())] and np.isclose(sure, 1 / odds.sum())
+
+
 def test_long_texts_are_counted_whole(monkeypatch):
     text = "abc déf 漢字 " * 50
     whole = gram_counts(text)

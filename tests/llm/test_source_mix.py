@@ -61,6 +61,14 @@ def test_takes_whole_rows_as_often_as_the_mix_says(spark):
     assert take_mix(docs.limit(0)).collect() == []
 
 
+def test_the_mix_does_not_depend_on_partitions(spark):
+    # Rows that agree in id and size but not in text.
+    rows = [(i // 40, f"{i:04d} word", "ab"[i % 3 == 0]) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    taken = [sorted(map(str, take_mix(docs.repartition(n, "text")).collect())) for n in (1, 3, 7)]
+    assert taken[0] == taken[1] == taken[2]
+
+
 def test_word_count(spark):
     texts = [None, "", "  ", "a", " a\tb\x0bc\n", "a\u00a0b"]
     df = spark.createDataFrame([(t,) for t in texts], "text string")
