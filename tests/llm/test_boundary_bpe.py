@@ -3,7 +3,6 @@
 import os
 import random
 
-import pytest
 from tokenizers import Tokenizer
 
 from civicstat.llm import boundary_bpe
