@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from civicstat.functions.columns import grade, plain_number
 from civicstat.functions.geo import point
+from civicstat.operators.hierarchies import below_marked, cut_circles
+from civicstat.operators.joins import written_table
 from civicstat.operators.measures import best_row_per_key, change_ratio, counts_and_proportions
 from civicstat.operators.quality import Rule
 from civicstat.plans.asof_sql import fiscal_cutoff_cte, plain_number_sql
@@ -153,6 +155,12 @@ def building_ghg_intensity_by_use_type(benchmarks: DataFrame) -> DataFrame:
     return sums.withColumn("kg_co2e_per_sqft", intensity.cast("double"))
 
 
+def submitted_in_time(benchmarks: DataFrame, metadata: DataFrame) -> DataFrame:
+    """Rows with a property that aren't dated after the extract's as-of date."""
+    late = F.to_date("generation_date") > as_of_date(metadata, DATASET)
+    return benchmarks.where(F.col("property_id").isNotNull() & ~F.coalesce(late, F.lit(False)))
+
+
 def emissions_like_for_like(benchmarks: DataFrame, metadata: DataFrame) -> DataFrame:
     """Yearly change in emissions per use type, over properties that reported in both years.
 
@@ -161,8 +169,7 @@ def emissions_like_for_like(benchmarks: DataFrame, metadata: DataFrame) -> DataF
     the extract's as-of date are left out, and so are rows without a property.
     The use type is that of the later year.
     """
-    late = F.to_date("generation_date") > as_of_date(metadata, DATASET)
-    rows = benchmarks.where(F.col("property_id").isNotNull() & ~F.coalesce(late, F.lit(False)))
+    rows = submitted_in_time(benchmarks, metadata)
     # The greatest struct is the standing row: nulls rank lowest in every field.
     standing = rows.groupBy("property_id", "report_year").agg(F.max(F.struct(
         "generation_date", plain_number("total_ghg_emissions").alias("tons"), "property_gfa",
@@ -178,6 +185,36 @@ def emissions_like_for_like(benchmarks: DataFrame, metadata: DataFrame) -> DataF
     return sums.withColumn("change", change_ratio(F.col("current_tons"), F.col("previous_tons")))
 
 
+def emissions_counted_once(benchmarks: DataFrame, metadata: DataFrame) -> DataFrame:
+    """Emissions per year as reported, and without buildings that a parent's report includes.
+
+    A campus reports as a parent property, its buildings often once more. A
+    property with emissions counts only if no property above it has any in the
+    same year. Its most recent submission stands for the year; ties go to the
+    larger emissions, then the greater parent text. A parent without a
+    submission that year is none, and a circle of parents starts at its
+    smallest id.
+    """
+    year = ["report_year"]
+    standing = written_table(
+        submitted_in_time(benchmarks, metadata).groupBy("report_year", F.col("property_id").alias("id"))
+        .agg(F.max(F.struct("generation_date", plain_number("total_ghg_emissions").alias("tons"),
+                            "parent_property_id")).alias("row"))
+        .select("report_year", "id", "row.tons",
+                F.when(F.trim("row.parent_property_id").rlike("^[0-9]+$"),
+                       F.trim("row.parent_property_id").try_cast("long")).alias("parent")),
+        "standing-submissions")
+    reports = standing.select("report_year", F.col("id").alias("parent"),
+                              F.col("tons").isNotNull().alias("marked"))
+    parents = written_table(
+        standing.where("parent <> id").drop("tons").join(reports, [*year, "parent"]), "parents")
+    included = below_marked(cut_circles(parents, year), year).withColumn("included", F.lit(True))
+    counted = F.col("included").isNull()
+    return standing.where("tons is not null").join(included, [*year, "id"], "left").groupBy(*year).agg(
+        F.count(F.lit(1)).alias("properties"), F.count_if(counted).alias("properties_counted"),
+        F.sum("tons").alias("reported_tons"), F.sum(F.when(counted, F.col("tons"))).alias("counted_tons"))
+
+
 def building_energy_use_intensity_by_use_type(benchmarks: DataFrame) -> DataFrame:
     """Floor-area-weighted site energy use intensity by property use type, newest report year.
 
@@ -232,6 +269,11 @@ def emissions_like_for_like_query(spark: SparkSession, base_dir: str) -> DataFra
     return emissions_like_for_like(t.building_benchmarks, t.dataset_metadata)
 
 
+def emissions_counted_once_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = SourceTables(spark, base_dir)
+    return emissions_counted_once(t.building_benchmarks, t.dataset_metadata)
+
+
 def building_energy_use_intensity_by_use_type_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return building_energy_use_intensity_by_use_type(SourceTables(spark, base_dir).building_benchmarks)
 
@@ -358,3 +400,41 @@ SELECT y.report_year, y.largest_property_use_type, count(*) AS properties,
        (sum(y.ghg) - sum(p.ghg)) / nullif(sum(p.ghg), 0) AS change
 FROM standing y JOIN standing p ON y.property_id = p.property_id AND y.report_year = p.report_year + 1
 GROUP BY 1, 2"""
+
+EMISSIONS_COUNTED_ONCE_SQL = f"""WITH RECURSIVE {fiscal_cutoff_cte(DATASET)},
+standing AS (
+    SELECT report_year AS y, property_id AS id, ghg,
+           CASE WHEN regexp_full_match(trim(parent_property_id), '[0-9]+')
+                THEN TRY_CAST(trim(parent_property_id) AS BIGINT) END AS parent
+    FROM (SELECT *, row_number() OVER (
+              PARTITION BY property_id, report_year
+              ORDER BY generation_date DESC NULLS LAST, ghg DESC NULLS LAST,
+                       parent_property_id DESC NULLS LAST) AS rn
+          FROM (SELECT *, {plain_number_sql('total_ghg_emissions')} AS ghg FROM building_benchmarks)
+          WHERE coalesce(CAST(generation_date AS DATE) <= (SELECT d FROM cutoff), true))
+    WHERE rn = 1
+),
+named AS (
+    SELECT s.y, s.id, s.parent FROM standing s JOIN standing p ON p.y = s.y AND p.id = s.parent
+    WHERE s.parent <> s.id
+),
+above AS (
+    SELECT y, id, parent AS ancestor FROM named
+    UNION
+    SELECT a.y, a.id, n.parent FROM above a JOIN named n ON n.y = a.y AND n.id = a.ancestor
+),
+circle_starts AS (SELECT y, id FROM above GROUP BY y, id HAVING min(ancestor) = id),
+parents AS (SELECT * FROM named ANTI JOIN circle_starts USING (y, id)),
+ancestors AS (
+    SELECT y, id, parent AS ancestor FROM parents
+    UNION
+    SELECT a.y, a.id, p.parent FROM ancestors a JOIN parents p ON p.y = a.y AND p.id = a.ancestor
+),
+included AS (
+    SELECT DISTINCT a.y, a.id FROM ancestors a JOIN standing s ON s.y = a.y AND s.id = a.ancestor
+    WHERE s.ghg IS NOT NULL
+)
+SELECT s.y AS report_year, count(*) AS properties, count(*) FILTER (i.id IS NULL) AS properties_counted,
+       sum(s.ghg) AS reported_tons, sum(s.ghg) FILTER (i.id IS NULL) AS counted_tons
+FROM standing s LEFT JOIN included i ON i.y = s.y AND i.id = s.id
+WHERE s.ghg IS NOT NULL GROUP BY s.y"""

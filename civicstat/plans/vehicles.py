@@ -112,6 +112,26 @@ def ev_first_registrations_by_month(registrations: DataFrame, metadata: DataFram
     )
 
 
+def vehicle_register(registrations: DataFrame, metadata: DataFrame) -> DataFrame:
+    """One row per vehicle, whatever the letter case of its VIN: its current registration.
+
+    Current is the latest valid date, then the latest expiration date, then
+    the greatest county, fuel type and model year; missing values rank last.
+    Registrations dated after the extract's as-of date are left out.
+    ``in_force`` tells whether the registration had not expired by then.
+    """
+    as_of = as_of_date(metadata, DATASET)
+    late = F.to_date("reg_valid_date") > as_of
+    rows = registrations.where((F.col("record_type") == VEHICLE_RECORD) & ~F.coalesce(late, F.lit(False)))
+    # The greatest struct is the current row: nulls rank lowest in every field.
+    current = rows.groupBy(F.upper("vin").alias("vin")).agg(F.max(F.struct(
+        "reg_valid_date", "reg_expiration_date", "county", "fuel_type", "model_year")).alias("row"))
+    return current.select(
+        "vin", "row.county", "row.fuel_type", F.col("row.model_year").cast("int").alias("model_year"),
+        "row.reg_valid_date", "row.reg_expiration_date",
+        (F.to_date("row.reg_expiration_date") >= as_of).alias("in_force"))
+
+
 ELECTRIC_VEHICLES_REGISTERED_RULES = (
     Rule("vehicle_count_within_0_5000000", "vehicle_count", 0, 5_000_000),)
 
@@ -127,6 +147,11 @@ def ev_first_registrations_by_month_query(spark: SparkSession, base_dir: str) ->
     return ev_first_registrations_by_month(t.vehicle_registrations, t.dataset_metadata)
 
 
+def vehicle_register_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = SourceTables(spark, base_dir)
+    return vehicle_register(t.vehicle_registrations, t.dataset_metadata)
+
+
 def approx_electric_vehicles_registered_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return approx_electric_vehicles_registered(SourceTables(spark, base_dir).vehicle_registrations)
 
@@ -190,3 +215,16 @@ firsts AS (
 )
 SELECT CAST(date_trunc('month', first_valid) AS DATE) AS month_start, count(*) AS new_electric_vehicles
 FROM firsts GROUP BY 1"""
+
+VEHICLE_REGISTER_SQL = f"""WITH as_of_day AS (
+    SELECT {LOCAL_AS_OF_DATE_SQL} AS d FROM dataset_metadata WHERE dataset = 'vehicle_registrations'
+)
+SELECT upper(vin) AS vin, county, fuel_type, model_year, reg_valid_date, reg_expiration_date,
+       CAST(reg_expiration_date AS DATE) >= (SELECT d FROM as_of_day) AS in_force
+FROM vehicle_registrations
+WHERE record_type = 'VEH'
+  AND coalesce(CAST(reg_valid_date AS DATE) <= (SELECT d FROM as_of_day), true)
+QUALIFY row_number() OVER (
+    PARTITION BY upper(vin)
+    ORDER BY reg_valid_date DESC NULLS LAST, reg_expiration_date DESC NULLS LAST, county DESC NULLS LAST,
+             fuel_type DESC NULLS LAST, model_year DESC NULLS LAST) = 1"""

@@ -205,6 +205,8 @@ def tonnage_month_coverage_query(spark: SparkSession, base_dir: str) -> DataFram
 
 # -- reference SQL (DuckDB) --------------------------------------------------------
 
+LAST_FISCAL_YEAR_SQL = f"WITH {fiscal_cutoff_cte(DATASET)} SELECT fy FROM cutoff"
+
 _TONNAGE_ROWS_SQL = f"""{fiscal_cutoff_cte(DATASET)},
 parsed AS (
     SELECT *, {MONTH_YEAR_SQL} AS y,
