@@ -1,11 +1,13 @@
 """Join texts that share most of their word shingles: MinHash LSH forest, exact verification.
 
 Each text has one signature per tree, a sequence of min-hashes; texts that share
-a prefix in some tree are candidates. Since every link at the threshold has to
-be found, not just the nearest texts, the prefix is shortened to the same
-length for all texts: the longest at which texts at the threshold meet with the
-target recall. Candidates are verified exactly on their whole shingle sets,
-each pair in the first tree where it meets.
+a prefix in some tree are candidates. A long prefix needs more trees than a
+short one to find texts at the threshold with the target recall, but brings
+together fewer texts that merely share a passage. So each text starts at the
+longest prefix and shortens it where that leaves it fewer candidates: near
+copies do, texts with common boilerplate don't. A pair meets at the shorter
+prefix of its two texts and is verified exactly on their whole shingle sets, in
+the first tree where it meets.
 
 Texts with equal shingle sets are one class and compared once. Large groups
 are cut into tiles of bounded size, which return each class's number of links
@@ -15,6 +17,7 @@ and the smallest class it reaches, never the pairs.
 from __future__ import annotations
 
 import itertools
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,19 +39,31 @@ from civicstat.llm.common import (
 from civicstat.llm.components import block_roots, class_groups
 
 SHINGLE_WORDS = 5
-TREES = 12
+MOST_TREES = 24
 LONGEST_PREFIX = 8
+# How much shorter than the longest the shortened prefix is.
+SHORTENED_BY = 2
 # Classes on one side of a tile at most about, and shingles compared at a time.
 TILE_SIZE = 2000
 CHUNK = 1 << 14
 
 
-def prefix_length(threshold: float, recall: float, trees: int = TREES) -> int:
-    """The longest prefix that still finds texts at ``threshold`` with the target recall."""
-    length = LONGEST_PREFIX
-    while length > 1 and 1 - (1 - threshold ** length) ** trees < recall:
-        length -= 1
-    return length
+def trees_needed(length: int, threshold: float, missed: float) -> int:
+    """Trees in which texts at ``threshold`` share a prefix somewhere, but for a share of ``missed``."""
+    if threshold >= 1:
+        return 1
+    return math.ceil(math.log(missed) / math.log1p(-threshold ** length))
+
+
+def forest(threshold: float, recall: float) -> list[tuple[int, int]]:
+    """The short and the long prefix, each as ``(length, trees)``.
+
+    Each misses at most half of what ``recall`` allows, since a text may choose
+    either.
+    """
+    needed = {n: trees_needed(n, threshold, (1 - recall) / 2) for n in range(1, LONGEST_PREFIX + 1)}
+    longest = max([n for n, trees in needed.items() if trees <= MOST_TREES], default=1)
+    return [(n, needed[n]) for n in sorted({max(1, longest - SHORTENED_BY), longest})]
 
 
 def shingles(text: str) -> np.ndarray:
@@ -56,16 +71,18 @@ def shingles(text: str) -> np.ndarray:
     return np.unique(word_grams(word_codes(text.split()), SHINGLE_WORDS))
 
 
-def prefixes(found: np.ndarray, length: int) -> np.ndarray:
-    """The first ``length`` min-hashes of each tree's signature, as one number per tree."""
+def prefixes(found: np.ndarray, levels: list[tuple[int, int]]) -> np.ndarray:
+    """A number for each tree's prefix of each length in ``levels``, shortest first."""
+    longest, trees = levels[-1][0], max(n for _, n in levels)
     factors = np.random.default_rng(23).integers(
-        0, 1 << 63, LONGEST_PREFIX * TREES, dtype=np.uint64)[:length * TREES, None] * 2 + 1
+        0, 1 << 63, longest * trees, dtype=np.uint64)[:, None] * 2 + 1
     least = np.min([(factors * found[None, i:i + CHUNK]).min(axis=1)
                     for i in range(0, len(found), CHUNK)], axis=0)
-    keys = np.zeros(TREES, dtype=np.uint64)
-    for step in least.reshape(length, TREES):
+    keys, out = np.zeros(trees, dtype=np.uint64), []
+    for length, step in enumerate(least.reshape(longest, trees), start=1):
         keys = mixed(keys + step)
-    return keys.view(np.int64)
+        out += [keys[:n] for at, n in levels if at == length]
+    return np.concatenate(out).view(np.int64)
 
 
 def common_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
@@ -88,22 +105,34 @@ def common_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray
     return common
 
 
-def tile_links(rows: list[dict], threshold: float) -> tuple[np.ndarray, ...]:
-    """Classes, numbers of linked rows and roots for the rows of one tile."""
+def tile_links(rows: list[dict], threshold: float, first_tree: int = 0) -> tuple[np.ndarray, ...]:
+    """Classes, numbers of linked rows and roots for the rows of one tile.
+
+    Only pairs with a row that ``asks`` are compared, and only if they don't
+    meet in a tree from ``first_tree`` on that comes before the tile's.
+    """
     tree, same = rows[0]["tree"], rows[0]["a"] == rows[0]["b"]
     rows = list({(r["cls"], r["side"]): r for r in rows}.values())  # a text's row may be repeated
-    a = [r for r in rows if r["side"] == 0]
-    b = a if same else [r for r in rows if r["side"] == 1]
+    rows.sort(key=lambda r: not r["asks"])
+    a, b = ([r for r in rows if r["side"] == side] for side in (0, 1))
+    if same:
+        a, b = [r for r in a if r["asks"]], a
+    elif not any(r["asks"] for r in b):
+        a = [r for r in a if r["asks"]]
+    elif not any(r["asks"] for r in a):
+        b = [r for r in b if r["asks"]]
     if not a or not b:
         return (np.zeros(0, dtype=np.int64),) * 3
     sets = [[np.frombuffer(r["found"], dtype=np.uint64) for r in side] for side in (a, b)]
     common = common_counts(*sets)
     sizes = [np.array([len(s) for s in side]) for side in sets]
     linked = common >= threshold * (sizes[0][:, None] + sizes[1] - common) - 1e-9
+    asks = [np.array([r["asks"] for r in side]) for side in (a, b)]
+    linked &= asks[0][:, None] | asks[1]
     keys = [np.array([r["keys"] for r in side]) for side in (a, b)]
-    for earlier in range(tree):
+    for earlier in range(first_tree, tree):
         linked &= keys[0][:, earlier, None] != keys[1][None, :, earlier]
-    if same:
+    if same:  # both sides start with the rows that ask, in the same order
         linked = np.triu(linked, 1)
     classes, copies = (([np.array([r[c] for r in side]) for side in (a, b)]) for c in ("cls", "copies"))
     roots = block_roots(linked, *classes)
@@ -111,10 +140,29 @@ def tile_links(rows: list[dict], threshold: float) -> tuple[np.ndarray, ...]:
             np.concatenate(roots))
 
 
+def choose_prefixes(meeting: DataFrame, short_trees: int) -> DataFrame:
+    """``meeting (cls, tree, key)`` without lone rows and with ``asks``: whether a class seeks partners there.
+
+    The first ``short_trees`` trees hold short prefixes, the others long ones.
+    A class seeks at the length with fewer candidates. Where that is the long
+    one, it can still be found at the short one by those that seek there.
+    """
+    long = F.col("tree") >= short_trees
+    sizes = work_table(meeting.groupBy("tree", "key").agg(F.count(F.lit(1)).alias("n")).where("n > 1"),
+                       "prefix-sizes")
+    met = work_table(meeting.join(sizes, ["tree", "key"]), "shared-prefixes")
+    chosen = work_table(met.groupBy("cls").agg(
+        (F.sum(F.when(long, F.col("n") - 1).otherwise(0))
+         < F.sum(F.when(~long, F.col("n") - 1).otherwise(0))).alias("seeks_long")), "prefix-choices")
+    return met.join(chosen, "cls").where(F.col("seeks_long") | ~long).select(
+        "cls", "tree", "key", (F.col("seeks_long") == long).alias("asks"))
+
+
 def _linked_rows(docs: DataFrame, id_col: str, text_col: str, threshold: float,
                  recall: float) -> DataFrame:
     """Rows ``(id, text_hash, digest, n_links, component_id)``; no digest where there are no words."""
-    length = prefix_length(threshold, recall)
+    levels = forest(threshold, recall)
+    short_trees = levels[0][1]
     own = text_of(text_col)
     # Names a row's text in a second reading, also where there is no id.
     texts = docs.select(F.col(id_col).alias("id"), own.alias("text"),
@@ -126,7 +174,7 @@ def _linked_rows(docs: DataFrame, id_col: str, text_col: str, threshold: float,
             sets = [shingles(t) for t in part]
             return [pa.array([xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets],
                              pa.binary()),
-                    pa.array([prefixes(s, length).tolist() if len(s) else None for s in sets],
+                    pa.array([prefixes(s, levels).tolist() if len(s) else None for s in sets],
                              pa.list_(pa.int64()))]
 
         return describe
@@ -138,29 +186,31 @@ def _linked_rows(docs: DataFrame, id_col: str, text_col: str, threshold: float,
             F.min("id").alias("id"), F.min("place").alias("place"),
             F.count(F.lit(1)).alias("copies"), F.first("keys").alias("keys"))
         .withColumn("cls", F.monotonically_increasing_id()), "text-classes")
-    meeting = classes.select("cls", F.posexplode("keys").alias("tree", "key"))
+    meeting = work_table(choose_prefixes(
+        classes.select("cls", F.posexplode("keys").alias("tree", "key")), short_trees), "text-prefixes")
     # Trees in which the same classes meet again add nothing.
     groups = meeting.groupBy("tree", "key").agg(
         F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("cls")).alias("x"),
-        F.bit_xor(F.xxhash64(F.lit(1), "cls")).alias("y")).where("n > 1")
+        F.bit_xor(F.xxhash64(F.lit(1), "cls")).alias("y"),
+        F.bool_or("asks").alias("asked")).where("n > 1 and asked")
     groups = work_table(
-        groups.groupBy("n", "x", "y").agg(F.min(F.struct("tree", "key")).alias("first"))
+        groups.groupBy("n", "x", "y", F.col("tree") >= short_trees).agg(F.min(F.struct("tree", "key")).alias("first"))
         .select("first.*", F.ceil(F.col("n") / TILE_SIZE).cast("int").alias("blocks")),
         "text-groups")
     block = F.pmod(F.xxhash64("cls"), F.col("blocks")).cast("int")
     tile = lambda o: F.struct("tree", "key", F.least("own", o).alias("a"),
-                              F.greatest("own", o).alias("b"), (F.col("own") > o).cast("int").alias("side"))
+                              F.greatest("own", o).alias("b"), (F.col("own") > o).cast("int").alias("side"), "asks")
     tiles = meeting.join(groups, ["tree", "key"]).withColumn("own", block).select(
         "cls", F.explode(F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), tile)).alias("tile"))
     wanted = work_table(tiles.groupBy("cls").agg(F.collect_list("tile").alias("tiles")).join(
         classes, "cls").select("cls", "place", "digest", "copies", "keys", "tiles"), "text-candidates")
 
-    schema = ("tree int, key long, a int, b int, side int, cls long, copies long, "
+    schema = ("tree int, key long, a int, b int, side int, asks boolean, cls long, copies long, "
               "keys array<long>, found binary")
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kinds = [pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int64(), pa.int64(),
-                 pa.list_(pa.int64()), pa.binary()]
+        kinds = [pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.bool_(), pa.int64(),
+                 pa.int64(), pa.list_(pa.int64()), pa.binary()]
         for batch in batches:
             for first in range(0, batch.num_rows, ROWS_AT_A_TIME // 4):
                 out = []
@@ -177,8 +227,8 @@ def _linked_rows(docs: DataFrame, id_col: str, text_col: str, threshold: float,
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         each = (r for batch in batches for first in range(0, batch.num_rows, ROWS_AT_A_TIME)
                 for r in batch.slice(first, ROWS_AT_A_TIME).to_pylist())
-        for _, rows in itertools.groupby(each, lambda r: (r["tree"], r["key"], r["a"], r["b"])):
-            cls, links, roots = tile_links(list(rows), threshold)
+        for (tree, *_), rows in itertools.groupby(each, lambda r: (r["tree"], r["key"], r["a"], r["b"])):
+            cls, links, roots = tile_links(list(rows), threshold, short_trees if tree >= short_trees else 0)
             if (some := links > 0).any():
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(x[some], pa.int64()) for x in (cls, links, roots)],

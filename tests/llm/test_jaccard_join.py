@@ -3,7 +3,14 @@
 import random
 
 from civicstat.llm import jaccard_join
-from civicstat.llm.jaccard_join import drop_near_duplicates, link_texts, prefix_length
+from civicstat.llm.jaccard_join import (
+    choose_prefixes,
+    drop_near_duplicates,
+    forest,
+    link_texts,
+    prefixes,
+    shingles,
+)
 
 
 def plain(rows, threshold=0.8):
@@ -74,6 +81,44 @@ def test_one_row_of_each_group_stays(spark):
     assert drop_near_duplicates(docs.limit(0)).collect() == []
 
 
-def test_prefixes_shorten_until_the_recall_is_reached():
-    assert prefix_length(0.8, 0.9995) == 3 and prefix_length(0.95, 0.9995) == 8
-    assert prefix_length(0.1, 0.999999) == 1
+def test_forest_reaches_the_recall():
+    for threshold, recall in ((0.8, 0.9995), (0.95, 0.9995), (0.5, 0.9), (1.0, 0.99)):
+        levels = forest(threshold, recall)
+        assert len(levels) == 2 and levels[0][0] < levels[1][0]
+        for length, trees in levels:
+            assert (1 - threshold ** length) ** trees <= (1 - recall) / 2
+    assert forest(0.8, 0.9995) == [(3, 12), (5, 21)]
+    assert forest(0.1, 0.999999)[0][0] == 1
+
+
+def test_texts_choose_their_prefix(spark):
+    """Near copies meet at short prefixes, texts that share a long passage at long ones."""
+    rng = random.Random(3)
+    words = lambda n: [f"w{rng.randrange(100_000)}" for _ in range(n)]
+    passage, base = words(110), words(200)
+    texts = [passage + words(90) for _ in range(120)]
+    for _ in range(20):
+        near = list(base)
+        near[rng.randrange(200)] = "x"
+        texts.append(near)
+    levels = forest(0.8, 0.9995)
+    rows = [(i, prefixes(shingles(" ".join(t)), levels).tolist()) for i, t in enumerate(texts)]
+    meeting = spark.createDataFrame([(i, t, k) for i, keys in rows for t, k in enumerate(keys)],
+                                    "cls long, tree int, key long")
+    asked = {(r.cls, r.tree >= 12) for r in choose_prefixes(meeting, 12).where("asks").collect()}
+    assert {long for i, long in asked if i >= 120} == {False}
+    # Of the texts with the passage, those that few others meet at short prefixes stay there.
+    assert len({i for i, long in asked if i < 120 and long}) > 60
+
+
+def test_near_copies_at_the_threshold_are_found(spark):
+    rng = random.Random(5)
+    texts = []
+    for _ in range(400):
+        base = [f"w{rng.randrange(100_000)}" for _ in range(204)]
+        near = list(base)
+        for at in range(10, 210, 50):  # 4 words changed: 180 of 220 runs shared, a similarity of 0.82
+            near[at] = "x"
+        texts += [" ".join(base), " ".join(near)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert link_texts(docs).where("n_links = 1").count() >= 796
