@@ -76,8 +76,9 @@ def prefixes(found: np.ndarray, levels: list[tuple[int, int]]) -> np.ndarray:
     longest, trees = levels[-1][0], max(n for _, n in levels)
     factors = np.random.default_rng(23).integers(
         0, 1 << 63, longest * trees, dtype=np.uint64)[:, None] * 2 + 1
-    least = np.min([(factors * found[None, i:i + CHUNK]).min(axis=1)
-                    for i in range(0, len(found), CHUNK)], axis=0)
+    size = CHUNK // 4  # small enough for a processor's cache
+    least = np.min([(factors * found[None, i:i + size]).min(axis=1)
+                    for i in range(0, len(found), size)], axis=0)
     keys, out = np.zeros(trees, dtype=np.uint64), []
     for length, step in enumerate(least.reshape(longest, trees), start=1):
         keys = mixed(keys + step)

@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,8 @@ WORDS_PER_GRAM = 3
 SKETCHES = 64
 SELECTED = 2
 FIRST_ID = -(1 << 63)
+# The largest double that is also a 64-bit integer.
+LARGEST_CUT = float((1 << 63) - 1024)
 # K-mers hashed at a time; bounds memory for very long texts.
 CHUNK = 1 << 13
 
@@ -82,18 +85,29 @@ def _with_next_row(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                        F.col(id_col).alias("id"),
                        F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cuts = sorted(set(rows.approxQuantile("number", [i / n for i in range(1, n)], 0.1 / n)))
-    cuts = F.array(*[F.lit(int(c)) for c in cuts]).cast("array<long>")
-    block = F.size(F.filter(cuts, lambda c: c <= F.col("number")))
-    firsts = rows.select("number", block.alias("block")).groupBy("block").agg(
+    cuts = np.unique(rows.approxQuantile("number", [i / n for i in range(1, n)], 0.1 / n))
+    cuts = np.minimum(cuts, LARGEST_CUT).astype(np.int64)
+
+    @F.pandas_udf("int")
+    def block_of(number: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(cuts, number, side="right"), dtype="int32")
+
+    starts = rows.select("number").withColumn("block", block_of("number")).groupBy("block").agg(
         F.min("number").alias("first")).orderBy("block").collect()
-    before = [F.when(F.col("number") == r["first"], F.lit(firsts[i - 1]["block"]))
-              for i, r in enumerate(firsts)]
-    own = F.struct(block.alias("block"), F.lit(False).alias("guest"))
-    guest = F.struct(F.coalesce(*before, F.lit(None)).alias("block"), F.lit(True).alias("guest"))
+    firsts = np.array([r["first"] for r in starts], dtype=np.int64)
+    blocks = np.array([r["block"] for r in starts], dtype=np.int32)
+
+    @F.pandas_udf("array<int>")
+    def blocks_of(number: pd.Series) -> pd.Series:
+        """A row's own block, and the one before it if the row is the first of its own."""
+        at = np.searchsorted(firsts, number, side="right") - 1
+        return pd.Series([blocks[[i, i - 1]] if first else blocks[[i]]
+                          for i, first in zip(at, firsts[at] == number)], dtype=object)
+
     return (
-        rows.select(F.explode(F.array(own, guest)).alias("in"), "number", "id", "text")
-        .where("in.block is not null").select("in.*", "number", "id", "text")
+        rows.withColumn("blocks", blocks_of("number"))
+        .select(F.posexplode("blocks").alias("place", "block"), "number", "id", "text")
+        .select("block", (F.col("place") == 1).alias("guest"), "number", "id", "text")
         .repartitionByRange(n, "block").sortWithinPartitions("block", "guest", "number", "text")
     )
 

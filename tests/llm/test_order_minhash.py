@@ -54,3 +54,18 @@ def test_next_rows(spark):
     assert sorted(got) == sorted(want)
     assert compare_with_next(docs.limit(0)).collect() == []
     assert [r.near_next for r in compare_with_next(docs.where("block = 1").limit(1)).collect()] == [1.0]
+
+
+def test_many_partitions_and_extreme_ids(spark):
+    ids = [-(1 << 63), -5, 0, 1, 2, 3, 10, 11, (1 << 63) - 2, (1 << 63) - 1]
+    docs = spark.createDataFrame([(i, f"text number {n} of all") for n, i in enumerate(ids)],
+                                 "doc_id long, text string")
+    had = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "300")
+    try:
+        got = {r.doc_id: r.edited for r in compare_with_next(docs).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", had)
+    texts = [f"text number {n} of all" for n in range(len(ids))]
+    assert got == {i: edited_text(t, texts[(n + 1) % len(ids)])
+                   for n, (i, t) in enumerate(zip(ids, texts))}
