@@ -192,7 +192,7 @@ def _pollutant_file(pollutant: str) -> str:
     return f"{pollutant}_by_CD"
 
 
-def _air_table(t: SourceTables) -> DataFrame:
+def air_table(t: SourceTables) -> DataFrame:
     return air_quality.air_quality_latest(t.air_measurements, t.air_time_periods, t.air_measure_catalog)
 
 
@@ -207,7 +207,7 @@ def run_report_job(spark: SparkSession, job: ReportJob, base_dir: str | SourceTa
 
 def run_air_quality_job(spark: SparkSession, base_dir: str | SourceTables, out_dir: str) -> str:
     """Publish each pollutant whose values pass; reject the job if any pollutant fails."""
-    table = _air_table(tables_of(spark, base_dir))
+    table = air_table(tables_of(spark, base_dir))
     result = publish_valid_groups(
         spark, table, "pollutant", air_quality.air_quality_checks,
         _pollutant_file, Sink("csv", ("GeoID",)), out_dir,
@@ -266,12 +266,12 @@ def published_rows(spark: SparkSession, out_dir: str) -> DataFrame:
     return union_all(parts).groupBy("job").agg(F.sum("n").alias("published_rows"))
 
 
-def _with_derived(job: ReportJob, outputs: dict[str, DataFrame]) -> dict[str, DataFrame]:
+def with_derived(job: ReportJob, outputs: dict[str, DataFrame]) -> dict[str, DataFrame]:
     return outputs if job.derive is None else {**outputs, **job.derive(outputs)}
 
 
 def _all_checks(job: ReportJob, t: SourceTables) -> DataFrame:
-    built = _with_derived(job, job.build(t))
+    built = with_derived(job, job.build(t))
     present = [quality.non_empty_check(built[name], f"{out.report}_has_rows")
                for name, out in job.outputs.items()]
     own = job.checks(built)
@@ -285,7 +285,7 @@ def report_check_results(spark: SparkSession, base_dir: str | SourceTables) -> D
     """
     t = tables_of(spark, base_dir)
     parts = [_all_checks(job, t) for job in (*REPORT_JOBS, CHARGER_POINTS_JOB)]
-    air = air_quality.air_quality_checks(_air_table(t)).select(
+    air = air_quality.air_quality_checks(air_table(t)).select(
         F.lit(AIR_QUALITY_JOB).alias("report"), *quality.CHECK_COLUMNS
     )
     return union_all([*parts, air])
@@ -309,13 +309,13 @@ def report_failing_rows(spark: SparkSession, base_dir: str | SourceTables,
     t = tables_of(spark, base_dir)
 
     def of_job(job: ReportJob) -> list[DataFrame]:
-        built = _with_derived(job, job.build(t))
+        built = with_derived(job, job.build(t))
         return [_problems(job.name, out.report, quality.failing_rows(
                     written_table(built[name], f"report-{out.report}"), out.rules))
                 for name, out in job.outputs.items() if out.report not in NOT_LISTED]
 
     def of_air() -> list[DataFrame]:
-        table = written_table(_air_table(t), "report-air_quality_latest")
+        table = written_table(air_table(t), "report-air_quality_latest")
         return [_problems(AIR_QUALITY_JOB, "air_quality_latest", air_quality.failing_pollutant_rows(table))]
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:

@@ -54,7 +54,7 @@ _PLACED_HERE: set[str] = set()
 
 @dataclass(frozen=True)
 class Sink:
-    """How an output is written: ``csv`` (sorted by ``sort_by``), ``geojson`` or ``parquet``."""
+    """How an output is written: ``csv`` (sorted by ``sort_by``, its key), ``geojson`` or ``parquet``."""
 
     kind: str = "csv"
     sort_by: tuple[str, ...] = ()
