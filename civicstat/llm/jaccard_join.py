@@ -43,9 +43,13 @@ MOST_TREES = 24
 LONGEST_PREFIX = 8
 # How much shorter than the longest the shortened prefix is.
 SHORTENED_BY = 2
-# Classes on one side of a tile at most about, and shingles compared at a time.
+# Classes and shingles on one side of a tile at most about, unless one text has
+# more, and shingles compared at a time.
 TILE_SIZE = 2000
+TILE_SHINGLES = 1 << 20
 CHUNK = 1 << 14
+# Bytes of shingles that a task sends to tiles at a time, about.
+SENT_BYTES = 1 << 22
 
 
 def trees_needed(length: int, threshold: float, missed: float) -> int:
@@ -94,7 +98,7 @@ def common_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray
     shared = np.cumsum(count > 1) - 1
     used = count[number] > 1
     owner, number = owner[used], shared[number[used]]
-    common = np.zeros((len(left), len(right)), dtype=np.int64)
+    common = np.zeros((len(left), len(right)), dtype=np.int32)
     for first in range(0, int(shared[-1]) + 1 if len(shared) else 0, CHUNK):
         part = (number >= first) & (number < first + CHUNK)
         at, width = number[part] - first, min(CHUNK, int(shared[-1]) + 1 - first)
@@ -102,7 +106,7 @@ def common_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray
         np.bitwise_or.at(bits, (owner[part], at >> 6), np.uint64(1) << (at & 63).astype(np.uint64))
         a, b = bits[:len(left)], bits[len(left):]
         for i, row in enumerate(a):
-            common[i] += np.bitwise_count(b & row).sum(axis=1, dtype=np.int64)
+            common[i] += np.bitwise_count(b & row).sum(axis=1, dtype=np.int32)
     return common
 
 
@@ -127,7 +131,7 @@ def tile_links(rows: list[dict], threshold: float, first_tree: int = 0) -> tuple
     sets = [[np.frombuffer(r["found"], dtype=np.uint64) for r in side] for side in (a, b)]
     common = common_counts(*sets)
     sizes = [np.array([len(s) for s in side]) for side in sets]
-    linked = common >= threshold * (sizes[0][:, None] + sizes[1] - common) - 1e-9
+    linked = np.stack([c >= threshold * (n + sizes[1] - c) - 1e-9 for c, n in zip(common, sizes[0])])
     asks = [np.array([r["asks"] for r in side]) for side in (a, b)]
     linked &= asks[0][:, None] | asks[1]
     keys = [np.array([r["keys"] for r in side]) for side in (a, b)]
@@ -142,7 +146,7 @@ def tile_links(rows: list[dict], threshold: float, first_tree: int = 0) -> tuple
 
 
 def choose_prefixes(meeting: DataFrame, short_trees: int) -> DataFrame:
-    """``meeting (cls, tree, key)`` without lone rows and with ``asks``: whether a class seeks partners there.
+    """``meeting (cls, tree, key, ...)`` without lone rows and with ``asks``: whether a class seeks partners there.
 
     The first ``short_trees`` trees hold short prefixes, the others long ones.
     A class seeks at the length with fewer candidates. Where that is the long
@@ -156,7 +160,7 @@ def choose_prefixes(meeting: DataFrame, short_trees: int) -> DataFrame:
         (F.sum(F.when(long, F.col("n") - 1).otherwise(0))
          < F.sum(F.when(~long, F.col("n") - 1).otherwise(0))).alias("seeks_long")), "prefix-choices")
     return met.join(chosen, "cls").where(F.col("seeks_long") | ~long).select(
-        "cls", "tree", "key", (F.col("seeks_long") == long).alias("asks"))
+        *meeting.columns, (F.col("seeks_long") == long).alias("asks"))
 
 
 def _linked_rows(docs: DataFrame, id_col: str, text_col: str, threshold: float,
@@ -176,27 +180,31 @@ def _linked_rows(docs: DataFrame, id_col: str, text_col: str, threshold: float,
             return [pa.array([xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets],
                              pa.binary()),
                     pa.array([prefixes(s, levels).tolist() if len(s) else None for s in sets],
-                             pa.list_(pa.int64()))]
+                             pa.list_(pa.int64())),
+                    pa.array([len(s) for s in sets], pa.int64())]
 
         return describe
 
-    rows = work_table(with_text_results(texts, "text", start, "digest binary, keys array<long>")
+    rows = work_table(with_text_results(texts, "text", start, "digest binary, keys array<long>, size long")
                       .drop("text"), "text-signatures")
     classes = work_table(
         rows.where("digest is not null").groupBy("digest").agg(
             F.min("id").alias("id"), F.min("place").alias("place"),
-            F.count(F.lit(1)).alias("copies"), F.first("keys").alias("keys"))
+            F.count(F.lit(1)).alias("copies"), F.first("keys").alias("keys"),
+            F.first("size").alias("size"))
         .withColumn("cls", F.monotonically_increasing_id()), "text-classes")
     meeting = work_table(choose_prefixes(
-        classes.select("cls", F.posexplode("keys").alias("tree", "key")), short_trees), "text-prefixes")
+        classes.select("cls", "size", F.posexplode("keys").alias("tree", "key")), short_trees), "text-prefixes")
     # Trees in which the same classes meet again add nothing.
     groups = meeting.groupBy("tree", "key").agg(
-        F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("cls")).alias("x"),
+        F.count(F.lit(1)).alias("n"), F.sum("size").alias("size"), F.bit_xor(F.xxhash64("cls")).alias("x"),
         F.bit_xor(F.xxhash64(F.lit(1), "cls")).alias("y"),
         F.bool_or("asks").alias("asked")).where("n > 1 and asked")
     groups = work_table(
-        groups.groupBy("n", "x", "y", F.col("tree") >= short_trees).agg(F.min(F.struct("tree", "key")).alias("first"))
-        .select("first.*", F.ceil(F.col("n") / TILE_SIZE).cast("int").alias("blocks")),
+        groups.groupBy("n", "size", "x", "y", F.col("tree") >= short_trees).agg(
+            F.min(F.struct("tree", "key")).alias("first"))
+        .select("first.*", F.ceil(F.greatest(F.col("n") / TILE_SIZE, F.least(
+            F.col("n"), F.col("size") / TILE_SHINGLES))).cast("int").alias("blocks")),
         "text-groups")
     block = F.pmod(F.xxhash64("cls"), F.col("blocks")).cast("int")
     tile = lambda o: F.struct("tree", "key", F.least("own", o).alias("a"),
@@ -212,18 +220,24 @@ def _linked_rows(docs: DataFrame, id_col: str, text_col: str, threshold: float,
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kinds = [pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.bool_(), pa.int64(),
                  pa.int64(), pa.list_(pa.int64()), pa.binary()]
+        names = [f.split()[0] for f in schema.split(", ")]
+        pack = lambda rows: pa.RecordBatch.from_arrays(
+            [pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=names)
+        out, waiting = [], 0
         for batch in batches:
             for first in range(0, batch.num_rows, ROWS_AT_A_TIME // 4):
-                out = []
                 for r in batch.slice(first, ROWS_AT_A_TIME // 4).to_pylist():
                     found = shingles(r["text"]).tobytes()
-                    if xxhash.xxh3_128_digest(found) == r["digest"]:
-                        out += [(*t.values(), r["cls"], r["copies"], r["keys"], found)
-                                for t in r["tiles"]]
-                if out:
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(c, k) for c, k in zip(zip(*out), kinds)],
-                        names=[f.split()[0] for f in schema.split(", ")])
+                    if xxhash.xxh3_128_digest(found) != r["digest"]:
+                        continue
+                    for t in r["tiles"]:
+                        out.append((*t.values(), r["cls"], r["copies"], r["keys"], found))
+                        waiting += len(found)
+                        if waiting >= SENT_BYTES:
+                            yield pack(out)
+                            out, waiting = [], 0
+        if out:
+            yield pack(out)
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         each = (r for batch in batches for first in range(0, batch.num_rows, ROWS_AT_A_TIME)

@@ -53,6 +53,10 @@ def test_equals_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "TILE_SIZE", 20)
     monkeypatch.setattr(jaccard_join, "CHUNK", 64)
     assert sorted(map(tuple, link_texts(docs).select("doc_id", "n_links", "component_id").collect())) == want
+    monkeypatch.setattr(jaccard_join, "TILE_SIZE", 2000)
+    monkeypatch.setattr(jaccard_join, "TILE_SHINGLES", 3000)
+    monkeypatch.setattr(jaccard_join, "SENT_BYTES", 5000)
+    assert sorted(map(tuple, link_texts(docs).select("doc_id", "n_links", "component_id").collect())) == want
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     # Of the two texts without words, 9000 and 9001, the first stays.
