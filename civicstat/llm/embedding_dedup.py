@@ -26,6 +26,8 @@ CELL_SIZE = 2000
 TILE_SIZE = 2000
 # Vectors on which centroids are fitted, about; links do not depend on them.
 SAMPLE_SIZE = 20_000
+# Pairs of a vector and a cell that are compared at a time; bounds memory only.
+CELLS_AT_A_TIME = 1 << 22
 
 
 def unit_vectors(vectors: pa.ChunkedArray | pa.Array) -> np.ndarray:
@@ -55,17 +57,28 @@ class Cells:
 
     def __init__(self, centroids: np.ndarray, threshold: float):
         self.centroids = centroids
-        apart = np.sqrt(np.maximum(0, 2 - 2 * centroids @ centroids.T))
         # For linked x and y with homes i and j, the amounts by which each
         # prefers its own home to the other's add up to (x - y) . (ci - cj), at
         # most their distance times the centroids'. One is within half of it.
-        self.reach = apart * math.sqrt(max(0, 2 - 2 * threshold)) / 2 + 1e-9
+        self.half_distance = math.sqrt(max(0, 2 - 2 * threshold)) / 2
 
     def assign(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each vector's home, and for every cell whether it is at home or a guest there."""
+        """Each vector's home, and for every cell whether it is at home or a guest there.
+
+        Distances are computed for the homes at hand, since a table of all pairs
+        of cells would outgrow a worker.
+        """
+        step = max(1, CELLS_AT_A_TIME // len(self.centroids))
+        parts = [self._assign(x[i:i + step]) for i in range(0, max(1, len(x)), step)]
+        return tuple(map(np.concatenate, zip(*parts)))
+
+    def _assign(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         near = x @ self.centroids.T
         home = near.argmax(axis=1)
-        return home, near.max(axis=1, keepdims=True) - near <= self.reach[home]
+        homes, at = np.unique(home, return_inverse=True)
+        apart = np.sqrt(np.maximum(0, 2 - 2 * self.centroids[homes] @ self.centroids.T))
+        reach = apart * self.half_distance + 1e-9
+        return home, near.max(axis=1, keepdims=True) - near <= reach[at]
 
 
 def tile_links(tile: pa.Table, cells: Cells, threshold: float) -> tuple[np.ndarray, ...]:

@@ -3,7 +3,7 @@
 import numpy as np
 
 from civicstat.llm import embedding_dedup
-from civicstat.llm.embedding_dedup import link_vectors
+from civicstat.llm.embedding_dedup import Cells, link_vectors, spherical_k_means
 
 
 def plain(ids, x, threshold=0.9):
@@ -45,3 +45,15 @@ def test_odd_vectors(spark):
     assert got == [(0, 4, 1, True), (1, 4, 1, True), (2, 4, 1, False), (2, 4, 1, False), *alone,
                    (10, 4, 1, False)]
     assert link_vectors(df.limit(0)).collect() == []
+
+
+def test_cells_do_not_depend_on_the_rows_at_a_time(monkeypatch):
+    x = np.random.default_rng(1).normal(size=(300, 8))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    cells = Cells(spherical_k_means(x, 12), 0.9)
+    home, present = cells.assign(x)
+    assert present[np.arange(300), home].all() and present.sum() > 300
+    monkeypatch.setattr(embedding_dedup, "CELLS_AT_A_TIME", 100)
+    again = cells.assign(x)
+    assert (again[0] == home).all() and (again[1] == present).all()
+    assert [len(a) for a in cells.assign(x[:0])] == [0, 0]
