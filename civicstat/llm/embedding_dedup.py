@@ -1,11 +1,12 @@
-"""Near-duplicate embeddings: spherical k-means cells, exact cosines within them.
-
-Each vector has a home cell, that of its nearest centroid, and is a guest in
-every other cell in which a partner could live: if two vectors are alike
-enough to link, at least one of them is a guest in the other's home. So all
-links are found, whatever the centroids are. Cells are cut into tiles of
-bounded size, whose cosines one matrix product gives. Tiles return each
-vector's number of links and the smallest id it reaches, never the pairs.
+"""Near-duplicate embeddings: spherical k-means cells, exact cosines within and between them.
+
+Each vector has a home cell, that of its nearest centroid, and visits every
+other cell in which a partner could live: if two vectors are alike enough to
+link, each visits the other's home. So all links are found, whatever the
+centroids are. Cells are few and their number does not grow with the table
+until their blocks reach a bounded size, so that a vector is sent to few
+places. Blocks are compared piece by piece with matrix products. They return
+each vector's number of links and the smallest id it reaches, never the pairs.
 """
 
 from __future__ import annotations
@@ -21,8 +22,12 @@ from pyspark.sql import functions as F
 from civicstat.llm.common import read_table, work_table
 from civicstat.llm.components import block_roots, class_groups
 
-# Vectors per cell on average, and on one side of a tile at most about.
-CELL_SIZE = 2000
+# Cells, and vectors per cell on average at least.
+CELLS = 16
+CELL_SIZE = 500
+# Numbers in the vectors of one block at most, about; bounds a worker's memory.
+BLOCK_VALUES = 1 << 21
+# Vectors on each side of a matrix product.
 TILE_SIZE = 2000
 # Vectors on which centroids are fitted, about; links do not depend on them.
 SAMPLE_SIZE = 20_000
@@ -34,7 +39,7 @@ def unit_vectors(vectors: pa.ChunkedArray | pa.Array) -> np.ndarray:
     """Vectors of one length, scaled to length 1 without overflow for very long or short ones."""
     if isinstance(vectors, pa.ChunkedArray):
         vectors = vectors.combine_chunks()
-    x = vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
+    x = vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1).astype(np.float64)
     x = x / np.abs(x).max(axis=1, keepdims=True)
     return x / np.sqrt((x * x).sum(axis=1, keepdims=True))
 
@@ -59,11 +64,11 @@ class Cells:
         self.centroids = centroids
         # For linked x and y with homes i and j, the amounts by which each
         # prefers its own home to the other's add up to (x - y) . (ci - cj), at
-        # most their distance times the centroids'. One is within half of it.
-        self.half_distance = math.sqrt(max(0, 2 - 2 * threshold)) / 2
+        # most their distance times the centroids'. So neither exceeds that.
+        self.distance = math.sqrt(max(0, 2 - 2 * threshold))
 
     def assign(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each vector's home, and for every cell whether it is at home or a guest there.
+        """Each vector's home, and for every cell whether it is at home or visits there.
 
         Distances are computed for the homes at hand, since a table of all pairs
         of cells would outgrow a worker.
@@ -77,35 +82,43 @@ class Cells:
         home = near.argmax(axis=1)
         homes, at = np.unique(home, return_inverse=True)
         apart = np.sqrt(np.maximum(0, 2 - 2 * self.centroids[homes] @ self.centroids.T))
-        reach = apart * self.half_distance + 1e-9
+        reach = apart * self.distance + 1e-9
         return home, near.max(axis=1, keepdims=True) - near <= reach[at]
 
 
-def tile_links(tile: pa.Table, cells: Cells, threshold: float) -> tuple[np.ndarray, ...]:
-    """Ids, numbers of linked rows and roots for one tile.
+def block_links(rows: pa.Table, threshold: float) -> pa.Table:
+    """Rows ``(cls, links, root)`` for the vectors that link between two blocks, or within one.
 
-    The left side has vectors at home in the cell; the right side others at
-    home there, or guests. Two vectors that are guests in each other's home are
-    compared in the cell with the smaller number.
+    Single precision finds the vectors that may link, double precision decides.
     """
-    ids, copies, right = (tile[c].to_numpy() for c in ("cls", "copies", "side"))
-    x = unit_vectors(tile["vector"])
-    right = right == 1
-    a, b = np.flatnonzero(~right), np.flatnonzero(right)
-    cell, kind, first, second = (tile[c][0].as_py() for c in ("cell", "kind", "a", "b"))
-    same = kind == 0
-    if same and first == second:
-        b = a
-    linked = x[a] @ x[b].T >= threshold
-    if b is a:
-        linked &= np.triu(np.ones(linked.shape, dtype=bool), 1)
-    elif not same:
-        home, _ = cells.assign(x[b])
-        _, present = cells.assign(x[a])
-        linked &= ~present[:, home] | (cell < home)
-    roots = block_roots(linked, ids[a], ids[b])
-    return (np.concatenate([ids[a], ids[b]]),
-            np.concatenate([linked @ copies[b], copies[a] @ linked]), np.concatenate(roots))
+    ids, copies = rows["cls"].to_numpy(), rows["copies"].to_numpy()
+    own, within = rows["own"].to_numpy(), rows["a"][0] == rows["b"][0]
+    x = unit_vectors(rows["vector"])
+    rough = x.astype(np.float32)
+    # More than the rounding errors of a single-precision cosine add up to.
+    low = threshold - (x.shape[1] + 8) * 2.0 ** -23
+    left = np.flatnonzero(own == rows["a"][0].as_py())
+    right = left if within else np.flatnonzero(own == rows["b"][0].as_py())
+    found = [pa.table({c: pa.array([], pa.int64()) for c in ("cls", "links", "root")})]
+    for i in range(0, len(left), TILE_SIZE):
+        for j in range(i if within else 0, len(right), TILE_SIZE):
+            a, b = left[i:i + TILE_SIZE], right[j:j + TILE_SIZE]
+            near = rough[a] @ rough[b].T
+            if within and i == j:
+                np.fill_diagonal(near, -2)
+            some = np.flatnonzero(near.max(axis=1) >= low)
+            if not len(some):
+                continue
+            a, b = a[some], b[(near[some] >= low).any(axis=0)]
+            linked = x[a] @ x[b].T >= threshold
+            if within:
+                linked &= a[:, None] < b
+            links = np.concatenate([linked @ copies[b], copies[a] @ linked])
+            roots = np.concatenate(block_roots(linked, ids[a], ids[b]))
+            some = links > 0
+            found.append(pa.table({"cls": np.concatenate([ids[a], ids[b]])[some],
+                                   "links": links[some], "root": roots[some]}))
+    return pa.concat_tables(found)
 
 
 def link_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
@@ -120,13 +133,16 @@ def link_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     others and are kept. Other columns are left out.
     """
     spark = vectors.sparkSession
-    v = F.col(vector_col).cast("array<double>")
+    single = dict(vectors.dtypes)[vector_col] == "array<float>"
+    vector_type = "array<float>" if single else "array<double>"
+    v = F.col(vector_col).cast(vector_type)
     whole = F.forall(v, lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
     sound = F.coalesce(whole & F.exists(v, lambda x: x != 0), F.lit(False))
     rows = vectors.select(F.col(id_col).alias("id"), v.alias("vector"), sound.alias("sound"))
     sizes = rows.where("sound").groupBy(F.size("vector").alias("size")).count()
     usual = sizes.orderBy(F.desc("count"), "size").limit(1).collect()
-    sound = F.col("sound") & (F.size("vector") == F.lit(usual[0]["size"] if usual else 0))
+    size = usual[0]["size"] if usual else 0
+    sound = F.col("sound") & (F.size("vector") == F.lit(size))
     # Equal vectors become one class: their links are known without comparing.
     rows = rows.select("id", "vector", F.when(sound, F.struct(
         F.xxhash64("vector"), F.xxhash64(F.lit(1), "vector"))).alias("class"))
@@ -138,7 +154,8 @@ def link_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     n = classes.count()
     part = F.pmod(F.xxhash64(F.lit(2), "vector"), F.lit(max(n, 1))) < SAMPLE_SIZE
     sample = classes.where(part).select("vector").toArrow()["vector"]
-    k = min(max(1, n // CELL_SIZE), max(1, len(sample)))
+    largest = max(1, BLOCK_VALUES // max(size, 1))
+    k = max(1, min(n // CELL_SIZE, max(CELLS, n // largest), len(sample)))
     shared = spark.sparkContext.broadcast(
         Cells(spherical_k_means(unit_vectors(sample), k) if len(sample) else np.zeros((1, 1)), threshold))
 
@@ -146,42 +163,28 @@ def link_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
         for batch in batches:
             if batch.num_rows:
                 home, present = shared.value.assign(unit_vectors(batch["vector"]))
-                row, cell = np.nonzero(present)
-                chosen = batch.select(["cls", "copies", "vector"]).take(pa.array(row))
-                yield pa.RecordBatch.from_arrays(
-                    [*chosen.columns, pa.array(cell, pa.int64()),
-                     pa.array((home[row] != cell).astype(np.int32))],
-                    names=["cls", "copies", "vector", "cell", "guest"])
-
-    members = work_table(classes.mapInArrow(
-        assign, "cls long, copies long, vector array<double>, cell long, guest int"), "cell-members")
-    # As many blocks as a cell needs for tiles of bounded size.
-    blocks = members.groupBy("cell").agg(
-        F.ceil(F.count_if(F.col("guest") == 0) / TILE_SIZE).alias("homes"),
-        F.ceil(F.count_if(F.col("guest") == 1) / TILE_SIZE).alias("guests")).where("homes > 0")
-    dealt = members.join(F.broadcast(blocks), "cell").withColumn("own", F.pmod(
-        F.xxhash64("cls"), F.when(F.col("guest") == 1, F.col("guests")).otherwise(F.col("homes"))))
-    tile = lambda kind, a, b, side: F.struct(F.lit(kind).alias("kind"), a.cast("long").alias("a"),
-                                             b.cast("long").alias("b"), side.alias("side"))
-    upto = lambda c: F.sequence(F.lit(0), F.col(c).cast("int") - 1)
-    own = F.col("own")
-    homes = F.transform(upto("homes"), lambda o: tile(
-        0, F.least(own, o), F.greatest(own, o), (own > o).cast("int")))
-    guests = F.when(F.col("guests") > 0, F.transform(
-        upto("guests"), lambda o: tile(1, own, o, F.lit(0)))).otherwise(F.array().cast(
-            "array<struct<kind:int,a:bigint,b:bigint,side:int>>"))
-    visits = F.transform(upto("homes"), lambda o: tile(1, o, own, F.lit(1)))
-    tiles = dealt.select("cls", "copies", "vector", "cell", F.explode(
-        F.when(F.col("guest") == 1, visits).otherwise(F.concat(homes, guests))).alias("tile")
-    ).select("cls", "copies", "vector", "cell", "tile.*")
-
-    def compare(table: pa.Table) -> pa.Table:
-        ids, links, roots = tile_links(table, shared.value, threshold)
-        some = links > 0
-        return pa.table({"cls": ids[some], "links": links[some], "root": roots[some]})
-
-    found = work_table(tiles.groupBy("cell", "kind", "a", "b").applyInArrow(
-        compare, "cls long, links long, root long"), "vector-links")
+                ends = np.concatenate([[0], present.sum(axis=1).cumsum()]).astype(np.int32)
+                cells = pa.ListArray.from_arrays(ends, np.nonzero(present)[1])
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(home), cells],
+                                                 names=["cls", "copies", "vector", "home", "cells"])
+
+    members = work_table(classes.select("cls", "copies", "vector").mapInArrow(
+        assign, f"cls long, copies long, vector {vector_type}, home long, cells array<long>"), "cell-members")
+    # Cells much larger than the average are cut into blocks.
+    parts = members.groupBy("home").agg(
+        F.ceil(F.count(F.lit(1)) / min(largest, 2 * n // k + 1)).alias("parts"))
+    number = lambda cell, part: F.shiftleft(F.col(cell), 32) + part
+    blocks = parts.select(F.col("home").alias("cell"), F.explode(F.sequence(
+        F.lit(0).cast("long"), F.col("parts") - 1)).alias("part")).select(
+        "cell", number("cell", F.col("part")).alias("block"))
+    own = number("home", F.pmod(F.xxhash64("cls"), F.col("parts")))
+    pairs = members.join(F.broadcast(parts), "home").select(
+        "cls", "copies", "vector", own.alias("own"), F.explode("cells").alias("cell")).join(
+        F.broadcast(blocks), "cell").select(
+        "cls", "copies", "vector", "own", F.least("own", "block").alias("a"),
+        F.greatest("own", "block").alias("b"))
+    found = work_table(pairs.groupBy("a", "b").applyInArrow(
+        lambda rows: block_links(rows, threshold), "cls long, links long, root long"), "vector-links")
     groups = class_groups(
         classes, found.select(F.col("cls").alias("a"), F.col("root").alias("b")), found)
     groups = work_table(groups.join(classes.select("cls", "class"), "cls"), "vector-groups")

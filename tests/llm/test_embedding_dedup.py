@@ -1,9 +1,10 @@
 """Embedding links against all cosines."""
 
 import numpy as np
+import pyarrow as pa
 
 from civicstat.llm import embedding_dedup
-from civicstat.llm.embedding_dedup import Cells, link_vectors, spherical_k_means
+from civicstat.llm.embedding_dedup import Cells, block_links, link_vectors, spherical_k_means
 
 
 def plain(ids, x, threshold=0.9):
@@ -57,3 +58,32 @@ def test_cells_do_not_depend_on_the_rows_at_a_time(monkeypatch):
     again = cells.assign(x)
     assert (again[0] == home).all() and (again[1] == present).all()
     assert [len(a) for a in cells.assign(x[:0])] == [0, 0]
+
+
+def test_more_vectors_do_not_mean_more_cells_to_visit(spark, monkeypatch):
+    asked = []
+    monkeypatch.setattr(embedding_dedup, "CELL_SIZE", 10)
+    monkeypatch.setattr(embedding_dedup, "spherical_k_means",
+                        lambda x, k: asked.append(k) or spherical_k_means(x, k))
+    x = np.random.default_rng(2).normal(size=(600, 6))
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    want = plain(np.arange(600), x)
+    assert {r.vec_id: (r.n_links, r.component_id) for r in link_vectors(df).collect()} == want
+    # Blocks of about 20 vectors need more cells.
+    monkeypatch.setattr(embedding_dedup, "BLOCK_VALUES", 120)
+    assert {r.vec_id: (r.n_links, r.component_id) for r in link_vectors(df).collect()} == want
+    assert asked == [16, 30]
+
+
+def test_blocks_are_compared_piece_by_piece(monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "TILE_SIZE", 7)
+    x = np.random.default_rng(4).normal(size=(60, 3))
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    linked = unit @ unit.T >= 0.9
+    np.fill_diagonal(linked, False)
+    for own in (np.zeros(60, dtype=np.int64), np.arange(60) % 2):
+        rows = pa.table({"cls": np.arange(60), "copies": np.ones(60, dtype=np.int64), "vector": x.tolist(),
+                         "own": own, "a": np.zeros(60, dtype=np.int64), "b": np.full(60, own.max())})
+        found = block_links(rows, 0.9).to_pydict()
+        between = linked & ((own[:, None] != own) | (own.max() == 0))
+        assert (np.bincount(found["cls"], found["links"], 60) == between.sum(axis=1)).all()
